@@ -24,10 +24,20 @@ def strip_outer_space(c: str | Column) -> Column:
     return F.regexp_replace(col, OUTER_SPACE, "")
 
 
+_SIZE_CHECKS: dict[tuple[str, int, int], bool] = {}
+
+
 def bounded_broadcast(small: DataFrame, limit: int = rules.BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``small`` only if it provably holds at most ``limit`` rows."""
-    n = small.limit(limit + 1).count()
-    return F.broadcast(small) if n <= limit else small
+    """Broadcast ``small`` only if it provably holds at most ``limit`` rows.
+
+    The check counts at most ``limit + 1`` rows and is remembered per plan
+    (by semantic hash) for the life of the application, so a lookup table used
+    by many operators is counted once.
+    """
+    key = (small.sparkSession.sparkContext.applicationId, small.semanticHash(), limit)
+    if key not in _SIZE_CHECKS:
+        _SIZE_CHECKS[key] = small.limit(limit + 1).count() <= limit
+    return F.broadcast(small) if _SIZE_CHECKS[key] else small
 
 
 def alias_table(aliases: DataFrame, field: str) -> DataFrame:

@@ -39,12 +39,16 @@ def clean_matches(raw: DataFrame, aliases: DataFrame, fills: DataFrame) -> DataF
     the (venue, city) table used where the city is missing; both are broadcast
     behind a size check.
     """
+    return standardize_match_rows(repartition_by_match(raw, "id").distinct(), aliases, fills)
+
+
+def standardize_match_rows(m: DataFrame, aliases: DataFrame, fills: DataFrame) -> DataFrame:
+    """Row-level cleaning of raw match rows (no dedup); shared by batch and streams."""
     teams = labels.bounded_broadcast(labels.alias_table(aliases, "team"))
     venues = labels.bounded_broadcast(labels.alias_table(aliases, "venue"))
     cities = labels.bounded_broadcast(labels.alias_table(aliases, "city"))
     fill = labels.bounded_broadcast(fills.select("venue", "city"))
 
-    m = repartition_by_match(raw, "id").distinct()
     season_std = labels.strip_outer_space("season")
     date = parse_match_date("date")
     m = m.select(
@@ -86,8 +90,12 @@ def clean_deliveries(raw: DataFrame, aliases: DataFrame) -> DataFrame:
     The input is hash-partitioned by ``match_id`` before the dedup, so the
     dedup, the innings rollup and the join to matches reuse that one shuffle.
     """
+    return standardize_delivery_rows(repartition_by_match(raw).distinct(), aliases)
+
+
+def standardize_delivery_rows(d: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Row-level cleaning of raw delivery rows (no dedup); shared by batch and streams."""
     teams = labels.bounded_broadcast(labels.alias_table(aliases, "team"))
-    d = repartition_by_match(raw).distinct()
     d = labels.standardize(
         d.withColumnsRenamed({"batting_team": "batting_team_raw", "bowling_team": "bowling_team_raw"}),
         teams,

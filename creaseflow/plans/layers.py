@@ -14,6 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from creaseflow.operators import cleaning, summaries
+from creaseflow.session import ensure_checkpoint_dir
 from creaseflow.sources.tables import read_table
 
 
@@ -73,6 +74,26 @@ class Layers:
     def bowling_summary(self) -> DataFrame:
         return summaries.bowling_summary(self.clean_matches, self.clean_deliveries)
 
+    def checkpointed(self) -> "Layers":
+        """The same layers with the clean layer and the summaries checkpointed.
+
+        Each table is written once to the session's checkpoint folder (shared
+        by the cluster) and read back, so a suite of many checks scans small
+        stored tables instead of re-deriving them from the raw feeds, and a lost
+        executor recomputes from the checkpoint rather than from the raw data.
+        """
+        ensure_checkpoint_dir(self.spark)
+        out = Layers(self.spark, self.root)
+        for name in ["raw_matches", "raw_deliveries", "ball_feed", "label_aliases", "city_fills"]:
+            if name in self.__dict__:
+                out.__dict__[name] = self.__dict__[name]
+        out.__dict__["clean_matches"] = self.clean_matches.checkpoint(eager=True)
+        out.__dict__["clean_deliveries"] = self.clean_deliveries.checkpoint(eager=True)
+        out.__dict__["innings_summary"] = out.innings_summary.checkpoint(eager=True)
+        for name in ["match_summary", "team_season_summary", "batting_summary", "bowling_summary"]:
+            out.__dict__[name] = getattr(out, name).checkpoint(eager=True)
+        return out
+
     def summaries(self) -> dict[str, DataFrame]:
         return {
             "match_summary": self.match_summary,
@@ -91,7 +112,9 @@ class PublishedLayers(Layers):
         self.summaries_root = summaries_root
 
     def _read(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.summaries_root, name)
+        from creaseflow import schemas
+
+        return self.spark.read.schema(schemas.SUMMARY_SCHEMAS[name]).parquet(f"{self.summaries_root}/{name}")
 
     @cached_property
     def innings_summary(self) -> DataFrame:

@@ -21,6 +21,8 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.driver.memory": "8g",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -57,6 +59,14 @@ def shared_dir(spark: SparkSession) -> str:
     return d
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make sure ``DataFrame.checkpoint`` writes into the shared folder."""
+    d = shared_dir(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(d)
+    return d
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, empty sub-folder of the shared folder for one job run."""
     base = shared_dir(spark)
