@@ -99,7 +99,8 @@ def feed_arrival_quality(feed: DataFrame, late_seconds: int = 60) -> DataFrame:
     Aggregated per (match, ball) first and then per match; re-sends come from
     a separate (match, msg_id) rollup, so no distinct count spans a whole match.
     """
-    lag = F.col("received_at").cast("double") - F.col("event_time").cast("double")
+    # exact: the difference of whole microseconds, then one division
+    lag = (F.unix_micros("received_at") - F.unix_micros("event_time")) / F.lit(1e6)
     per_ball = feed.groupBy("match_id", "inning", "over", "ball").agg(
         F.count(F.lit(1)).cast("long").alias("messages"),
         F.max("revision").alias("max_rev"),

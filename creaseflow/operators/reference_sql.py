@@ -457,3 +457,348 @@ SELECT (SELECT CAST(count(*) AS BIGINT) FROM ms) AS matches,
        (SELECT CAST(sum(extra_runs) AS BIGINT) FROM inn) AS extras,
        (SELECT CAST(sum(legal_balls) AS BIGINT) FROM inn) AS legal_balls,
        (SELECT CAST(sum(wickets) AS BIGINT) FROM bw) AS bowler_credit_wickets""")
+
+# --------------------------------------------------------------- dashboard
+
+DASHBOARD_KPIS_SQL = _with(VIEW_CTES, """
+SELECT CAST(count(DISTINCT match_id) AS BIGINT) AS total_matches,
+       CAST(sum(match_total_runs) AS BIGINT) AS total_runs,
+       CAST(sum(match_wickets) AS BIGINT) AS total_wickets,
+       CAST(count(DISTINCT season_label) AS BIGINT) AS total_seasons,
+       CAST(count(DISTINCT team1) AS BIGINT) AS total_teams
+FROM ms""")
+
+MATCHES_BY_SEASON_SQL = _with(VIEW_CTES, """
+SELECT season_label, CAST(count(*) AS BIGINT) AS matches FROM ms GROUP BY season_label""")
+
+WINS_BY_TEAM_SQL = _with(VIEW_CTES, """
+SELECT winning_team, CAST(count(*) AS BIGINT) AS wins FROM ms WHERE winning_team IS NOT NULL GROUP BY winning_team""")
+
+TOP_PLAYERS_SQL = _with(VIEW_CTES, """,
+b AS (SELECT batter AS player, CAST(sum(runs) AS BIGINT) AS value FROM bs GROUP BY batter),
+w AS (SELECT bowler AS player, CAST(sum(wickets) AS BIGINT) AS value FROM bw GROUP BY bowler)
+SELECT * FROM (
+  SELECT 'batter' AS role, CAST(row_number() OVER (ORDER BY value DESC NULLS LAST, player) AS INTEGER) AS position,
+         player, value FROM b
+  UNION ALL
+  SELECT 'bowler', CAST(row_number() OVER (ORDER BY value DESC NULLS LAST, player) AS INTEGER), player, value FROM w
+) WHERE position <= 10""")
+
+WEIGHTED_TEAM_METRICS_SQL = _with(VIEW_CTES, f"""
+SELECT team,
+       {rate("sum(wins)", "sum(decided_matches)", 100)} AS win_percentage,
+       {rate("sum(toss_wins)", "sum(matches_played)", 100)} AS toss_win_percentage,
+       {rate("sum(toss_match_wins)", "sum(toss_decided_matches)", 100)} AS toss_to_match_win_percentage,
+       {rate("sum(total_runs_scored)", "sum(matches_played)")} AS runs_per_match,
+       {rate("sum(total_wickets_taken)", "sum(matches_played)")} AS wickets_per_match
+FROM ts GROUP BY team""")
+
+WEIGHTED_RUN_RATE_SQL = _with(VIEW_CTES, f"""
+SELECT season, CAST(sum(total_runs) AS BIGINT) AS total_runs, CAST(sum(legal_balls) AS BIGINT) AS legal_balls,
+       {rate("sum(total_runs)", "sum(legal_balls)", 6)} AS run_rate
+FROM inn GROUP BY season""")
+
+WEIGHTED_BATTING_METRICS_SQL = _with(VIEW_CTES, f"""
+SELECT batter, CAST(sum(runs) AS BIGINT) AS runs, CAST(sum(balls_faced) AS BIGINT) AS balls_faced,
+       CAST(sum(dismissals) AS BIGINT) AS dismissals, CAST(sum(boundary_runs) AS BIGINT) AS boundary_runs,
+       {rate("sum(runs)", "sum(balls_faced)", 100)} AS strike_rate,
+       {rate("sum(runs)", "sum(dismissals)")} AS batting_average,
+       {rate("sum(boundary_runs)", "sum(runs)", 100)} AS boundary_percentage
+FROM bs GROUP BY batter HAVING sum(balls_faced) >= 1000""")
+
+WEIGHTED_BOWLING_METRICS_SQL = _with(VIEW_CTES, f"""
+SELECT bowler, CAST(sum(legal_balls) AS BIGINT) AS legal_balls, CAST(sum(runs_conceded) AS BIGINT) AS runs_conceded,
+       CAST(sum(wickets) AS BIGINT) AS wickets, CAST(sum(dot_balls) AS BIGINT) AS dot_balls,
+       {rate("sum(runs_conceded)", "sum(legal_balls)", 6)} AS economy_rate,
+       {rate("sum(dot_balls)", "sum(legal_balls)", 100)} AS dot_ball_percentage
+FROM bw GROUP BY bowler HAVING sum(legal_balls) >= 1200""")
+
+TOSS_OUTCOMES_SQL = _with(VIEW_CTES, f""",
+g AS (SELECT toss_decision,
+             count(*) FILTER (WHERE result IN ('runs', 'wickets')) AS e,
+             count(*) FILTER (WHERE result IN ('runs', 'wickets') AND toss_winner = winning_team) AS a
+      FROM ms GROUP BY toss_decision)
+SELECT toss_decision, CAST(e AS BIGINT) AS eligible_matches, CAST(a AS BIGINT) AS toss_winner_also_won,
+       CAST(e - a AS BIGINT) AS toss_winner_did_not_win, {rate("a", "e", 100)} AS toss_winner_match_win_percentage
+FROM g""")
+
+SELECTED_TEAM_METRIC_SQL = _with(VIEW_CTES, """
+SELECT team, CAST(sum(wins) AS DOUBLE) AS metric_value,
+       CAST(row_number() OVER (ORDER BY sum(wins) DESC NULLS LAST, team) AS INTEGER) AS position
+FROM ts GROUP BY team""")
+
+LEADER_CARDS_SQL = _with(VIEW_CTES, f"""
+SELECT (SELECT CAST(sum(runs) AS BIGINT) FROM bs) AS total_runs,
+       (SELECT {rate("sum(runs)", "sum(balls_faced)", 100)} FROM bs) AS weighted_strike_rate,
+       (SELECT batter FROM bs GROUP BY batter ORDER BY sum(runs) DESC NULLS LAST, batter LIMIT 1) AS top_run_scorer,
+       (SELECT batter FROM bs GROUP BY batter ORDER BY sum(sixes) DESC NULLS LAST, batter LIMIT 1) AS most_sixes_batter,
+       (SELECT CAST(sum(wickets) AS BIGINT) FROM bw) AS total_wickets,
+       (SELECT {rate("sum(runs_conceded)", "sum(legal_balls)", 6)} FROM bw) AS weighted_economy,
+       (SELECT bowler FROM bw GROUP BY bowler ORDER BY sum(wickets) DESC NULLS LAST, bowler LIMIT 1) AS top_wicket_taker,
+       (SELECT bowler FROM bw GROUP BY bowler ORDER BY sum(legal_balls) DESC NULLS LAST, bowler LIMIT 1)
+         AS most_legal_balls_bowler""")
+
+OVERVIEW_KPIS_SQL = _with(VIEW_CTES, """
+SELECT CAST(count(DISTINCT match_id) AS BIGINT) AS total_matches,
+       CAST(sum(match_total_runs) AS BIGINT) AS total_runs,
+       CAST(sum(match_bowler_wickets) AS BIGINT) AS total_wickets,
+       CAST(count(DISTINCT season_label) AS BIGINT) AS total_seasons,
+       (SELECT CAST(count(DISTINCT team) AS BIGINT) FROM ts) AS total_teams,
+       CAST(count(*) FILTER (WHERE result = 'runs') AS BIGINT) AS runs_wins,
+       CAST(count(*) FILTER (WHERE result = 'wickets') AS BIGINT) AS wickets_wins,
+       CAST(count(*) FILTER (WHERE result = 'tie') AS BIGINT) AS ties,
+       CAST(count(*) FILTER (WHERE result = 'no result') AS BIGINT) AS no_results
+FROM ms""")
+
+SEASON_REVIEW_SQL = _with(VIEW_CTES, f""",
+s AS (SELECT season_label AS season, CAST(count(*) AS BIGINT) AS matches,
+             CAST(sum(match_total_runs) AS BIGINT) AS total_runs,
+             {rate("sum(match_total_runs)", "sum(match_legal_balls)", 6)} AS run_rate
+      FROM ms GROUP BY season_label),
+w AS (SELECT season, team FROM (SELECT season, team, row_number() OVER (PARTITION BY season ORDER BY wins DESC, team) AS n
+                                FROM ts WHERE wins > 0) WHERE n = 1),
+b AS (SELECT season, batter, runs FROM (SELECT season, batter, runs,
+             row_number() OVER (PARTITION BY season ORDER BY runs DESC, batter) AS n FROM bs WHERE runs IS NOT NULL)
+      WHERE n = 1),
+k AS (SELECT season, bowler, wickets FROM (SELECT season, bowler, wickets,
+             row_number() OVER (PARTITION BY season ORDER BY wickets DESC, bowler) AS n FROM bw WHERE wickets IS NOT NULL)
+      WHERE n = 1)
+SELECT s.season, s.matches, s.total_runs, s.run_rate, w.team AS most_wins_team,
+       b.batter AS top_run_scorer, b.runs AS top_runs, k.bowler AS top_wicket_taker, k.wickets AS top_wickets
+FROM s LEFT JOIN w ON w.season = s.season LEFT JOIN b ON b.season = s.season LEFT JOIN k ON k.season = s.season""")
+
+# ------------------------------------------------------------- exploration
+
+RAW_CTES = f"""
+rm AS (SELECT DISTINCT * FROM raw_matches),
+rd AS (SELECT DISTINCT * FROM raw_deliveries)
+"""
+
+MISSING_CITY_BY_VENUE_SQL = """
+SELECT venue, CAST(count(*) AS BIGINT) AS missing_city_rows FROM raw_matches WHERE city IS NULL GROUP BY venue"""
+
+FIELDER_PRESENCE_BY_KIND_SQL = """
+SELECT dismissal_kind, CAST(count(*) AS BIGINT) AS wicket_rows, CAST(count(fielder) AS BIGINT) AS with_fielder,
+       CAST(count(*) - count(fielder) AS BIGINT) AS without_fielder
+FROM raw_deliveries WHERE is_wicket = 1 GROUP BY dismissal_kind"""
+
+CONDITIONAL_NULL_PROFILE_SQL = """
+SELECT 'No-result matches missing winner' AS check_name,
+       CAST(count(*) FILTER (WHERE result = 'no result' AND winner IS NULL) AS BIGINT) AS row_count FROM raw_matches
+UNION ALL SELECT 'Tie/no-result matches missing margin',
+       count(*) FILTER (WHERE result IN ('tie', 'no result') AND result_margin IS NULL) FROM raw_matches
+UNION ALL SELECT 'Non-wicket rows missing dismissed player',
+       count(*) FILTER (WHERE is_wicket = 0 AND player_dismissed IS NULL) FROM raw_deliveries
+UNION ALL SELECT 'Wicket rows missing dismissed player',
+       count(*) FILTER (WHERE is_wicket = 1 AND player_dismissed IS NULL) FROM raw_deliveries
+UNION ALL SELECT 'Positive-extra rows missing extras type',
+       count(*) FILTER (WHERE extra_runs > 0 AND extras_type IS NULL) FROM raw_deliveries"""
+
+LEGAL_DELIVERY_SUMMARY_SQL = _with(CLEAN_CTES, """
+SELECT CAST(count(*) AS BIGINT) AS recorded_deliveries,
+       CAST(count(*) FILTER (WHERE is_legal_delivery) AS BIGINT) AS legal_deliveries,
+       CAST(count(*) FILTER (WHERE NOT is_legal_delivery) AS BIGINT) AS illegal_deliveries,
+       CAST(count(*) FILTER (WHERE extras_type = 'wides') AS BIGINT) AS wides,
+       CAST(count(*) FILTER (WHERE extras_type = 'noballs') AS BIGINT) AS no_balls,
+       CAST(count(*) FILTER (WHERE ball > 6) AS BIGINT) AS ball_above_6
+FROM cd""")
+
+SUPER_OVER_MATCHES_SQL = """
+SELECT DISTINCT id, season, date, team1, team2, result, winner FROM raw_matches WHERE super_over = 'Y'"""
+
+LEAGUE_OVERVIEW_SQL = _with(RAW_CTES, """,
+one AS (SELECT * FROM rm QUALIFY row_number() OVER (PARTITION BY id) = 1)
+SELECT (SELECT CAST(count(DISTINCT id) AS BIGINT) FROM one) AS matches,
+       (SELECT CAST(count(DISTINCT season) AS BIGINT) FROM raw_matches) AS season_labels,
+       (SELECT CAST(count(DISTINCT t) AS BIGINT) FROM (SELECT team1 AS t FROM raw_matches UNION ALL
+                                                         SELECT team2 FROM raw_matches)) AS team_names,
+       (SELECT CAST(count(DISTINCT p) AS BIGINT) FROM (
+          SELECT batter AS p FROM raw_deliveries UNION ALL SELECT bowler FROM raw_deliveries
+          UNION ALL SELECT non_striker FROM raw_deliveries UNION ALL SELECT player_dismissed FROM raw_deliveries
+          UNION ALL SELECT fielder FROM raw_deliveries UNION ALL SELECT player_of_match FROM raw_matches)
+        WHERE p IS NOT NULL) AS players,
+       (SELECT CAST(count(*) FILTER (WHERE result = 'tie') AS BIGINT) FROM one) AS ties,
+       (SELECT CAST(count(*) FILTER (WHERE result = 'no result') AS BIGINT) FROM one) AS no_results,
+       (SELECT CAST(count(*) FILTER (WHERE super_over = 'Y') AS BIGINT) FROM one) AS super_over_matches,
+       (SELECT CAST(count(*) FILTER (WHERE method = 'D/L') AS BIGINT) FROM one) AS dl_matches""")
+
+RAW_TEAM_RECORD_SQL = _with(RAW_CTES, f""",
+p AS (SELECT team1 AS team, winner, toss_winner FROM rm UNION ALL SELECT team2, winner, toss_winner FROM rm)
+SELECT team, CAST(count(*) AS BIGINT) AS matches_played,
+       CAST(count(*) FILTER (WHERE winner = team) AS BIGINT) AS wins,
+       CAST(count(*) FILTER (WHERE toss_winner = team) AS BIGINT) AS toss_wins,
+       CAST(count(*) - count(*) FILTER (WHERE winner = team) AS BIGINT) AS losses_or_no_result,
+       {rate("count(*) FILTER (WHERE winner = team)", "count(*)", 100)} AS win_percentage
+FROM p WHERE team IS NOT NULL GROUP BY team""")
+
+RAW_TOSS_RECORD_SQL = _with(RAW_CTES, f""",
+d AS (SELECT * FROM rm WHERE winner IS NOT NULL)
+SELECT season, CAST(count(*) AS BIGINT) AS decided_matches,
+       CAST(count(*) FILTER (WHERE toss_winner = winner) AS BIGINT) AS toss_winner_wins,
+       {rate("count(*) FILTER (WHERE toss_winner = winner)", "count(*)", 100)} AS toss_winner_win_rate_pct
+FROM d GROUP BY season
+UNION ALL
+SELECT NULL, CAST(count(*) AS BIGINT), CAST(count(*) FILTER (WHERE toss_winner = winner) AS BIGINT),
+       {rate("count(*) FILTER (WHERE toss_winner = winner)", "count(*)", 100)}
+FROM d""")
+
+RAW_BATTING_TOTALS_SQL = _with(RAW_CTES, """
+SELECT batting_team, CAST(sum(total_runs) AS BIGINT) AS total_runs, CAST(sum(batsman_runs) AS BIGINT) AS batter_runs,
+       CAST(sum(extra_runs) AS BIGINT) AS extras, CAST(count(*) FILTER (WHERE batsman_runs = 4) AS BIGINT) AS fours,
+       CAST(count(*) FILTER (WHERE batsman_runs = 6) AS BIGINT) AS sixes
+FROM rd GROUP BY ROLLUP (batting_team)""")
+
+SEASON_SCORING_SQL = _with(RAW_CTES, """
+SELECT s.season, CAST(sum(d.total_runs) AS BIGINT) AS total_runs, CAST(sum(d.batsman_runs) AS BIGINT) AS batter_runs,
+       CAST(sum(d.extra_runs) AS BIGINT) AS extras
+FROM rd d LEFT JOIN (SELECT DISTINCT id, season FROM rm) s ON s.id = d.match_id GROUP BY s.season""")
+
+WICKET_BREAKDOWN_SQL = _with(RAW_CTES, f""",
+w AS (SELECT d.bowler, d.bowling_team, s.season FROM rd d LEFT JOIN (SELECT DISTINCT id, season FROM rm) s
+      ON s.id = d.match_id WHERE d.dismissal_kind IN {CREDITED})
+SELECT * FROM (SELECT 'bowler' AS dimension, bowler AS member, CAST(count(*) AS BIGINT) AS bowler_wickets
+               FROM w GROUP BY bowler ORDER BY bowler_wickets DESC, member NULLS FIRST LIMIT 15)
+UNION ALL SELECT 'bowling_team', bowling_team, CAST(count(*) AS BIGINT) FROM w GROUP BY bowling_team
+UNION ALL SELECT 'season', season, CAST(count(*) AS BIGINT) FROM w GROUP BY season""")
+
+PLAYER_CENSUS_SQL = """,
+c AS (SELECT DISTINCT role, name FROM (
+        SELECT 'batter' AS role, batter AS name FROM raw_deliveries
+        UNION ALL SELECT 'bowler', bowler FROM raw_deliveries
+        UNION ALL SELECT 'non_striker', non_striker FROM raw_deliveries
+        UNION ALL SELECT 'player_dismissed', player_dismissed FROM raw_deliveries
+        UNION ALL SELECT 'fielder', fielder FROM raw_deliveries
+        UNION ALL SELECT 'player_of_match', player_of_match FROM raw_matches) WHERE name IS NOT NULL)
+SELECT role, CAST(count(*) AS BIGINT) AS unique_names FROM c GROUP BY role
+UNION ALL SELECT 'all', CAST(count(DISTINCT name) AS BIGINT) FROM c""".replace(",\n", "WITH\n", 1)
+
+PLAYER_LEADERBOARD_SQL = _with(RAW_CTES, f""",
+b AS (SELECT batter AS player, CAST(sum(batsman_runs) AS BIGINT) AS v FROM rd WHERE batter IS NOT NULL
+      GROUP BY batter ORDER BY v DESC, player LIMIT 15),
+w AS (SELECT bowler AS player, CAST(count(*) AS BIGINT) AS v FROM rd
+      WHERE dismissal_kind IN {CREDITED} AND bowler IS NOT NULL GROUP BY bowler ORDER BY v DESC, player LIMIT 15),
+a AS (SELECT player_of_match AS player, CAST(count(*) AS BIGINT) AS v FROM rm WHERE player_of_match IS NOT NULL
+      GROUP BY player_of_match ORDER BY v DESC, player LIMIT 15),
+names AS (SELECT player FROM b UNION SELECT player FROM w UNION SELECT player FROM a)
+SELECT n.player, b.v AS batter_runs, w.v AS bowler_wickets, a.v AS player_of_match_awards
+FROM names n LEFT JOIN b ON b.player = n.player LEFT JOIN w ON w.player = n.player LEFT JOIN a ON a.player = n.player""")
+
+VALUE_COUNTS_SQL = """
+SELECT CAST(match_type AS VARCHAR) AS value, CAST(count(*) AS BIGINT) AS row_count FROM raw_matches
+WHERE match_type IS NOT NULL GROUP BY match_type"""
+
+MARGIN_HISTOGRAM_SQL = """
+WITH m AS (SELECT result, result_margin AS x FROM raw_matches WHERE result_margin IS NOT NULL),
+r AS (SELECT result, min(x) AS lo, max(x) AS hi FROM m GROUP BY result),
+b AS (SELECT m.result, CASE WHEN r.hi = r.lo THEN 1
+                            ELSE least(CAST(floor((m.x - r.lo) / ((r.hi - r.lo) / 20.0::DOUBLE)) AS INTEGER) + 1, 20) END AS bin
+      FROM m JOIN r USING (result)),
+c AS (SELECT result, bin, count(*) AS n FROM b GROUP BY ALL),
+g AS (SELECT r.result, CAST(i AS INTEGER) AS bin, r.lo, r.hi FROM r, range(1, 21) t(i))
+SELECT g.result, g.bin, g.lo + (g.bin - 1) * ((g.hi - g.lo) / 20.0::DOUBLE) AS bin_low,
+       CASE WHEN g.bin = 20 THEN g.hi ELSE g.lo + g.bin * ((g.hi - g.lo) / 20.0::DOUBLE) END AS bin_high,
+       CAST(COALESCE(c.n, 0) AS BIGINT) AS row_count
+FROM g LEFT JOIN c ON c.result = g.result AND c.bin = g.bin"""
+
+MAPPING_IMPACT_SQL = """
+WITH cells AS (
+  SELECT 'team' AS field, v FROM (SELECT team1 AS v FROM raw_matches UNION ALL SELECT team2 FROM raw_matches
+     UNION ALL SELECT toss_winner FROM raw_matches UNION ALL SELECT winner FROM raw_matches
+     UNION ALL SELECT batting_team FROM raw_deliveries UNION ALL SELECT bowling_team FROM raw_deliveries)
+  UNION ALL SELECT 'venue', venue FROM raw_matches
+  UNION ALL SELECT 'city', city FROM raw_matches),
+counts AS (SELECT field, v, count(*) AS n FROM cells WHERE v IS NOT NULL GROUP BY ALL),
+va AS (SELECT raw_value, standard_value FROM label_aliases WHERE field = 'venue'),
+nc AS (SELECT COALESCE(va.standard_value, m.venue) AS vs, count(*) AS n FROM raw_matches m
+       LEFT JOIN va ON va.raw_value = m.venue WHERE m.city IS NULL GROUP BY ALL)
+SELECT a.field AS rule_type, a.raw_value AS source, a.standard_value AS result, CAST(COALESCE(c.n, 0) AS BIGINT) AS affected
+FROM label_aliases a LEFT JOIN counts c ON c.field = a.field AND c.v = a.raw_value
+UNION ALL
+SELECT 'city_fill', f.venue, f.city, CAST(COALESCE(nc.n, 0) AS BIGINT) FROM city_fills f LEFT JOIN nc ON nc.vs = f.venue"""
+
+KEY_FINDINGS_SQL = _with(RAW_CTES, f""",
+apps AS (SELECT team, count(*) AS apps, count(*) FILTER (WHERE winner = team) AS wins FROM (
+           SELECT team1 AS team, winner FROM rm UNION ALL SELECT team2, winner FROM rm) GROUP BY team)
+SELECT * FROM (SELECT 'busiest_season' AS finding, season AS subject, CAST(count(*) AS DOUBLE) AS value FROM rm
+               WHERE season IS NOT NULL GROUP BY season ORDER BY value DESC, subject LIMIT 1)
+UNION ALL SELECT * FROM (SELECT 'most_wins_team', winner, CAST(count(*) AS DOUBLE) AS v FROM rm WHERE winner IS NOT NULL
+               GROUP BY winner ORDER BY v DESC, winner LIMIT 1)
+UNION ALL SELECT * FROM (SELECT 'best_win_pct_team', team, {rate("wins", "apps", 100)} AS v FROM apps
+               WHERE team IS NOT NULL AND apps > 0 ORDER BY v DESC, team LIMIT 1)
+UNION ALL SELECT * FROM (SELECT 'top_batter', batter, CAST(sum(batsman_runs) AS DOUBLE) AS v FROM rd
+               WHERE batter IS NOT NULL GROUP BY batter HAVING sum(batsman_runs) IS NOT NULL ORDER BY v DESC, batter LIMIT 1)
+UNION ALL SELECT * FROM (SELECT 'top_bowler', bowler, CAST(count(*) AS DOUBLE) AS v FROM rd
+               WHERE dismissal_kind IN {CREDITED} AND bowler IS NOT NULL GROUP BY bowler ORDER BY v DESC, bowler LIMIT 1)
+UNION ALL SELECT * FROM (SELECT 'most_awards', player_of_match, CAST(count(*) AS DOUBLE) AS v FROM rm
+               WHERE player_of_match IS NOT NULL GROUP BY player_of_match ORDER BY v DESC, player_of_match LIMIT 1)
+UNION ALL SELECT * FROM (SELECT 'most_frequent_venue', venue, CAST(count(*) AS DOUBLE) AS v FROM rm
+               WHERE venue IS NOT NULL GROUP BY venue ORDER BY v DESC, venue LIMIT 1)""")
+
+# -------------------------------------------------------------------- feed
+
+BALL_STATE_CTE = """
+bs_feed AS (
+  SELECT match_id, inning, "over", ball, CAST(event_time AS TIMESTAMP) AS event_time, revision, batting_team, bowling_team, batter, bowler,
+         batsman_runs, extra_runs, extras_type, is_wicket, dismissal_kind,
+         CAST(count(*) OVER (PARTITION BY match_id, inning, "over", ball) AS BIGINT) AS messages,
+         row_number() OVER (PARTITION BY match_id, inning, "over", ball
+                            ORDER BY revision DESC NULLS LAST, event_time DESC NULLS LAST, batting_team DESC NULLS LAST,
+                                     bowling_team DESC NULLS LAST, batter DESC NULLS LAST, bowler DESC NULLS LAST,
+                                     batsman_runs DESC NULLS LAST, extra_runs DESC NULLS LAST,
+                                     extras_type DESC NULLS LAST, is_wicket DESC NULLS LAST,
+                                     dismissal_kind DESC NULLS LAST) AS __n
+  FROM ball_feed
+),
+balls AS (SELECT * EXCLUDE (__n) FROM bs_feed WHERE __n = 1)
+"""
+
+LIVE_BALL_STATE_SQL = _with(BALL_STATE_CTE, "SELECT * FROM balls")
+
+LIVE_INNINGS_SCORE_SQL = _with(BALL_STATE_CTE, """
+SELECT match_id, inning, max(batting_team) AS batting_team, CAST(sum(batsman_runs + extra_runs) AS BIGINT) AS runs,
+       CAST(sum(is_wicket) AS BIGINT) AS wickets,
+       CAST(count(*) FILTER (WHERE extras_type IS NULL OR extras_type NOT IN ('wides', 'noballs')) AS BIGINT) AS legal_balls,
+       CAST(count(*) FILTER (WHERE extras_type IS NULL OR extras_type NOT IN ('wides', 'noballs')) AS DOUBLE)
+         / 6.0::DOUBLE AS overs,
+       max(event_time) AS last_event_time
+FROM balls GROUP BY match_id, inning""")
+
+RUNS_PER_EVENT_WINDOW_SQL = _with(BALL_STATE_CTE, """
+SELECT match_id, time_bucket(INTERVAL 5 MINUTE, event_time) AS window_start,
+       time_bucket(INTERVAL 5 MINUTE, event_time) + INTERVAL 5 MINUTE AS window_end,
+       CAST(count(*) AS BIGINT) AS balls, CAST(sum(batsman_runs + extra_runs) AS BIGINT) AS runs,
+       CAST(sum(is_wicket) AS BIGINT) AS wickets
+FROM balls GROUP BY ALL""")
+
+FEED_ARRIVAL_QUALITY_SQL = """
+SELECT match_id, CAST(count(*) AS BIGINT) AS messages, CAST(count(*) - count(DISTINCT msg_id) AS BIGINT) AS resent_messages,
+       CAST(count(DISTINCT (inning, "over", ball)) AS BIGINT) AS balls,
+       CAST((SELECT count(*) FROM (SELECT 1 FROM ball_feed f2 WHERE f2.match_id = f.match_id
+              GROUP BY inning, "over", ball HAVING max(revision) > 1)) AS BIGINT) AS corrected_balls,
+       CAST(count(*) FILTER (WHERE (epoch_us(received_at) - epoch_us(event_time)) / 1e6::DOUBLE > 60) AS BIGINT)
+         AS late_messages,
+       max((epoch_us(received_at) - epoch_us(event_time)) / 1e6::DOUBLE) AS max_lag_seconds
+FROM ball_feed f GROUP BY match_id"""
+
+FEED_VS_RECORD_DIFF_SQL = _with(BALL_STATE_CTE, """,
+rec AS (SELECT DISTINCT * FROM raw_deliveries WHERE match_id IN (SELECT match_id FROM balls)),
+j AS (SELECT COALESCE(f.match_id, r.match_id) AS match_id, COALESCE(f.inning, r.inning) AS inning,
+             COALESCE(f."over", r."over") AS "over", COALESCE(f.ball, r.ball) AS ball,
+             f.match_id IS NOT NULL AS in_feed, r.match_id IS NOT NULL AS in_record,
+             concat_ws(',',
+               CASE WHEN f.batting_team IS DISTINCT FROM r.batting_team THEN 'batting_team' END,
+               CASE WHEN f.bowling_team IS DISTINCT FROM r.bowling_team THEN 'bowling_team' END,
+               CASE WHEN f.batter IS DISTINCT FROM r.batter THEN 'batter' END,
+               CASE WHEN f.bowler IS DISTINCT FROM r.bowler THEN 'bowler' END,
+               CASE WHEN f.batsman_runs IS DISTINCT FROM r.batsman_runs THEN 'batsman_runs' END,
+               CASE WHEN f.extra_runs IS DISTINCT FROM r.extra_runs THEN 'extra_runs' END,
+               CASE WHEN f.extras_type IS DISTINCT FROM r.extras_type THEN 'extras_type' END,
+               CASE WHEN f.is_wicket IS DISTINCT FROM r.is_wicket THEN 'is_wicket' END,
+               CASE WHEN f.dismissal_kind IS DISTINCT FROM r.dismissal_kind THEN 'dismissal_kind' END) AS diffs
+      FROM balls f FULL OUTER JOIN rec r
+        ON f.match_id = r.match_id AND f.inning = r.inning AND f."over" = r."over" AND f.ball = r.ball)
+SELECT match_id, inning, "over", ball,
+       CASE WHEN NOT in_feed THEN 'missing_in_feed' WHEN NOT in_record THEN 'missing_in_record'
+            ELSE 'value_mismatch' END AS issue,
+       CASE WHEN in_feed AND in_record THEN diffs ELSE '' END AS columns_differing
+FROM j WHERE NOT in_feed OR NOT in_record OR diffs <> ''""")
