@@ -64,7 +64,7 @@ def fold_batch(store: VersionedStore, batch: DataFrame, batch_id: int, window_mi
 def start_live_feed(spark: SparkSession, source: str, store_path: str, checkpoint: str,
                     available_now: bool = True, max_files_per_trigger: int | None = None,
                     processing_time: str = "10 seconds", window_minutes: int = 5) -> StreamingQuery:
-    reader = spark.readStream.schema(schemas.BALL_FEED)
+    reader = spark.readStream.schema(schemas.BALL_FEED).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(source)

@@ -65,7 +65,7 @@ def merge_matches(store: VersionedStore, batch: DataFrame, batch_id: int,
 def start_upsert(spark: SparkSession, source: str, aliases: DataFrame, fills: DataFrame, store_path: str,
                  checkpoint: str, available_now: bool = True, max_files_per_trigger: int | None = 1,
                  processing_time: str = "30 seconds") -> StreamingQuery:
-    reader = spark.readStream.schema(schemas.RAW_MATCHES)
+    reader = spark.readStream.schema(schemas.RAW_MATCHES).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     raw = with_file_order(reader.parquet(source))
