@@ -44,10 +44,10 @@ def clean_matches(raw: DataFrame, aliases: DataFrame, fills: DataFrame) -> DataF
 
 def standardize_match_rows(m: DataFrame, aliases: DataFrame, fills: DataFrame) -> DataFrame:
     """Row-level cleaning of raw match rows (no dedup); shared by batch and streams."""
-    teams = labels.bounded_broadcast(labels.alias_table(aliases, "team"))
-    venues = labels.bounded_broadcast(labels.alias_table(aliases, "venue"))
-    cities = labels.bounded_broadcast(labels.alias_table(aliases, "city"))
-    fill = labels.bounded_broadcast(fills.select("venue", "city"))
+    teams = labels.alias_table(aliases, "team")
+    venues = labels.alias_table(aliases, "venue")
+    cities = labels.alias_table(aliases, "city")
+    fill = fills.select("venue", "city")
 
     season_std = labels.strip_outer_space("season")
     date = parse_match_date("date")
@@ -95,7 +95,7 @@ def clean_deliveries(raw: DataFrame, aliases: DataFrame) -> DataFrame:
 
 def standardize_delivery_rows(d: DataFrame, aliases: DataFrame) -> DataFrame:
     """Row-level cleaning of raw delivery rows (no dedup); shared by batch and streams."""
-    teams = labels.bounded_broadcast(labels.alias_table(aliases, "team"))
+    teams = labels.alias_table(aliases, "team")
     d = labels.standardize(
         d.withColumnsRenamed({"batting_team": "batting_team_raw", "bowling_team": "bowling_team_raw"}),
         teams,

@@ -255,7 +255,7 @@ def mapping_impact(raw_matches: DataFrame, raw_deliveries: DataFrame, aliases: D
     alias_rows = rules.join(cells, (rules["field"] == cells["field"]) & (rules["raw_value"] == cells["v"]), "left") \
         .select(rules["field"].alias("rule_type"), F.col("raw_value").alias("source"),
                 F.col("standard_value").alias("result"), F.coalesce(F.col("n"), F.lit(0)).alias("affected"))
-    venues = labels.bounded_broadcast(labels.alias_table(aliases, "venue"))
+    venues = labels.alias_table(aliases, "venue")
     no_city = labels.standardize(raw_matches.filter(F.col("city").isNull()).select("venue"), venues,
                                  {"venue": "venue_standard"})
     fill_counts = no_city.groupBy("venue_standard").agg(F.count(F.lit(1)).cast("long").alias("n"))

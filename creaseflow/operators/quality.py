@@ -236,9 +236,9 @@ def check_team_sets(clean_matches: DataFrame, clean_deliveries: DataFrame) -> Da
 
 
 def check_mappings(clean_matches: DataFrame, clean_deliveries: DataFrame, aliases: DataFrame) -> DataFrame:
-    teams = labels.bounded_broadcast(labels.alias_table(aliases, "team"))
-    venues = labels.bounded_broadcast(labels.alias_table(aliases, "venue"))
-    cities = labels.bounded_broadcast(labels.alias_table(aliases, "city"))
+    teams = labels.alias_table(aliases, "team")
+    venues = labels.alias_table(aliases, "venue")
+    cities = labels.alias_table(aliases, "city")
     team_pairs_m = {"team1_raw": "team1_standard", "team2_raw": "team2_standard",
                     "toss_winner_raw": "toss_winner_standard", "winner_raw": "winner_standard"}
     team_pairs_d = {"batting_team_raw": "batting_team_standard", "bowling_team_raw": "bowling_team_standard"}
@@ -593,12 +593,17 @@ def check_table_constraints(summaries: dict[str, DataFrame]) -> DataFrame:
     """NOT NULL, CHECK, primary-key and foreign-key constraints of the published tables.
 
     Rows: (table_name, constraint_type, constraint_name, violations, status).
-    A CHECK passes on null, as in SQL.
+    A CHECK passes on null, as in SQL.  Primary keys, foreign keys and CHECKs
+    FAIL; a NOT NULL violation outside the key is a WARN, because such nulls
+    (a malformed source date, a rate over an empty denominator) are kept on
+    purpose and reported rather than repaired.
     """
     parts = []
     for name, df in summaries.items():
         ok = set(rules.NULLABLE_SUMMARY_COLUMNS.get(name, []))
-        rs = [Rule(f"not_null:{c}", count_if(F.col(c).isNull())) for c in df.columns if c not in ok]
+        key = set(schemas.TABLE_KEYS[name])
+        rs = [Rule(f"not_null:{c}", count_if(F.col(c).isNull()), "FAIL" if c in key else "WARN")
+              for c in df.columns if c not in ok]
         for f in df.schema.fields:
             if isinstance(f.dataType, NumericType):
                 bad = F.col(f.name) < 0
@@ -661,40 +666,84 @@ def check_baselines(clean_matches: DataFrame, clean_deliveries: DataFrame, expec
 
 # ---------------------------------------------------------------- suites
 
+def downgrade(report: DataFrame, checks: list[str], to: str = "WARN") -> DataFrame:
+    """Report the named checks' failures with a milder status (they do not block)."""
+    return report.withColumn("status", F.when((F.col("status") == "FAIL") & F.col("check_name").isin(checks), to)
+                             .otherwise(F.col("status")))
+
+
+# Defects of the source feeds that cleaning preserves on purpose (bad dates become
+# null, run slips and incomplete wicket rows are kept for audit).  The full audit
+# reports them as FAIL; the pre-save gate reports them as WARN so they never block.
+SOURCE_DEFECTS = [
+    "match_type", "result", "extras_type", "dismissal_kind", "is_wicket", "match_date_not_null",
+    "runs_non_negative", "total_equals_parts", "wicket_has_player", "wicket_has_kind",
+    "player_implies_wicket", "no_dismissal_without_wicket",
+]
+
+
 def clean_layer_gate(raw_deliveries: DataFrame, clean_matches: DataFrame, clean_deliveries: DataFrame,
                      aliases: DataFrame, fills: DataFrame) -> DataFrame:
     """The pre-save gate over the clean layer (category, check_name, issue_count, status).
 
-    A null toss winner is tolerated here (the full audit reports it).
+    FAIL (blocking): unique keys, participating teams present, winners and toss
+    winners among the participants (a null toss winner is tolerated here; the
+    full audit reports it), every delivery belonging to a match, alias maps and
+    city fills applied, legality flags consistent.  WARN: the source defects in
+    ``SOURCE_DEFECTS``.
     """
     keys = check_keys({
         "matches_clean": (clean_matches, ["match_id"]),
         "deliveries_clean": (clean_deliveries, DELIVERY_KEY),
     }).select(F.col("table_name").alias("check_name"),
               (F.col("null_key_rows") + F.col("duplicate_key_rows")).alias("issue_count"), "status")
-    dates = run_rules(clean_matches, [Rule("match_date_not_null", count_if(F.col("match_date").isNull()))])
-    return union_all([
-        with_category(check_domains(clean_matches, clean_deliveries), "domains"),
+    teams = run_rules(clean_matches, [
+        Rule("participating_teams_present",
+             count_if(F.col("team1_standard").isNull()) + count_if(F.col("team2_standard").isNull())),
+        Rule("match_date_not_null", count_if(F.col("match_date").isNull())),
+    ])
+    known = clean_matches.select("match_id").distinct()
+    orphans = clean_deliveries.select("match_id").distinct().join(known, "match_id", "left_anti")
+    refs = run_rules(orphans, [Rule("every_delivery_has_a_match", F.count(F.lit(1)))])
+    domains = check_domains(clean_matches, clean_deliveries).filter(
+        ~F.col("check_name").isin("toss_decision", "super_over", "season_standard"))
+    arithmetic = check_run_arithmetic(clean_deliveries, raw_deliveries).filter(F.col("check_name") != "totals_equal_raw")
+    report = union_all([
         with_category(keys, "keys"),
-        with_category(dates, "dates"),
+        with_category(teams, "matches"),
+        with_category(refs, "references"),
         with_category(check_participants(clean_matches, clean_deliveries, allow_null_toss=True), "participants"),
         with_category(check_mappings(clean_matches, clean_deliveries, aliases), "mappings"),
         with_category(check_city_fills(clean_matches, fills).drop("fills"), "city_fills"),
         with_category(check_legal_deliveries(clean_deliveries, raw_deliveries), "legal_deliveries"),
+        with_category(domains, "domains"),
+        with_category(arithmetic, "run_arithmetic"),
+        with_category(check_wickets(clean_deliveries), "wickets"),
     ])
+    return downgrade(report, SOURCE_DEFECTS)
 
 
 def summary_gate(clean_matches: DataFrame, clean_deliveries: DataFrame, summaries: dict[str, DataFrame]) -> DataFrame:
-    """Validation of the five summaries before they are saved."""
+    """Validation of the five summaries before they are saved.
+
+    FAIL (blocking): grain keys unique and complete, seasons and player names
+    known to the clean layer, counts and percentages in range, totals
+    reconciled, stored rates equal to their recomputation.  A null outside the
+    grain keys (for example a match date the source sent malformed) is a WARN.
+    """
     grains = union_all([
         key_counts(df, schemas.TABLE_KEYS[n], n).select(
             F.col("table_name").alias("check_name"),
             (F.col("null_key_rows") + F.col("duplicate_key_rows")).alias("issue_count"), "status")
         for n, df in summaries.items()
     ])
+    keys = [f"{n}.{c}" for n in summaries for c in schemas.TABLE_KEYS[n]]
     nulls = check_null_policy(summaries).select(
         F.concat_ws(".", "table_name", "column_name").alias("check_name"),
         F.col("null_count").alias("issue_count"), "status")
+    # nulls outside the grain come from source defects preserved by cleaning: reported, not blocking
+    nulls = nulls.withColumn("status", F.when((F.col("status") == "FAIL") & ~F.col("check_name").isin(keys), "WARN")
+                             .otherwise(F.col("status")))
     ranges = check_ranges(summaries).select(
         F.concat_ws(".", "table_name", "column_name").alias("check_name"), "issue_count", "status")
     known_seasons = clean_matches.select(F.col("season_standard").alias("season")).distinct()

@@ -164,7 +164,13 @@ def test_city_fills_and_conflicts(spark):
 def test_gate_raises_on_fail(spark):
     import pytest
 
-    m, d = clean(spark, [dict(match_type="Exhibition")])
+    m, d = clean(spark, [dict(match_type="Exhibition", date="2012-02-30")])
+    gate = quality.clean_layer_gate(one_over(spark), m, d, aliases(spark), fills(spark))
+    # source defects are reported but do not block
+    statuses_ = {r.check_name: r.status for r in gate.collect()}
+    assert statuses_["match_type"] == "WARN" and statuses_["match_date_not_null"] == "WARN"
+    quality.raise_on_fail(gate, "clean layer gate")
+    m, d = clean(spark, [dict(winner="Greens")])
     gate = quality.clean_layer_gate(one_over(spark), m, d, aliases(spark), fills(spark))
     with pytest.raises(quality.GateFailed):
         quality.raise_on_fail(gate, "clean layer gate")
