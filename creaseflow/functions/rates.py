@@ -34,8 +34,8 @@ def rounded_rate(num: ColumnOrName, den: ColumnOrName, mult: float = 1.0, scale:
 
 
 def count_if(cond: Column) -> Column:
-    """Number of rows where ``cond`` is true (null counts as false), as a long."""
-    return F.coalesce(F.sum(F.when(cond, 1).otherwise(0)), F.lit(0)).cast("long")
+    """Number of rows where ``cond`` is true (null counts as false), as a long; 0 over no rows."""
+    return F.count_if(cond)
 
 
 def sum_long(c: ColumnOrName) -> Column:

@@ -44,16 +44,19 @@ def run_rules(df: DataFrame, rule_list: list[Rule]) -> DataFrame:
     return from_row(row, [(r.name, f"__i{k}", r.severity) for k, r in enumerate(rule_list)])
 
 
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def from_row(row: DataFrame, items: list[tuple[str, str, str]]) -> DataFrame:
-    """Reshape a one-row frame into report rows: (check name, column, severity)."""
-    structs = [
-        F.struct(F.lit(name).alias("check_name"), F.col(col).cast("long").alias("issue_count"),
-                 F.lit(sev).alias("__sev"))
-        for name, col, sev in items
-    ]
-    out = row.select(F.inline(F.array(*structs)))
-    return out.select("check_name", "issue_count",
-                      F.when(F.col("issue_count") == 0, "PASS").otherwise(F.col("__sev")).alias("status"))
+    """Reshape a one-row frame into report rows: (check name, column, severity).
+
+    One ``stack`` expression unpivots all items at once.
+    """
+    args = ", ".join(f"{_sql_text(name)}, CAST(`{col}` AS BIGINT), {_sql_text(sev)}" for name, col, sev in items)
+    out = row.selectExpr(f"stack({len(items)}, {args}) AS (check_name, issue_count, __sev)")
+    return out.selectExpr("check_name", "issue_count",
+                          "CASE WHEN issue_count = 0 THEN 'PASS' ELSE __sev END AS status")
 
 
 def union_all(parts: list[DataFrame]) -> DataFrame:
@@ -131,22 +134,29 @@ def _symmetric_difference(c: str, expected: list) -> Column:
     return _outside(c, expected) + (F.lit(len(set(expected))) - seen_expected)
 
 
-def check_domains(clean_matches: DataFrame, clean_deliveries: DataFrame,
-                  seasons: list[str] | None = None) -> DataFrame:
+def match_domain_rules(seasons: list[str] | None = None) -> list[Rule]:
     seasons = seasons or rules.SEASON_LABELS
-    m = run_rules(clean_matches, [
+    return [
         Rule("match_type", _outside("match_type", rules.MATCH_TYPES)),
         Rule("result", _outside("result", rules.RESULTS)),
         Rule("toss_decision", _symmetric_difference("toss_decision", rules.TOSS_DECISIONS)),
         Rule("super_over", _symmetric_difference("super_over", rules.SUPER_OVER_FLAGS)),
         Rule("season_standard", _symmetric_difference("season_standard", seasons)),
-    ])
-    d = run_rules(clean_deliveries, [
+    ]
+
+
+def delivery_domain_rules() -> list[Rule]:
+    return [
         Rule("extras_type", _outside("extras_type", rules.EXTRAS_TYPES)),
         Rule("dismissal_kind", _outside("dismissal_kind", rules.DISMISSAL_KINDS)),
         Rule("is_wicket", _outside("is_wicket", [0, 1])),
-    ])
-    return m.unionByName(d)
+    ]
+
+
+def check_domains(clean_matches: DataFrame, clean_deliveries: DataFrame,
+                  seasons: list[str] | None = None) -> DataFrame:
+    return run_rules(clean_matches, match_domain_rules(seasons)).unionByName(
+        run_rules(clean_deliveries, delivery_domain_rules()))
 
 
 def key_counts(df: DataFrame, key: list[str], table_name: str) -> DataFrame:
@@ -346,21 +356,25 @@ def check_seasons_and_dates(clean_matches: DataFrame) -> DataFrame:
 RUN_COLUMNS = ["batsman_runs", "extra_runs", "total_runs"]
 
 
-def check_run_arithmetic(clean_deliveries: DataFrame, raw_deliveries: DataFrame) -> DataFrame:
+def arithmetic_rules() -> list[Rule]:
     neg = sum((count_if(F.col(c) < 0) for c in RUN_COLUMNS), F.lit(0))
-    c = clean_deliveries.agg(
-        neg.alias("neg"),
-        count_if(~flags.is_true(F.col("total_runs") == F.col("batsman_runs") + F.col("extra_runs"))).alias("parts"),
-        *[F.sum(x).alias(f"__c_{x}") for x in RUN_COLUMNS],
-    )
+    return [
+        Rule("runs_non_negative", neg),
+        Rule("total_equals_parts",
+             count_if(~flags.is_true(F.col("total_runs") == F.col("batsman_runs") + F.col("extra_runs")))),
+    ]
+
+
+def check_run_arithmetic(clean_deliveries: DataFrame, raw_deliveries: DataFrame | None = None) -> DataFrame:
+    """Non-negative runs, total = batter + extras, and (with ``raw_deliveries``) totals equal to the raw feed."""
+    own = run_rules(clean_deliveries, arithmetic_rules())
+    if raw_deliveries is None:
+        return own
+    c = clean_deliveries.agg(*[F.sum(x).alias(f"__c_{x}") for x in RUN_COLUMNS])
     r = raw_deliveries.distinct().agg(*[F.sum(x).alias(f"__r_{x}") for x in RUN_COLUMNS])
-    row = side_by_side(c, r)
     diff = sum((F.when(F.col(f"__c_{x}").eqNullSafe(F.col(f"__r_{x}")), 0).otherwise(1) for x in RUN_COLUMNS),
                F.lit(0))
-    return from_row(row.withColumn("raw", diff), [
-        ("runs_non_negative", "neg", "FAIL"), ("total_equals_parts", "parts", "FAIL"),
-        ("totals_equal_raw", "raw", "FAIL"),
-    ])
+    return own.unionByName(from_row(side_by_side(c, r).withColumn("raw", diff), [("totals_equal_raw", "raw", "FAIL")]))
 
 
 def check_targets(clean_matches: DataFrame, clean_deliveries: DataFrame) -> DataFrame:
@@ -374,42 +388,55 @@ def check_targets(clean_matches: DataFrame, clean_deliveries: DataFrame) -> Data
                       "issue_count", status(F.col("issue_count")).alias("status"))
 
 
-def check_wickets(clean_deliveries: DataFrame) -> DataFrame:
+def wicket_rules() -> list[Rule]:
     w, p, k = F.col("is_wicket"), F.col("player_dismissed"), F.col("dismissal_kind")
-    return run_rules(clean_deliveries, [
+    return [
         Rule("wicket_flag_binary", _outside("is_wicket", [0, 1])),
         Rule("wicket_has_player", count_if((w == 1) & p.isNull())),
         Rule("wicket_has_kind", count_if((w == 1) & k.isNull())),
         Rule("player_implies_wicket", count_if(p.isNotNull() & ~flags.is_true(w == 1))),
         Rule("no_dismissal_without_wicket", count_if((w == 0) & (p.isNotNull() | k.isNotNull()))),
-    ])
+    ]
 
 
-def check_fielders(clean_deliveries: DataFrame) -> DataFrame:
+def check_wickets(clean_deliveries: DataFrame) -> DataFrame:
+    return run_rules(clean_deliveries, wicket_rules())
+
+
+def fielder_rules() -> list[Rule]:
     k, f = F.col("dismissal_kind"), F.col("fielder")
-    return run_rules(clean_deliveries, [
+    return [
         Rule("fielder_required", count_if(flags.in_list(k, rules.FIELDER_REQUIRED_KINDS) & f.isNull())),
         Rule("fielder_not_allowed", count_if(f.isNotNull() & ~flags.in_list(k, rules.FIELDER_ALLOWED_KINDS))),
         Rule("run_out_without_fielder", count_if((k == "run out") & f.isNull()), "WARN"),
-    ])
+    ]
+
+
+def check_fielders(clean_deliveries: DataFrame) -> DataFrame:
+    return run_rules(clean_deliveries, fielder_rules())
 
 
-def check_legal_deliveries(clean_deliveries: DataFrame, raw_deliveries: DataFrame) -> DataFrame:
+def legality_rules() -> list[Rule]:
     legal = F.col("is_legal_delivery")
-    c = clean_deliveries.agg(
-        count_if(~legal.eqNullSafe(flags.is_legal())).alias("follows"),
-        count_if(~F.col("legal_ball").eqNullSafe(flags.flag(flags.is_true(legal)))).alias("twin"),
-        F.abs(count_if(flags.is_wide() | flags.is_no_ball()) - count_if(~flags.is_true(legal))).alias("illegal"),
-        count_if(flags.in_list("extras_type", rules.EXTRAS_NOT_CONCEDED) & ~flags.is_true(legal)).alias("other"),
-        count_if(F.col("ball") > 6).alias("__c6"),
-    )
+    return [
+        Rule("legal_flag_follows_extras", count_if(~legal.eqNullSafe(flags.is_legal()))),
+        Rule("legal_ball_matches_flag", count_if(~F.col("legal_ball").eqNullSafe(flags.flag(flags.is_true(legal))))),
+        Rule("illegal_reconciles",
+             F.abs(count_if(flags.is_wide() | flags.is_no_ball()) - count_if(~flags.is_true(legal)))),
+        Rule("other_extras_legal",
+             count_if(flags.in_list("extras_type", rules.EXTRAS_NOT_CONCEDED) & ~flags.is_true(legal))),
+    ]
+
+
+def check_legal_deliveries(clean_deliveries: DataFrame, raw_deliveries: DataFrame | None = None) -> DataFrame:
+    """Legality flag, its 0/1 twin, illegal = wides + no-balls, and (with raw rows) balls above six kept."""
+    own = run_rules(clean_deliveries, legality_rules())
+    if raw_deliveries is None:
+        return own
+    c = clean_deliveries.agg(count_if(F.col("ball") > 6).alias("__c6"))
     r = raw_deliveries.distinct().agg(count_if(F.col("ball") > 6).alias("__r6"))
     row = side_by_side(c, r).withColumn("above", F.abs(F.col("__c6") - F.col("__r6")))
-    return from_row(row, [
-        ("legal_flag_follows_extras", "follows", "FAIL"), ("legal_ball_matches_flag", "twin", "FAIL"),
-        ("illegal_reconciles", "illegal", "FAIL"), ("other_extras_legal", "other", "FAIL"),
-        ("ball_above_6_preserved", "above", "FAIL"),
-    ])
+    return own.unionByName(from_row(row, [("ball_above_6_preserved", "above", "FAIL")]))
 
 
 def check_outcomes(clean_matches: DataFrame) -> DataFrame:
@@ -697,32 +724,75 @@ def clean_layer_gate(raw_deliveries: DataFrame, clean_matches: DataFrame, clean_
         "deliveries_clean": (clean_deliveries, DELIVERY_KEY),
     }).select(F.col("table_name").alias("check_name"),
               (F.col("null_key_rows") + F.col("duplicate_key_rows")).alias("issue_count"), "status")
-    teams = run_rules(clean_matches, [
+    # every match-level and delivery-level row rule in one aggregate per table
+    match_rules = [
         Rule("participating_teams_present",
              count_if(F.col("team1_standard").isNull()) + count_if(F.col("team2_standard").isNull())),
         Rule("match_date_not_null", count_if(F.col("match_date").isNull())),
-    ])
+    ] + [r for r in match_domain_rules() if r.name in ("match_type", "result")]
+    delivery_rules = legality_rules() + delivery_domain_rules() + arithmetic_rules() + wicket_rules()
+    delivery_rules = [r for r in delivery_rules if r.name != "wicket_flag_binary"]
     known = clean_matches.select("match_id").distinct()
     orphans = clean_deliveries.select("match_id").distinct().join(known, "match_id", "left_anti")
     refs = run_rules(orphans, [Rule("every_delivery_has_a_match", F.count(F.lit(1)))])
-    domains = check_domains(clean_matches, clean_deliveries).filter(
-        ~F.col("check_name").isin("toss_decision", "super_over", "season_standard"))
-    arithmetic = check_run_arithmetic(clean_deliveries, raw_deliveries).filter(F.col("check_name") != "totals_equal_raw")
     report = union_all([
         with_category(keys, "keys"),
-        with_category(teams, "matches"),
+        with_category(run_rules(clean_matches, match_rules), "matches"),
+        with_category(run_rules(clean_deliveries, delivery_rules), "deliveries"),
         with_category(refs, "references"),
         with_category(check_participants(clean_matches, clean_deliveries, allow_null_toss=True), "participants"),
         with_category(check_mappings(clean_matches, clean_deliveries, aliases), "mappings"),
         with_category(check_city_fills(clean_matches, fills).drop("fills"), "city_fills"),
-        with_category(check_legal_deliveries(clean_deliveries, raw_deliveries), "legal_deliveries"),
-        with_category(domains, "domains"),
-        with_category(arithmetic, "run_arithmetic"),
-        with_category(check_wickets(clean_deliveries), "wickets"),
     ])
     return downgrade(report, SOURCE_DEFECTS)
 
 
+def summary_rules(name: str, df: DataFrame, nullable: dict[str, list[str]] | None = None) -> list[Rule]:
+    """Every row rule of one summary table: nulls, ranges and recomputed formulas.
+
+    The rules are evaluated together in one aggregate per table.  A null in a
+    non-nullable column is a FAIL in the grain key and a WARN elsewhere (such
+    nulls come from source defects that cleaning preserves).
+    """
+    from creaseflow.functions.rates import safe_rate
+
+    nullable = nullable or rules.NULLABLE_SUMMARY_COLUMNS
+    ok, key = set(nullable.get(name, [])), set(schemas.TABLE_KEYS[name])
+    out = [Rule(f"{name}.{c}.not_null", count_if(F.col(c).isNull()), "FAIL" if c in key else "WARN")
+           for c in df.columns if c not in ok]
+    for f in df.schema.fields:
+        if isinstance(f.dataType, NumericType):
+            bad = F.col(f.name) < 0
+            if f.name.endswith("_percentage"):
+                bad = bad | (F.col(f.name) > 100)
+            out.append(Rule(f"{name}.{f.name}.in_range", count_if(bad)))
+    formulas = {
+        "innings_summary": [("run_rate", safe_rate("total_runs", "legal_balls", 6))],
+        "team_season_summary": [("win_percentage", safe_rate("wins", "decided_matches", 100)),
+                                ("toss_to_match_win_percentage",
+                                 safe_rate("toss_match_wins", "toss_decided_matches", 100))],
+        "batting_summary": [("strike_rate", safe_rate("runs", "balls_faced", 100)),
+                            ("batting_average", safe_rate("runs", "dismissals")),
+                            ("boundary_percentage", safe_rate("boundary_runs", "runs", 100)),
+                            ("dot_ball_percentage", safe_rate("dot_balls", "balls_faced", 100))],
+        "bowling_summary": [("economy_rate", safe_rate("runs_conceded", "legal_balls", 6)),
+                            ("dot_ball_percentage", safe_rate("dot_balls", "legal_balls", 100))],
+    }
+    for col, expr in formulas.get(name, []):
+        out.append(Rule(f"{name}.{col}.formula", count_if(_differs(col, expr))))
+    identities = {
+        "innings_summary": F.col("illegal_deliveries") == F.col("recorded_deliveries") - F.col("legal_balls"),
+        "team_season_summary": F.col("decided_matches") == F.col("wins") + F.col("losses"),
+        "batting_summary": F.col("boundary_runs") == 4 * F.col("fours") + 6 * F.col("sixes"),
+    }
+    if name in identities:
+        out.append(Rule(f"{name}.identity", count_if(~flags.is_true(identities[name]))))
+    if name == "match_summary":
+        out.append(Rule("match_summary.no_invented_outcome", count_if(
+            ~flags.is_decided() & (F.col("losing_team").isNotNull() | F.col("win_margin_type").isNotNull()))))
+    return out
+
+
 def summary_gate(clean_matches: DataFrame, clean_deliveries: DataFrame, summaries: dict[str, DataFrame]) -> DataFrame:
     """Validation of the five summaries before they are saved.
 
@@ -737,36 +807,25 @@ def summary_gate(clean_matches: DataFrame, clean_deliveries: DataFrame, summarie
             (F.col("null_key_rows") + F.col("duplicate_key_rows")).alias("issue_count"), "status")
         for n, df in summaries.items()
     ])
-    keys = [f"{n}.{c}" for n in summaries for c in schemas.TABLE_KEYS[n]]
-    nulls = check_null_policy(summaries).select(
-        F.concat_ws(".", "table_name", "column_name").alias("check_name"),
-        F.col("null_count").alias("issue_count"), "status")
-    # nulls outside the grain come from source defects preserved by cleaning: reported, not blocking
-    nulls = nulls.withColumn("status", F.when((F.col("status") == "FAIL") & ~F.col("check_name").isin(keys), "WARN")
-                             .otherwise(F.col("status")))
-    ranges = check_ranges(summaries).select(
-        F.concat_ws(".", "table_name", "column_name").alias("check_name"), "issue_count", "status")
+    row_rules = union_all([run_rules(df, summary_rules(n, df)) for n, df in summaries.items()])
     known_seasons = clean_matches.select(F.col("season_standard").alias("season")).distinct()
-    batters = clean_deliveries.select(F.col("batter").alias("__name")).distinct()
-    bowlers = clean_deliveries.select(F.col("bowler").alias("__name")).distinct()
-    membership = []
-    for n in ["team_season_summary", "batting_summary", "bowling_summary"]:
-        membership.append(summaries[n].select("season").join(known_seasons, "season", "left_anti")
+    membership = [
+        summaries[n].select("season").join(known_seasons, "season", "left_anti")
+        .agg(F.count(F.lit(1)).cast("long").alias("issue_count"))
+        .select(F.lit(f"{n}.season_known").alias("check_name"), "issue_count")
+        for n in ["team_season_summary", "batting_summary", "bowling_summary"]
+    ]
+    for n, col in [("batting_summary", "batter"), ("bowling_summary", "bowler")]:
+        names = clean_deliveries.select(F.col(col).alias("__name")).distinct()
+        membership.append(summaries[n].select(F.col(col).alias("__name")).join(names, "__name", "left_anti")
                           .agg(F.count(F.lit(1)).cast("long").alias("issue_count"))
-                          .select(F.lit(f"{n}.season_known").alias("check_name"), "issue_count"))
-    membership.append(summaries["batting_summary"].select(F.col("batter").alias("__name"))
-                      .join(batters, "__name", "left_anti").agg(F.count(F.lit(1)).cast("long").alias("issue_count"))
-                      .select(F.lit("batting_summary.batter_known").alias("check_name"), "issue_count"))
-    membership.append(summaries["bowling_summary"].select(F.col("bowler").alias("__name"))
-                      .join(bowlers, "__name", "left_anti").agg(F.count(F.lit(1)).cast("long").alias("issue_count"))
-                      .select(F.lit("bowling_summary.bowler_known").alias("check_name"), "issue_count"))
+                          .select(F.lit(f"{n}.{col}_known").alias("check_name"), "issue_count"))
     members = union_all(membership).withColumn("status", status(F.col("issue_count")))
     totals = reconcile_totals(clean_matches, clean_deliveries, summaries).select(
         "check_name", F.when(F.col("status") == "PASS", 0).otherwise(1).cast("long").alias("issue_count"), "status")
     return union_all([
-        with_category(grains, "grain"), with_category(nulls, "required_fields"),
-        with_category(members, "membership"), with_category(ranges, "ranges"),
-        with_category(totals, "totals"), with_category(check_formulas(summaries), "formulas"),
+        with_category(grains, "grain"), with_category(row_rules, "rows"),
+        with_category(members, "membership"), with_category(totals, "totals"),
     ])
 
 

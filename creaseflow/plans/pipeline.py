@@ -2,15 +2,17 @@
 
 ::
 
-    raw tables --clean--> clean layer --gate--> written clean layer
-        --summaries--> five summaries --summary gate--> staged version
-        --constraints + reconciliation--> commit (readers switch at once)
-
-Writes are the only actions besides the gates.  The clean layer is written
-and read back before the summaries are built, which cuts the lineage there: a
-lost executor recomputes from the stored clean layer, never from the raw feed.
-Reconciliation runs on the staged tables *before* the commit, so a version
-whose totals do not reconcile is never published.
+    raw tables --clean--> staged clean layer --gate--> summaries
+        --> staged summaries --summary gate + constraints + reconciliation--> commit
+
+Everything is written into a new, not yet visible version folder; the commit
+marker is written last, so readers switch to the new version at once and a
+failed gate leaves the previous version current.  Writes and gates are the
+only actions.  The summaries are built from the clean layer read back from
+its staged files, which cuts the lineage there: a lost executor recomputes
+from the stored clean layer, never from the raw feed.  Reconciliation runs on
+the staged tables *before* the commit, so a version whose totals do not
+reconcile is never published.
 """
 
 from __future__ import annotations
@@ -72,7 +74,7 @@ def publish_summaries(spark: SparkSession, tables: dict[str, DataFrame], target:
     """
     store = guard_target(spark, target)
     version = store.next_version()
-    staged = {name: store.stage_table(version, name, tables[name]) for name in SUMMARY_TABLES}
+    staged = store.stage_many(version, {name: tables[name] for name in SUMMARY_TABLES})
     constraints = quality.check_table_constraints(staged).select(
         F.concat_ws(":", "table_name", "constraint_type", "constraint_name").alias("check_name"),
         F.col("violations").alias("issue_count"), "status")
@@ -93,35 +95,40 @@ def published_layers(spark: SparkSession, root: str, target: str) -> PublishedLa
     return PublishedLayers(spark, root, f"{target}/v{version:08d}")
 
 
-def write_clean_layer(spark: SparkSession, layers: Layers, store: VersionedStore, version: int) -> dict[str, DataFrame]:
-    """Gate the clean layer, then write it into the staged version and read it back."""
-    gate = quality.clean_layer_gate(layers.raw_deliveries, layers.clean_matches, layers.clean_deliveries,
+def stage_clean_layer(layers: Layers, store: VersionedStore, version: int) -> dict[str, DataFrame]:
+    """Write the clean layer into a staged (not yet visible) version, gate it, return it read back.
+
+    The gate runs over the written tables, so the clean layer is computed once;
+    a FAIL raises before anything is committed.
+    """
+    staged = store.stage_many(version, {"matches_clean": layers.clean_matches,
+                                        "deliveries_clean": layers.clean_deliveries})
+    gate = quality.clean_layer_gate(layers.raw_deliveries, staged["matches_clean"], staged["deliveries_clean"],
                                     layers.label_aliases, layers.city_fills)
     quality.raise_on_fail(gate, "clean layer gate")
-    return {
-        "matches_clean": store.stage_table(version, "matches_clean", layers.clean_matches),
-        "deliveries_clean": store.stage_table(version, "deliveries_clean", layers.clean_deliveries),
-    }
+    return staged
 
 
 def full_refresh(spark: SparkSession, root: str, target: str) -> DataFrame:
     """Clean, gate, summarise, validate and publish; returns row counts of every table written.
 
-    If any gate fails, nothing is committed and the previously published
-    version stays current.
+    Everything is staged in a new version folder first; only when every gate
+    passes is the version committed.  If any gate fails, nothing is committed
+    and the previously published version stays current.
     """
     layers = Layers(spark, root)
     store = guard_target(spark, target)
     version = store.next_version()
-    clean = write_clean_layer(spark, layers, store, version)
+    clean = stage_clean_layer(layers, store, version)
     built = build_summaries(clean["matches_clean"], clean["deliveries_clean"])
-    staged = {name: store.stage_table(version, name, built[name]) for name in SUMMARY_TABLES}
-    quality.raise_on_fail(quality.summary_gate(clean["matches_clean"], clean["deliveries_clean"], staged),
-                          "summary gate")
-    constraints = quality.check_table_constraints(staged).select(
-        F.concat_ws(":", "table_name", "constraint_type", "constraint_name").alias("check_name"),
-        F.col("violations").alias("issue_count"), "status")
-    quality.raise_on_fail(constraints, "table constraints")
+    staged = store.stage_many(version, {name: built[name] for name in SUMMARY_TABLES})
+    # the summary gate covers every NOT NULL, CHECK and key constraint; the foreign key is added here
+    fk = staged["innings_summary"].join(staged["match_summary"].select("match_id"), "match_id", "left_anti") \
+        .agg(F.count(F.lit(1)).cast("long").alias("issue_count")).select(
+            F.lit("innings_summary.match_id -> match_summary").alias("check_name"), "issue_count")
+    gate = quality.summary_gate(clean["matches_clean"], clean["deliveries_clean"], staged)
+    quality.raise_on_fail(gate.select("check_name", "issue_count", "status").unionByName(
+        fk.withColumn("status", quality.status(F.col("issue_count")))), "summary gate")
     store.commit(version, {"tables": CLEAN_TABLES + SUMMARY_TABLES})
     written = {name: store.read(name, schemas.CLEAN_SCHEMAS[name]) for name in CLEAN_TABLES}
     written.update({name: store.read(name, schemas.SUMMARY_SCHEMAS[name]) for name in SUMMARY_TABLES})
