@@ -46,17 +46,20 @@ def schema_summary(df: DataFrame, table_name: str) -> DataFrame:
 
 
 def approx_column_profile(df: DataFrame, table_name: str, rsd: float = 0.01) -> DataFrame:
-    """Exact non-null counts and HyperLogLog++ distinct estimates for every column."""
-    names = df.columns
-    aggs = []
-    for i, c in enumerate(names):
-        aggs += [F.count(F.col(c)).alias(f"nn{i}"), F.approx_count_distinct(F.col(c), rsd).alias(f"ad{i}")]
-    row = df.agg(*aggs)
-    out = _unpivot_one_row(row, names, {"non_null_rows": "nn", "approx_distinct": "ad"})
-    return out.select(
-        F.lit(table_name).alias("table_name"), "column_name",
-        F.col("non_null_rows").cast("long"), F.col("approx_distinct").cast("double"),
+    """Exact non-null counts and HyperLogLog++ distinct estimates (of the text form) for every column.
+
+    The table is unpivoted to (column, value-as-text) pairs and sketched per
+    column: every task ships one small sketch per column, and no aggregation
+    buffer has to hold all sketches at once.  ``rsd`` 0.01 keeps the estimate
+    within a few percent of the exact count.
+    """
+    args = ", ".join(f"'{c}', CAST(`{c}` AS STRING)" for c in df.columns)
+    pairs = df.selectExpr(f"stack({len(df.columns)}, {args}) AS (column_name, value)")
+    g = pairs.groupBy("column_name").agg(
+        F.count("value").cast("long").alias("non_null_rows"),
+        F.approx_count_distinct("value", rsd).cast("double").alias("approx_distinct"),
     )
+    return g.select(F.lit(table_name).alias("table_name"), "column_name", "non_null_rows", "approx_distinct")
 
 
 def numeric_summary(df: DataFrame, table_name: str, columns: list[str], by: str | None = None) -> DataFrame:
