@@ -802,3 +802,165 @@ SELECT match_id, inning, "over", ball,
             ELSE 'value_mismatch' END AS issue,
        CASE WHEN in_feed AND in_record THEN diffs ELSE '' END AS columns_differing
 FROM j WHERE NOT in_feed OR NOT in_record OR diffs <> ''""")
+
+# ------------------------------------------------------------------ checks
+
+
+def _report(rows: list[tuple[str, str, str]], source: str) -> str:
+    """Report rows (check_name, issue_count, status) from aggregate expressions over one source."""
+    parts = [
+        f"SELECT '{name}' AS check_name, CAST(({expr}) AS BIGINT) AS issue_count, "
+        f"CASE WHEN ({expr}) = 0 THEN 'PASS' ELSE '{sev}' END AS status FROM {source}"
+        for name, expr, sev in rows
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
+CHECK_WICKETS_SQL = _with(CLEAN_CTES, _report([
+    ("wicket_flag_binary", "count(DISTINCT is_wicket) FILTER (WHERE is_wicket NOT IN (0, 1))", "FAIL"),
+    ("wicket_has_player", "count(*) FILTER (WHERE is_wicket = 1 AND player_dismissed IS NULL)", "FAIL"),
+    ("wicket_has_kind", "count(*) FILTER (WHERE is_wicket = 1 AND dismissal_kind IS NULL)", "FAIL"),
+    ("player_implies_wicket",
+     "count(*) FILTER (WHERE player_dismissed IS NOT NULL AND is_wicket IS DISTINCT FROM 1)", "FAIL"),
+    ("no_dismissal_without_wicket",
+     "count(*) FILTER (WHERE is_wicket = 0 AND (player_dismissed IS NOT NULL OR dismissal_kind IS NOT NULL))", "FAIL"),
+], "cd"))
+
+CHECK_FIELDERS_SQL = _with(CLEAN_CTES, _report([
+    ("fielder_required", "count(*) FILTER (WHERE dismissal_kind IN ('caught', 'stumped') AND fielder IS NULL)", "FAIL"),
+    ("fielder_not_allowed", "count(*) FILTER (WHERE fielder IS NOT NULL AND "
+                            "COALESCE(dismissal_kind NOT IN ('caught', 'stumped', 'run out'), true))", "FAIL"),
+    ("run_out_without_fielder", "count(*) FILTER (WHERE dismissal_kind = 'run out' AND fielder IS NULL)", "WARN"),
+], "cd"))
+
+CHECK_OUTCOMES_SQL = _with(CLEAN_CTES, _report([
+    ("decided_have_winner",
+     "count(*) FILTER (WHERE result IS DISTINCT FROM 'no result' AND winner_standard IS NULL)", "FAIL"),
+    ("no_result_has_no_winner", "count(*) FILTER (WHERE result = 'no result' AND winner_standard IS NOT NULL)", "FAIL"),
+    ("margin_only_when_meaningful",
+     "count(*) FILTER (WHERE result IN ('runs', 'wickets') AND result_margin IS NULL) + "
+     "count(*) FILTER (WHERE result IN ('tie', 'no result') AND result_margin IS NOT NULL)", "FAIL"),
+    ("tie_iff_super_over",
+     "count(*) FILTER (WHERE COALESCE(result = 'tie', false) <> COALESCE(super_over = 'Y', false))", "FAIL"),
+    ("method_null_or_dl", "count(*) FILTER (WHERE method IS NOT NULL AND method <> 'D/L')", "FAIL"),
+    ("super_over_domain", "count(DISTINCT super_over) FILTER (WHERE super_over NOT IN ('Y', 'N'))", "FAIL"),
+], "cm"))
+
+CHECK_LEGAL_DELIVERIES_SQL = _with(CLEAN_CTES, _report([
+    ("legal_flag_follows_extras", "count(*) FILTER (WHERE is_legal_delivery IS DISTINCT FROM "
+                                  "(NOT COALESCE(extras_type IN ('wides', 'noballs'), false)))", "FAIL"),
+    ("legal_ball_matches_flag", "count(*) FILTER (WHERE legal_ball IS DISTINCT FROM "
+                                "(CASE WHEN is_legal_delivery THEN 1 ELSE 0 END))", "FAIL"),
+    ("illegal_reconciles", "abs(count(*) FILTER (WHERE extras_type IN ('wides', 'noballs')) - "
+                           "count(*) FILTER (WHERE NOT COALESCE(is_legal_delivery, false)))", "FAIL"),
+    ("other_extras_legal", "count(*) FILTER (WHERE extras_type IN ('byes', 'legbyes', 'penalty') "
+                           "AND NOT COALESCE(is_legal_delivery, false))", "FAIL"),
+    ("ball_above_6_preserved", "abs(count(*) FILTER (WHERE ball > 6) - "
+                               "(SELECT count(*) FROM (SELECT DISTINCT * FROM raw_deliveries) WHERE ball > 6))", "FAIL"),
+], "cd"))
+
+CHECK_RUN_ARITHMETIC_SQL = _with(CLEAN_CTES, f""",
+s AS (SELECT sum(batsman_runs) AS b, sum(extra_runs) AS e, sum(total_runs) AS t FROM cd),
+r AS (SELECT sum(batsman_runs) AS b, sum(extra_runs) AS e, sum(total_runs) AS t FROM (SELECT DISTINCT * FROM raw_deliveries)),
+x AS (SELECT (CASE WHEN s.b IS NOT DISTINCT FROM r.b THEN 0 ELSE 1 END) + (CASE WHEN s.e IS NOT DISTINCT FROM r.e
+             THEN 0 ELSE 1 END) + (CASE WHEN s.t IS NOT DISTINCT FROM r.t THEN 0 ELSE 1 END) AS n FROM s, r)
+{_report([
+    ("runs_non_negative", "count(*) FILTER (WHERE batsman_runs < 0) + count(*) FILTER (WHERE extra_runs < 0) + "
+                          "count(*) FILTER (WHERE total_runs < 0)", "FAIL"),
+    ("total_equals_parts",
+     "count(*) FILTER (WHERE total_runs IS DISTINCT FROM batsman_runs + extra_runs OR "
+     "batsman_runs + extra_runs IS NULL)", "FAIL"),
+], "cd")}
+UNION ALL
+SELECT 'totals_equal_raw', CAST(n AS BIGINT), CASE WHEN n = 0 THEN 'PASS' ELSE 'FAIL' END FROM x""")
+
+CHECK_TARGETS_SQL = _with(CLEAN_CTES, """,
+f AS (SELECT match_id, sum(total_runs) AS r FROM cd WHERE inning = 1 GROUP BY match_id),
+e AS (SELECT cm.target_runs, f.r FROM cm JOIN f ON f.match_id = cm.match_id
+      WHERE cm.target_runs IS NOT NULL AND cm.method IS NULL)
+SELECT 'target_equals_first_innings_plus_one' AS check_name, CAST(count(*) AS BIGINT) AS eligible_matches,
+       CAST(count(*) FILTER (WHERE target_runs <> r + 1) AS BIGINT) AS issue_count,
+       CASE WHEN count(*) FILTER (WHERE target_runs <> r + 1) = 0 THEN 'PASS' ELSE 'FAIL' END AS status
+FROM e""")
+
+CHECK_REFERENCES_SQL = """
+WITH p AS (SELECT DISTINCT id AS match_id FROM raw_matches WHERE id IS NOT NULL),
+o AS (SELECT * FROM raw_deliveries d WHERE NOT EXISTS (SELECT 1 FROM p WHERE p.match_id = d.match_id)),
+c AS (SELECT DISTINCT match_id FROM raw_deliveries WHERE match_id IS NOT NULL),
+n AS (SELECT (SELECT count(DISTINCT match_id) FROM o) AS ids, (SELECT count(*) FROM o) AS rws,
+             (SELECT count(*) FROM p WHERE match_id NOT IN (SELECT match_id FROM c)) AS childless)
+SELECT 'orphan_match_ids' AS check_name, CAST(ids AS BIGINT) AS issue_count,
+       CASE WHEN ids = 0 THEN 'PASS' ELSE 'FAIL' END AS status FROM n
+UNION ALL SELECT 'orphan_delivery_rows', CAST(rws AS BIGINT), CASE WHEN rws = 0 THEN 'PASS' ELSE 'FAIL' END FROM n
+UNION ALL SELECT 'matches_without_deliveries', CAST(childless AS BIGINT),
+       CASE WHEN childless = 0 THEN 'PASS' ELSE 'WARN' END FROM n"""
+
+CHECK_KEYS_SQL = _with(CLEAN_CTES, """,
+k AS (
+  SELECT 'raw_matches' AS table_name, count(*) FILTER (WHERE id IS NULL) AS nk,
+         count(*) FILTER (WHERE id IS NOT NULL) - count(DISTINCT id) AS dk FROM raw_matches
+  UNION ALL
+  SELECT 'raw_deliveries', count(*) FILTER (WHERE match_id IS NULL OR inning IS NULL OR "over" IS NULL OR ball IS NULL),
+         count(*) FILTER (WHERE match_id IS NOT NULL AND inning IS NOT NULL AND "over" IS NOT NULL AND ball IS NOT NULL)
+         - (SELECT count(*) FROM (SELECT DISTINCT match_id, inning, "over", ball FROM raw_deliveries
+            WHERE match_id IS NOT NULL AND inning IS NOT NULL AND "over" IS NOT NULL AND ball IS NOT NULL))
+  FROM raw_deliveries
+  UNION ALL
+  SELECT 'matches_clean', count(*) FILTER (WHERE match_id IS NULL),
+         count(*) FILTER (WHERE match_id IS NOT NULL) - count(DISTINCT match_id) FROM cm
+  UNION ALL
+  SELECT 'deliveries_clean', count(*) FILTER (WHERE match_id IS NULL OR inning IS NULL OR "over" IS NULL OR ball IS NULL),
+         count(*) FILTER (WHERE match_id IS NOT NULL AND inning IS NOT NULL AND "over" IS NOT NULL AND ball IS NOT NULL)
+         - (SELECT count(*) FROM (SELECT DISTINCT match_id, inning, "over", ball FROM cd
+            WHERE match_id IS NOT NULL AND inning IS NOT NULL AND "over" IS NOT NULL AND ball IS NOT NULL))
+  FROM cd)
+SELECT table_name, CAST(nk AS BIGINT) AS null_key_rows, CAST(dk AS BIGINT) AS duplicate_key_rows,
+       CASE WHEN nk = 0 AND dk = 0 THEN 'PASS' ELSE 'FAIL' END AS status FROM k""")
+
+VENUE_CITY_CONFLICTS_SQL = _with(CLEAN_CTES, """
+SELECT venue_standard AS venue, CAST(count(DISTINCT city_standard) AS BIGINT) AS city_count,
+       list_sort(list(DISTINCT city_standard)) AS cities
+FROM cm WHERE venue_standard IS NOT NULL AND city_standard IS NOT NULL
+GROUP BY venue_standard HAVING count(DISTINCT city_standard) > 1""")
+
+CHECK_CITY_FILLS_SQL = _with(CLEAN_CTES, """
+SELECT 'fill:' || f.venue AS check_name,
+       CAST(count(m.venue_standard) AS BIGINT) AS fills,
+       CAST(count(*) FILTER (WHERE m.venue_standard IS NOT NULL AND m.city_standard IS DISTINCT FROM f.city) AS BIGINT)
+         AS issue_count,
+       CASE WHEN count(*) FILTER (WHERE m.venue_standard IS NOT NULL AND m.city_standard IS DISTINCT FROM f.city) = 0
+            THEN 'PASS' ELSE 'FAIL' END AS status
+FROM city_fills f LEFT JOIN (SELECT * FROM cm WHERE city_raw IS NULL) m ON m.venue_standard = f.venue
+GROUP BY f.venue
+UNION ALL
+SELECT 'city_standard_not_null', NULL, CAST(count(*) FILTER (WHERE city_standard IS NULL) AS BIGINT),
+       CASE WHEN count(*) FILTER (WHERE city_standard IS NULL) = 0 THEN 'PASS' ELSE 'FAIL' END FROM cm""")
+
+KEY_PROFILE_SQL = """
+WITH mi AS (SELECT DISTINCT id AS match_id FROM raw_matches WHERE id IS NOT NULL),
+di AS (SELECT DISTINCT match_id FROM raw_deliveries WHERE match_id IS NOT NULL),
+v AS (
+  SELECT 'No exact duplicate matches' AS check_name,
+         (SELECT count(*) FROM raw_matches) - (SELECT count(*) FROM (SELECT DISTINCT * FROM raw_matches)) AS n
+  UNION ALL SELECT 'No exact duplicate deliveries',
+         (SELECT count(*) FROM raw_deliveries) - (SELECT count(*) FROM (SELECT DISTINCT * FROM raw_deliveries))
+  UNION ALL SELECT 'Unique matches.id', (SELECT count(*) - count(DISTINCT id) FROM raw_matches)
+  UNION ALL SELECT 'Unique delivery composite key', (SELECT count(*) FROM raw_deliveries) -
+         (SELECT count(*) FROM (SELECT DISTINCT match_id, inning, "over", ball FROM raw_deliveries))
+  UNION ALL SELECT 'No null matches.id', (SELECT count(*) FILTER (WHERE id IS NULL) FROM raw_matches)
+  UNION ALL SELECT 'No null deliveries.match_id', (SELECT count(*) FILTER (WHERE match_id IS NULL) FROM raw_deliveries)
+  UNION ALL SELECT 'No delivery IDs absent from matches', (SELECT count(*) FROM di WHERE match_id NOT IN (SELECT match_id FROM mi))
+  UNION ALL SELECT 'No matches without deliveries', (SELECT count(*) FROM mi WHERE match_id NOT IN (SELECT match_id FROM di)))
+SELECT check_name, CAST(n AS BIGINT) AS issue_count, CASE WHEN n = 0 THEN 'PASS' ELSE 'FAIL' END AS status FROM v"""
+
+CHECK_TEAM_SETS_SQL = _with(CLEAN_CTES, """,
+s AS (SELECT match_id, list_sort(list(DISTINCT t) FILTER (WHERE t IS NOT NULL)) AS seen FROM (
+        SELECT match_id, batting_team_standard AS t FROM cd UNION ALL SELECT match_id, bowling_team_standard FROM cd)
+      GROUP BY match_id),
+e AS (SELECT match_id, list_sort(list_distinct(list_filter([team1_standard, team2_standard], lambda x: x IS NOT NULL)))
+             AS expected FROM cm),
+j AS (SELECT s.seen, e.expected FROM s LEFT JOIN e ON e.match_id = s.match_id)
+SELECT 'per_match_team_sets_agree' AS check_name,
+       CAST(count(*) FILTER (WHERE expected IS NULL OR seen <> expected) AS BIGINT) AS issue_count,
+       CASE WHEN count(*) FILTER (WHERE expected IS NULL OR seen <> expected) = 0 THEN 'PASS' ELSE 'FAIL' END AS status
+FROM j""")
