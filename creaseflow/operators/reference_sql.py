@@ -964,3 +964,197 @@ SELECT 'per_match_team_sets_agree' AS check_name,
        CAST(count(*) FILTER (WHERE expected IS NULL OR seen <> expected) AS BIGINT) AS issue_count,
        CASE WHEN count(*) FILTER (WHERE expected IS NULL OR seen <> expected) = 0 THEN 'PASS' ELSE 'FAIL' END AS status
 FROM j""")
+
+
+def _rows(items: list[tuple[str, str, str, str]]) -> str:
+    """Report rows from (check_name, aggregate expression, failing status, source) items."""
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS check_name, CAST(({expr}) AS BIGINT) AS issue_count, "
+        f"CASE WHEN ({expr}) = 0 THEN 'PASS' ELSE '{sev}' END AS status FROM {src}"
+        for name, expr, sev, src in items)
+
+
+def _member(c: str, a: str, b: str) -> str:
+    return f"(COALESCE({c} = {a}, false) OR COALESCE({c} = {b}, false))"
+
+
+CHECK_PARTICIPANTS_SQL = _with(CLEAN_CTES, """,
+dj AS (SELECT d.batting_team_standard AS bat, d.bowling_team_standard AS bowl, m.team1_standard AS t1,
+              m.team2_standard AS t2 FROM cd d LEFT JOIN cm m ON m.match_id = d.match_id)
+""" + _rows([
+    ("batting_team_in_match", f"count(*) FILTER (WHERE NOT {_member('bat', 't1', 't2')})", "FAIL", "dj"),
+    ("bowling_team_in_match", f"count(*) FILTER (WHERE NOT {_member('bowl', 't1', 't2')})", "FAIL", "dj"),
+    ("toss_winner_is_participant",
+     f"count(*) FILTER (WHERE NOT {_member('toss_winner_standard', 'team1_standard', 'team2_standard')})", "FAIL", "cm"),
+    ("winner_is_participant", "count(*) FILTER (WHERE winner_standard IS NOT NULL AND NOT "
+     f"{_member('winner_standard', 'team1_standard', 'team2_standard')})", "FAIL", "cm"),
+    ("participants_differ", "count(*) FILTER (WHERE team1_standard = team2_standard)", "FAIL", "cm"),
+    ("delivery_teams_differ", "count(*) FILTER (WHERE bat = bowl)", "FAIL", "dj"),
+]))
+
+
+def _mapped_mismatch(table: str, raw: str, std: str, lookup: str, only_non_null: bool = False) -> str:
+    extra = f" AND t.{raw} IS NOT NULL" if only_non_null else ""
+    return (f"(SELECT count(*) FROM {table} t LEFT JOIN {lookup} a ON a.raw_value = t.{raw} "
+            f"WHERE t.{std} IS DISTINCT FROM COALESCE(a.standard_value, t.{raw}){extra})")
+
+
+def _retired(table: str, col: str, lookup: str) -> str:
+    return f"(SELECT count(*) FROM {table} WHERE {col} IN (SELECT raw_value FROM {lookup}))"
+
+
+_TEAM_PAIRS = [("cm", "team1_raw", "team1_standard"), ("cm", "team2_raw", "team2_standard"),
+               ("cm", "toss_winner_raw", "toss_winner_standard"), ("cm", "winner_raw", "winner_standard"),
+               ("cd", "batting_team_raw", "batting_team_standard"), ("cd", "bowling_team_raw", "bowling_team_standard")]
+
+CHECK_MAPPINGS_SQL = _with(CLEAN_CTES, ",\none AS (SELECT 1 AS x)\n" + _rows([
+    ("team_mapping", " + ".join(_mapped_mismatch(t, r, s, "ta") for t, r, s in _TEAM_PAIRS), "FAIL", "one"),
+    ("venue_mapping", _mapped_mismatch("cm", "venue_raw", "venue_standard", "va"), "FAIL", "one"),
+    ("city_mapping", _mapped_mismatch("cm", "city_raw", "city_standard", "ca", True), "FAIL", "one"),
+    ("retired_team_labels", " + ".join(_retired(t, s, "ta") for t, _, s in _TEAM_PAIRS), "FAIL", "one"),
+    ("retired_city_labels", _retired("cm", "city_standard", "ca"), "FAIL", "one"),
+]))
+
+_FITS = """(CASE
+  WHEN regexp_full_match(season_standard, '[0-9]{4}') THEN year(match_date) = CAST(season_standard AS INTEGER)
+  WHEN regexp_full_match(season_standard, '[0-9]{4}/[0-9]{2}') THEN
+    year(match_date) = CAST(substr(season_standard, 1, 4) AS INTEGER)
+    OR year(match_date) = (CAST(substr(season_standard, 1, 4) AS INTEGER) // 100) * 100
+                          + CAST(substr(season_standard, 6, 2) AS INTEGER)
+                          + (CASE WHEN CAST(substr(season_standard, 6, 2) AS INTEGER)
+                                       < CAST(substr(season_standard, 1, 4) AS INTEGER) % 100 THEN 100 ELSE 0 END)
+  ELSE false END)"""
+
+CHECK_SEASONS_AND_DATES_SQL = _with(CLEAN_CTES, "\n" + _rows([
+    ("match_date_not_null", "count(*) FILTER (WHERE match_date IS NULL)", "FAIL", "cm"),
+    ("season_label_preserved", "count(*) FILTER (WHERE season_standard IS DISTINCT FROM "
+                               f"regexp_replace(season_raw, {OUTER_SPACE}, '', 'g'))", "FAIL", "cm"),
+    ("season_start_year", "count(*) FILTER (WHERE season_start_year IS DISTINCT FROM "
+                          "TRY_CAST(substr(season_standard, 1, 4) AS BIGINT))", "FAIL", "cm"),
+    ("calendar_parts", "count(*) FILTER (WHERE match_year IS DISTINCT FROM year(match_date)) + "
+                       "count(*) FILTER (WHERE match_month IS DISTINCT FROM month(match_date)) + "
+                       "count(*) FILTER (WHERE match_day IS DISTINCT FROM day(match_date))", "FAIL", "cm"),
+    ("match_year_fits_season", f"count(*) FILTER (WHERE match_date IS NOT NULL AND NOT COALESCE({_FITS}, false))",
+     "FAIL", "cm"),
+]))
+
+
+def _sql_list(values) -> str:
+    return "(" + ", ".join(f"'{v}'" if isinstance(v, str) else str(v) for v in values) + ")"
+
+
+def _outside(col: str, allowed) -> str:
+    return f"count(DISTINCT {col}) FILTER (WHERE {col} NOT IN {_sql_list(allowed)})"
+
+
+def _symdiff(col: str, expected) -> str:
+    return (f"{_outside(col, expected)} + {len(set(expected))} - "
+            f"count(DISTINCT {col}) FILTER (WHERE {col} IN {_sql_list(expected)})")
+
+
+def _domains_sql() -> str:
+    from creaseflow import rules
+
+    return _with(CLEAN_CTES, "\n" + _rows([
+        ("match_type", _outside("match_type", rules.MATCH_TYPES), "FAIL", "cm"),
+        ("result", _outside("result", rules.RESULTS), "FAIL", "cm"),
+        ("toss_decision", _symdiff("toss_decision", rules.TOSS_DECISIONS), "FAIL", "cm"),
+        ("super_over", _symdiff("super_over", rules.SUPER_OVER_FLAGS), "FAIL", "cm"),
+        ("season_standard", _symdiff("season_standard", rules.SEASON_LABELS), "FAIL", "cm"),
+        ("extras_type", _outside("extras_type", rules.EXTRAS_TYPES), "FAIL", "cd"),
+        ("dismissal_kind", _outside("dismissal_kind", rules.DISMISSAL_KINDS), "FAIL", "cd"),
+        ("is_wicket", _outside("is_wicket", [0, 1]), "FAIL", "cd"),
+    ]))
+
+
+CHECK_DOMAINS_SQL = _domains_sql()
+
+_NULL_TWINS = [("raw_matches", "winner", "cm", "winner_standard"),
+               ("raw_matches", "player_of_match", "cm", "player_of_match"),
+               ("raw_matches", "result_margin", "cm", "result_margin"), ("raw_matches", "method", "cm", "method")] + \
+              [("raw_deliveries", c, "cd", c) for c in ["extras_type", "player_dismissed", "dismissal_kind", "fielder"]]
+
+CHECK_DATA_LOSS_SQL = _with(CLEAN_CTES, """,
+one AS (SELECT 1 AS x),
+rk AS (SELECT match_id, inning, "over", ball FROM (SELECT DISTINCT * FROM raw_deliveries)),
+ck AS (SELECT match_id, inning, "over", ball FROM cd),
+ri AS (SELECT DISTINCT id AS match_id FROM raw_matches),
+ci AS (SELECT DISTINCT match_id FROM cm),
+rs AS (SELECT sum(batsman_runs) AS b, sum(extra_runs) AS e, sum(total_runs) AS t FROM (SELECT DISTINCT * FROM raw_deliveries)),
+cs AS (SELECT sum(batsman_runs) AS b, sum(extra_runs) AS e, sum(total_runs) AS t FROM cd)
+""" + _rows([
+    ("match_keys_preserved", "(SELECT count(*) FROM (SELECT match_id FROM ri EXCEPT SELECT match_id FROM ci)) + "
+                             "(SELECT count(*) FROM (SELECT match_id FROM ci EXCEPT SELECT match_id FROM ri))",
+     "FAIL", "one"),
+    ("delivery_keys_preserved", "(SELECT count(*) FROM (SELECT * FROM rk EXCEPT ALL SELECT * FROM ck)) + "
+                                "(SELECT count(*) FROM (SELECT * FROM ck EXCEPT ALL SELECT * FROM rk))", "FAIL", "one"),
+    ("run_totals_preserved", "(SELECT (CASE WHEN rs.b IS NOT DISTINCT FROM cs.b THEN 0 ELSE 1 END) + "
+                             "(CASE WHEN rs.e IS NOT DISTINCT FROM cs.e THEN 0 ELSE 1 END) + "
+                             "(CASE WHEN rs.t IS NOT DISTINCT FROM cs.t THEN 0 ELSE 1 END) FROM rs, cs)", "FAIL", "one"),
+    ("nulls_preserved", " + ".join(
+        f"(CASE WHEN (SELECT count(*) FROM (SELECT DISTINCT * FROM {rt}) WHERE {rc} IS NULL) = "
+        f"(SELECT count(*) FROM {ct} WHERE {cc} IS NULL) THEN 0 ELSE 1 END)" for rt, rc, ct, cc in _NULL_TWINS),
+     "FAIL", "one"),
+]))
+
+RECONCILE_TOTALS_SQL = _with(VIEW_CTES, f""",
+e AS (SELECT sum(total_runs) AS runs, sum(extra_runs) AS extras, sum(legal_ball) AS legal, sum(is_wicket) AS wkts,
+             sum(total_runs) FILTER (WHERE season IS NOT NULL) AS team_runs,
+             count(*) FILTER (WHERE season IS NOT NULL AND dismissal_kind IN {CREDITED}) AS team_wkts,
+             sum(batsman_runs) FILTER (WHERE batter IS NOT NULL) AS bat_runs,
+             count(*) FILTER (WHERE dismissal_kind IN {CREDITED}) AS bowl_wkts,
+             sum(total_runs - CASE WHEN extras_type IN ('byes', 'legbyes', 'penalty') THEN extra_runs ELSE 0 END)
+               AS conceded
+      FROM dws),
+a AS (SELECT (SELECT sum(total_runs) FROM inn) AS inn_runs, (SELECT sum(extra_runs) FROM inn) AS inn_extras,
+             (SELECT sum(legal_balls) FROM inn) AS inn_legal, (SELECT sum(wickets) FROM inn) AS inn_wkts,
+             (SELECT sum(match_total_runs) FROM ms) AS match_runs,
+             (SELECT sum(total_runs_scored) FROM ts) AS scored, (SELECT sum(total_runs_conceded) FROM ts) AS conceded_t,
+             (SELECT sum(total_wickets_taken) FROM ts) AS team_wkts_a, (SELECT sum(runs) FROM bs) AS bat_runs_a,
+             (SELECT sum(wickets) FROM bw) AS bowl_wkts_a, (SELECT sum(runs_conceded) FROM bw) AS bowl_conceded,
+             (SELECT sum(legal_balls) FROM bw) AS bowl_legal),
+p AS (
+  SELECT 'innings_total_runs' AS check_name, e.runs AS expected, a.inn_runs AS actual FROM e, a
+  UNION ALL SELECT 'match_total_runs', e.runs, a.match_runs FROM e, a
+  UNION ALL SELECT 'innings_extra_runs', e.extras, a.inn_extras FROM e, a
+  UNION ALL SELECT 'innings_legal_balls', e.legal, a.inn_legal FROM e, a
+  UNION ALL SELECT 'innings_wickets', e.wkts, a.inn_wkts FROM e, a
+  UNION ALL SELECT 'team_runs_scored', e.team_runs, a.scored FROM e, a
+  UNION ALL SELECT 'team_runs_conceded', e.team_runs, a.conceded_t FROM e, a
+  UNION ALL SELECT 'team_wickets_taken', e.team_wkts, a.team_wkts_a FROM e, a
+  UNION ALL SELECT 'batting_runs', e.bat_runs, a.bat_runs_a FROM e, a
+  UNION ALL SELECT 'bowling_wickets', e.bowl_wkts, a.bowl_wkts_a FROM e, a
+  UNION ALL SELECT 'bowling_runs_conceded', e.conceded, a.bowl_conceded FROM e, a
+  UNION ALL SELECT 'bowling_legal_balls', e.legal, a.bowl_legal FROM e, a)
+SELECT check_name, CAST(expected AS BIGINT) AS expected, CAST(actual AS BIGINT) AS actual,
+       CASE WHEN expected IS NOT DISTINCT FROM actual THEN 'PASS' ELSE 'FAIL' END AS status FROM p""")
+
+_SUMMARY_CTE_NAMES = {"match_summary": "ms", "innings_summary": "inn", "team_season_summary": "ts",
+                      "batting_summary": "bs", "bowling_summary": "bw"}
+
+
+def _per_column_sql(kind: str) -> str:
+    from pyspark.sql.types import NumericType
+
+    from creaseflow import rules, schemas
+
+    parts = []
+    for table, cte in _SUMMARY_CTE_NAMES.items():
+        for f in schemas.SUMMARY_SCHEMAS[table].fields:
+            c = f'"{f.name}"'
+            if kind == "nulls":
+                ok = f.name in rules.NULLABLE_SUMMARY_COLUMNS.get(table, [])
+                n = f"count(*) FILTER (WHERE {c} IS NULL)"
+                parts.append(f"SELECT '{table}' AS table_name, '{f.name}' AS column_name, CAST({n} AS BIGINT) "
+                             f"AS null_count, CASE WHEN {'false' if ok else 'true'} AND {n} > 0 THEN 'FAIL' "
+                             f"ELSE 'PASS' END AS status FROM {cte}")
+            elif isinstance(f.dataType, NumericType):
+                bad = f"{c} < 0" + (f" OR {c} > 100" if f.name.endswith("_percentage") else "")
+                n = f"count(*) FILTER (WHERE {bad})"
+                parts.append(f"SELECT '{table}' AS table_name, '{f.name}' AS column_name, CAST({n} AS BIGINT) "
+                             f"AS issue_count, CASE WHEN {n} = 0 THEN 'PASS' ELSE 'FAIL' END AS status FROM {cte}")
+    return _with(VIEW_CTES, "\n" + "\nUNION ALL\n".join(parts))
+
+
+CHECK_NULL_POLICY_SQL = _per_column_sql("nulls")
+CHECK_RANGES_SQL = _per_column_sql("ranges")
