@@ -1158,3 +1158,98 @@ def _per_column_sql(kind: str) -> str:
 
 CHECK_NULL_POLICY_SQL = _per_column_sql("nulls")
 CHECK_RANGES_SQL = _per_column_sql("ranges")
+
+# ------------------------------------------------- pipeline, streams, profiles
+
+# The streams' final tables equal the batch clean layer over the whole input.
+INGEST_DELIVERIES_STREAM_SQL = CLEAN_DELIVERIES_SQL
+UPSERT_MATCHES_SQL = CLEAN_MATCHES_SQL
+
+PUBLISH_SUMMARIES_SQL = TABLE_ROW_COUNTS_SQL
+
+FULL_REFRESH_SQL = _with(VIEW_CTES, """
+SELECT 'matches_clean' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM cm
+UNION ALL SELECT 'deliveries_clean', count(*) FROM cd
+UNION ALL SELECT 'match_summary', count(*) FROM ms
+UNION ALL SELECT 'innings_summary', count(*) FROM inn
+UNION ALL SELECT 'team_season_summary', count(*) FROM ts
+UNION ALL SELECT 'batting_summary', count(*) FROM bs
+UNION ALL SELECT 'bowling_summary', count(*) FROM bw""")
+
+
+def _raw_columns() -> dict[str, list[str]]:
+    from creaseflow import schemas
+
+    return {"raw_matches": schemas.RAW_MATCHES.fieldNames(), "raw_deliveries": schemas.RAW_DELIVERIES.fieldNames()}
+
+
+def _missing_summary_sql() -> str:
+    parts = []
+    for table, cols in _raw_columns().items():
+        for c in cols:
+            n = f'count(*) FILTER (WHERE "{c}" IS NULL)'
+            parts.append(f"SELECT '{table}' AS table_name, '{c}' AS column_name, CAST({n} AS BIGINT) AS missing_count, "
+                         f"{rate(n, 'count(*)', 100)} AS missing_percent FROM {table} HAVING {n} > 0")
+    return "\nUNION ALL\n".join(parts)
+
+
+def _table_inventory_sql() -> str:
+    parts = []
+    for table, cols in _raw_columns().items():
+        nulls = " + ".join(f'count(*) FILTER (WHERE "{c}" IS NULL)' for c in cols)
+        parts.append(f"SELECT '{table}' AS table_name, CAST(count(*) AS BIGINT) AS row_count, "
+                     f"CAST({len(cols)} AS BIGINT) AS column_count, CAST({nulls} AS BIGINT) AS null_cells, "
+                     f"'{', '.join(cols)}' AS column_names FROM {table}")
+    return "\nUNION ALL\n".join(parts)
+
+
+def _blank_strings_sql() -> str:
+    from pyspark.sql.types import StringType
+
+    from creaseflow import schemas
+
+    parts = []
+    for table, cte in [("matches_clean", "cm"), ("deliveries_clean", "cd")]:
+        for f in schemas.CLEAN_SCHEMAS[table].fields:
+            if isinstance(f.dataType, StringType):
+                n = f"count(*) FILTER (WHERE regexp_full_match(\"{f.name}\", '[\\s\\p{{Z}}]*'))"
+                parts.append(f"SELECT '{table}' AS table_name, '{f.name}' AS column_name, CAST({n} AS BIGINT) "
+                             f"AS issue_count, CASE WHEN {n} = 0 THEN 'PASS' ELSE 'FAIL' END AS status FROM {cte}")
+    return _with(CLEAN_CTES, "\n" + "\nUNION ALL\n".join(parts))
+
+
+MISSING_SUMMARY_SQL = _missing_summary_sql()
+TABLE_INVENTORY_SQL = _table_inventory_sql()
+CHECK_BLANK_STRINGS_SQL = _blank_strings_sql()
+
+
+def _differs(stored: str, recomputed: str) -> str:
+    return f"round({stored}, 10) IS DISTINCT FROM round({recomputed}, 10)"
+
+
+CHECK_FORMULAS_SQL = _with(VIEW_CTES, "\n" + _rows([
+    ("run_rate", f"count(*) FILTER (WHERE {_differs('run_rate', rate('total_runs', 'legal_balls', 6))})", "FAIL", "inn"),
+    ("illegal_equals_recorded_minus_legal", "count(*) FILTER (WHERE illegal_deliveries IS DISTINCT FROM "
+                                            "recorded_deliveries - legal_balls)", "FAIL", "inn"),
+    ("win_percentage", f"count(*) FILTER (WHERE {_differs('win_percentage', rate('wins', 'decided_matches', 100))})",
+     "FAIL", "ts"),
+    ("toss_to_match_win_percentage", "count(*) FILTER (WHERE " + _differs(
+        "toss_to_match_win_percentage", rate("toss_match_wins", "toss_decided_matches", 100)) + ")", "FAIL", "ts"),
+    ("decided_equals_wins_plus_losses", "count(*) FILTER (WHERE decided_matches IS DISTINCT FROM wins + losses)",
+     "FAIL", "ts"),
+    ("strike_rate", f"count(*) FILTER (WHERE {_differs('strike_rate', rate('runs', 'balls_faced', 100))})", "FAIL", "bs"),
+    ("batting_average", f"count(*) FILTER (WHERE {_differs('batting_average', rate('runs', 'dismissals'))})",
+     "FAIL", "bs"),
+    ("boundary_percentage",
+     f"count(*) FILTER (WHERE {_differs('boundary_percentage', rate('boundary_runs', 'runs', 100))})", "FAIL", "bs"),
+    ("batting_dot_ball_percentage",
+     f"count(*) FILTER (WHERE {_differs('dot_ball_percentage', rate('dot_balls', 'balls_faced', 100))})", "FAIL", "bs"),
+    ("boundary_runs_identity", "count(*) FILTER (WHERE boundary_runs IS DISTINCT FROM 4 * fours + 6 * sixes)",
+     "FAIL", "bs"),
+    ("economy_rate", f"count(*) FILTER (WHERE {_differs('economy_rate', rate('runs_conceded', 'legal_balls', 6))})",
+     "FAIL", "bw"),
+    ("bowling_dot_ball_percentage",
+     f"count(*) FILTER (WHERE {_differs('dot_ball_percentage', rate('dot_balls', 'legal_balls', 100))})", "FAIL", "bw"),
+    ("no_invented_outcome", "count(*) FILTER (WHERE COALESCE(result NOT IN ('runs', 'wickets'), true) AND "
+                            "(losing_team IS NOT NULL OR win_margin_type IS NOT NULL))", "FAIL", "ms"),
+]))
