@@ -104,10 +104,10 @@ def schema_findings(actual: StructType, expected: StructType) -> dict:
     }
 
 
-def check_schema(spark: SparkSession, tables: dict[str, DataFrame], contracts: dict[str, StructType] | None = None) -> DataFrame:
-    """Compare each table's columns, order and type classes with its contract."""
-    contracts = contracts or schemas.CLEAN_SCHEMAS
-    rows = [dict(table_name=name, **schema_findings(df.schema, contracts[name])) for name, df in tables.items()]
+def check_schema(spark: SparkSession, tables: dict[str, DataFrame], declared: dict[str, StructType] | None = None) -> DataFrame:
+    """Compare each table's columns, order and type classes with its declared schema."""
+    declared = declared or schemas.CLEAN_SCHEMAS
+    rows = [dict(table_name=name, **schema_findings(df.schema, declared[name])) for name, df in tables.items()]
     schema = "table_name string, missing_columns string, extra_columns string, order_matches boolean, " \
              "type_mismatches long, status string"
     return spark.createDataFrame(rows, schema)

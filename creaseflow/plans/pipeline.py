@@ -234,9 +234,9 @@ def clean_layer_audit(spark: SparkSession, layers: Layers, fingerprint_paths: li
 
 def validate_dashboard_sources(spark: SparkSession, layers: Layers, tables: dict[str, DataFrame],
                                expected_rows: dict[str, int] | None = None) -> DataFrame:
-    """Dashboard readiness: contracts, nulls, blanks, grain, feature validation and anchors."""
+    """Dashboard readiness: declared schemas, nulls, blanks, grain, feature validation and row counts."""
     expected_rows = expected_rows or {}
-    contract = quality.check_schema(spark, tables, schemas.SUMMARY_SCHEMAS).select(
+    declared = quality.check_schema(spark, tables, schemas.SUMMARY_SCHEMAS).select(
         F.col("table_name").alias("check_name"),
         (F.length("missing_columns") + F.length("extra_columns") + F.col("type_mismatches")
          + F.when(F.col("order_matches"), 0).otherwise(1)).cast("long").alias("issue_count"), "status")
@@ -253,7 +253,7 @@ def validate_dashboard_sources(spark: SparkSession, layers: Layers, tables: dict
         anchors = counts.select(F.col("table_name").alias("check_name"), F.coalesce(diff, F.lit(0)).cast("long")
                                 .alias("issue_count")).withColumn("status", quality.status(F.col("issue_count")))
     return quality.union_all([
-        quality.with_category(contract, "contracts"),
+        quality.with_category(declared, "schemas"),
         quality.with_category(blanks, "blank_strings"),
         quality.summary_gate(layers.clean_matches, layers.clean_deliveries, tables),
         quality.with_category(anchors, "row_counts"),
