@@ -1253,3 +1253,91 @@ CHECK_FORMULAS_SQL = _with(VIEW_CTES, "\n" + _rows([
     ("no_invented_outcome", "count(*) FILTER (WHERE COALESCE(result NOT IN ('runs', 'wickets'), true) AND "
                             "(losing_team IS NOT NULL OR win_margin_type IS NOT NULL))", "FAIL", "ms"),
 ]))
+
+# ------------------------------------------------------------ more profiles
+
+TEAM_VS_SEASON_AVERAGE_SQL = _with(VIEW_CTES, """,
+a AS (SELECT season, round(avg(win_percentage), 2) AS sa FROM ts GROUP BY season)
+SELECT ts.season, ts.team, ts.wins, ts.win_percentage, a.sa AS season_average_win_percentage,
+       round(ts.win_percentage - a.sa, 2) AS percentage_points_vs_season_average,
+       CASE WHEN ts.win_percentage > a.sa THEN 'Above season average'
+            WHEN ts.win_percentage < a.sa THEN 'Below season average' ELSE 'At season average' END AS comparison
+FROM ts JOIN a ON a.season IS NOT DISTINCT FROM ts.season""")
+
+
+def _schema_summary_sql() -> str:
+    from creaseflow import schemas
+
+    parts = []
+    for table, schema in [("raw_matches", schemas.RAW_MATCHES), ("raw_deliveries", schemas.RAW_DELIVERIES)]:
+        for f in schema.fields:
+            parts.append(f"SELECT '{table}' AS table_name, '{f.name}' AS column_name, "
+                         f"'{f.dataType.simpleString()}' AS data_type, CAST(count(\"{f.name}\") AS BIGINT) AS non_null_rows, "
+                         f"CAST(count(DISTINCT \"{f.name}\") AS BIGINT) AS unique_non_null FROM {table}")
+    return "\nUNION ALL\n".join(parts)
+
+
+def _numeric_summary_sql() -> str:
+    measures = [("raw_matches", ["result_margin", "target_runs", "target_overs"]),
+                ("raw_deliveries", ["inning", "over", "ball", "batsman_runs", "extra_runs", "total_runs", "is_wicket"])]
+    parts = []
+    for table, cols in measures:
+        for c in cols:
+            v = f'CAST("{c}" AS DOUBLE)'
+            parts.append(f"SELECT '{table}' AS table_name, '{c}' AS column_name, CAST(count({v}) AS BIGINT) AS count, "
+                         f"avg({v}) AS mean, stddev_samp({v}) AS std, min({v}) AS min, "
+                         f"quantile_cont({v}, 0.25) AS p25, quantile_cont({v}, 0.5) AS p50, "
+                         f"quantile_cont({v}, 0.75) AS p75, max({v}) AS max FROM {table}")
+    return "\nUNION ALL\n".join(parts)
+
+
+SCHEMA_SUMMARY_SQL = _schema_summary_sql()
+NUMERIC_SUMMARY_SQL = _numeric_summary_sql()
+
+BEFORE_AFTER_PROFILE_SQL = _with(CLEAN_CTES, """,
+b AS (
+  SELECT 'match_rows' AS measure, (SELECT count(*) FROM raw_matches) AS v
+  UNION ALL SELECT 'delivery_rows', (SELECT count(*) FROM raw_deliveries)
+  UNION ALL SELECT 'team_values', (SELECT count(DISTINCT t) FROM (SELECT team1 AS t FROM raw_matches
+                                                                 UNION ALL SELECT team2 FROM raw_matches))
+  UNION ALL SELECT 'venue_values', (SELECT count(DISTINCT venue) FROM raw_matches)
+  UNION ALL SELECT 'city_values', (SELECT count(DISTINCT city) FROM raw_matches)
+  UNION ALL SELECT 'missing_city', (SELECT count(*) FILTER (WHERE city IS NULL) FROM raw_matches)
+  UNION ALL SELECT 'missing_winner', (SELECT count(*) FILTER (WHERE winner IS NULL) FROM raw_matches)
+  UNION ALL SELECT 'missing_player_of_match', (SELECT count(*) FILTER (WHERE player_of_match IS NULL) FROM raw_matches)
+  UNION ALL SELECT 'missing_result_margin', (SELECT count(*) FILTER (WHERE result_margin IS NULL) FROM raw_matches)
+  UNION ALL SELECT 'missing_method', (SELECT count(*) FILTER (WHERE method IS NULL) FROM raw_matches)
+  UNION ALL SELECT 'missing_extras_type', (SELECT count(*) FILTER (WHERE extras_type IS NULL) FROM raw_deliveries)
+  UNION ALL SELECT 'missing_player_dismissed',
+                   (SELECT count(*) FILTER (WHERE player_dismissed IS NULL) FROM raw_deliveries)
+  UNION ALL SELECT 'missing_fielder', (SELECT count(*) FILTER (WHERE fielder IS NULL) FROM raw_deliveries)),
+a AS (
+  SELECT 'match_rows' AS measure, (SELECT count(*) FROM cm) AS v
+  UNION ALL SELECT 'delivery_rows', (SELECT count(*) FROM cd)
+  UNION ALL SELECT 'team_values', (SELECT count(DISTINCT t) FROM (SELECT team1_standard AS t FROM cm
+                                                                 UNION ALL SELECT team2_standard FROM cm))
+  UNION ALL SELECT 'venue_values', (SELECT count(DISTINCT venue_standard) FROM cm)
+  UNION ALL SELECT 'city_values', (SELECT count(DISTINCT city_standard) FROM cm)
+  UNION ALL SELECT 'missing_city', (SELECT count(*) FILTER (WHERE city_standard IS NULL) FROM cm)
+  UNION ALL SELECT 'missing_winner', (SELECT count(*) FILTER (WHERE winner_standard IS NULL) FROM cm)
+  UNION ALL SELECT 'missing_player_of_match', (SELECT count(*) FILTER (WHERE player_of_match IS NULL) FROM cm)
+  UNION ALL SELECT 'missing_result_margin', (SELECT count(*) FILTER (WHERE result_margin IS NULL) FROM cm)
+  UNION ALL SELECT 'missing_method', (SELECT count(*) FILTER (WHERE method IS NULL) FROM cm)
+  UNION ALL SELECT 'missing_extras_type', (SELECT count(*) FILTER (WHERE extras_type IS NULL) FROM cd)
+  UNION ALL SELECT 'missing_player_dismissed', (SELECT count(*) FILTER (WHERE player_dismissed IS NULL) FROM cd)
+  UNION ALL SELECT 'missing_fielder', (SELECT count(*) FILTER (WHERE fielder IS NULL) FROM cd))
+SELECT b.measure, CAST(b.v AS BIGINT) AS before, CAST(a.v AS BIGINT) AS after FROM b JOIN a USING (measure)""")
+
+OBSERVED_VALUES_SQL = _with(CLEAN_CTES, """
+SELECT CAST(venue_standard AS VARCHAR) AS key_value,
+       CAST(count(DISTINCT city_standard) AS BIGINT) AS value_count,
+       COALESCE(list_sort(list(DISTINCT city_standard) FILTER (WHERE city_standard IS NOT NULL)), []) AS observed
+FROM cm WHERE venue_standard IS NOT NULL GROUP BY venue_standard""")
+
+ALIAS_CANDIDATES_SQL = """
+WITH c AS (SELECT DISTINCT standard_value AS candidate_group, raw_name FROM label_aliases,
+           unnest([raw_value, standard_value]) AS u(raw_name) WHERE field = 'team'),
+n AS (SELECT t AS raw_name, count(*) AS k FROM (SELECT team1 AS t FROM raw_matches UNION ALL
+                                                SELECT team2 FROM raw_matches) GROUP BY t)
+SELECT c.candidate_group, c.raw_name, COALESCE(n.k, 0) > 0 AS observed, CAST(COALESCE(n.k, 0) AS BIGINT) AS occurrences
+FROM c LEFT JOIN n ON n.raw_name = c.raw_name"""
