@@ -1341,3 +1341,42 @@ n AS (SELECT t AS raw_name, count(*) AS k FROM (SELECT team1 AS t FROM raw_match
                                                 SELECT team2 FROM raw_matches) GROUP BY t)
 SELECT c.candidate_group, c.raw_name, COALESCE(n.k, 0) > 0 AS observed, CAST(COALESCE(n.k, 0) AS BIGINT) AS occurrences
 FROM c LEFT JOIN n ON n.raw_name = c.raw_name"""
+
+
+def _status_summary_sql() -> str:
+    reports = {
+        "check_participants": CHECK_PARTICIPANTS_SQL, "check_team_sets": CHECK_TEAM_SETS_SQL,
+        "check_mappings": CHECK_MAPPINGS_SQL, "check_city_fills": CHECK_CITY_FILLS_SQL,
+        "check_seasons_and_dates": CHECK_SEASONS_AND_DATES_SQL, "check_run_arithmetic": CHECK_RUN_ARITHMETIC_SQL,
+        "check_wickets": CHECK_WICKETS_SQL, "check_fielders": CHECK_FIELDERS_SQL,
+        "check_legal_deliveries": CHECK_LEGAL_DELIVERIES_SQL, "check_outcomes": CHECK_OUTCOMES_SQL,
+        "check_references": CHECK_REFERENCES_SQL,
+    }
+    union = "\nUNION ALL\n".join(f"SELECT '{name}' AS category, status FROM ({sql})" for name, sql in reports.items())
+    return f"""SELECT category, CAST(count(*) FILTER (WHERE status = 'PASS') AS BIGINT) AS pass_count,
+       CAST(count(*) FILTER (WHERE status = 'WARN') AS BIGINT) AS warn_count,
+       CAST(count(*) FILTER (WHERE status = 'FAIL') AS BIGINT) AS fail_count
+FROM ({union}) GROUP BY category"""
+
+
+STATUS_SUMMARY_SQL = _status_summary_sql()
+
+CHECK_BASELINES_SQL = _with(CLEAN_CTES, """,
+w AS (SELECT count(*) FILTER (WHERE winner_standard IS NOT NULL) AS d,
+             count(*) FILTER (WHERE winner_standard IS NOT NULL AND toss_winner_standard = winner_standard) AS n FROM cm),
+v AS (
+  SELECT 'match_rows' AS measure, CAST((SELECT count(*) FROM cm) AS VARCHAR) AS actual
+  UNION ALL SELECT 'delivery_rows', CAST((SELECT count(*) FROM cd) AS VARCHAR)
+  UNION ALL SELECT 'standard_teams', CAST((SELECT count(DISTINCT t) FROM (SELECT team1_standard AS t FROM cm
+                                                                        UNION ALL SELECT team2_standard FROM cm)) AS VARCHAR)
+  UNION ALL SELECT 'standard_venues', CAST((SELECT count(DISTINCT venue_standard) FROM cm) AS VARCHAR)
+  UNION ALL SELECT 'standard_cities', CAST((SELECT count(DISTINCT city_standard) FROM cm) AS VARCHAR)
+  UNION ALL SELECT 'date_min', strftime((SELECT min(match_date) FROM cm), '%Y-%m-%d')
+  UNION ALL SELECT 'date_max', strftime((SELECT max(match_date) FROM cm), '%Y-%m-%d')
+  UNION ALL SELECT 'ties', CAST((SELECT count(*) FILTER (WHERE result = 'tie') FROM cm) AS VARCHAR)
+  UNION ALL SELECT 'no_results', CAST((SELECT count(*) FILTER (WHERE result = 'no result') FROM cm) AS VARCHAR)
+  UNION ALL SELECT 'legal_deliveries', CAST((SELECT count(*) FILTER (WHERE is_legal_delivery) FROM cd) AS VARCHAR)
+  UNION ALL SELECT 'illegal_deliveries', CAST((SELECT count(*) FILTER (WHERE NOT is_legal_delivery) FROM cd) AS VARCHAR)
+  UNION ALL SELECT 'toss_winner_won_pct', (SELECT CASE WHEN d > 0 THEN
+        CAST(CAST((2000 * CAST(n AS HUGEINT) + d) // (2 * d) AS DOUBLE) / 10.0::DOUBLE AS VARCHAR) END FROM w))
+SELECT measure, CAST(NULL AS VARCHAR) AS expected, actual, 'WARN' AS status FROM v""")
