@@ -157,27 +157,43 @@ def team_season_summary(matches: DataFrame, innings: DataFrame) -> DataFrame:
 
 
 def batting_summary(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """One row per (season, batter): runs, balls faced, boundaries, dismissals, rates."""
-    d = deliveries_with_season(matches, deliveries)
+    """One row per (season, batter): runs, balls faced, boundaries, dismissals, rates.
+
+    One pass over the deliveries: each ball yields a record for its batter and,
+    when it dismisses someone (retired hurt excepted), a record for the
+    dismissed player, who may be the non-striker.  Both are aggregated per
+    (season, match, player) on the match partitioning, so the deliveries are
+    shuffled once; a player dismissed but never batting that season gets no row.
+    """
+    d = deliveries_with_season(matches, deliveries).filter(F.col("season").isNotNull())
     legal = F.col("is_legal_delivery")
-    keyed = F.col("season").isNotNull() & F.col("batter").isNotNull()
-    per_match = d.filter(keyed).groupBy("season", "match_id", "batter").agg(
-        sum_long("batsman_runs").alias("runs"),
-        count_if(flags.is_faced()).alias("balls_faced"),
-        count_if(F.col("batsman_runs") == 4).alias("fours"),
-        count_if(F.col("batsman_runs") == 6).alias("sixes"),
-        count_if(legal & (F.col("total_runs") == 0)).alias("dot_balls"),
+    zero = F.lit(0).cast("long")
+
+    def record(player, batted, runs, faced, fours, sixes, dots, out):
+        return F.struct(player.alias("player"), batted.cast("long").alias("batted"), runs.cast("long").alias("runs"),
+                        faced.alias("faced"), fours.alias("fours"), sixes.alias("sixes"), dots.alias("dots"),
+                        out.cast("long").alias("out"))
+
+    as_batter = record(F.col("batter"), F.lit(1), F.col("batsman_runs"), flags.flag(flags.is_faced()),
+                       flags.flag(F.col("batsman_runs") == 4), flags.flag(F.col("batsman_runs") == 6),
+                       flags.flag(legal & (F.col("total_runs") == 0)), zero)
+    dismissed = F.when(
+        F.col("player_dismissed").isNotNull() & flags.is_batter_dismissal(),
+        record(F.col("player_dismissed"), zero, zero, zero, zero, zero, zero, F.lit(1)),
+    )
+    rec = d.select("season", "match_id", F.explode(F.array(as_batter, dismissed)).alias("r")) \
+        .filter(F.col("r").isNotNull() & F.col("r.player").isNotNull())
+    per_match = rec.groupBy("season", "match_id", F.col("r.player").alias("batter")).agg(
+        sum_long("r.batted").alias("batted"), sum_long("r.runs").alias("runs"),
+        sum_long("r.faced").alias("balls_faced"), sum_long("r.fours").alias("fours"),
+        sum_long("r.sixes").alias("sixes"), sum_long("r.dots").alias("dot_balls"), sum_long("r.out").alias("outs"),
     )
     b = per_match.groupBy("season", "batter").agg(
-        F.count(F.lit(1)).alias("matches"),
+        count_if(F.col("batted") > 0).alias("matches"),
+        sum_long("batted").alias("__batted"),
         *[sum_long(c).alias(c) for c in ["runs", "balls_faced", "fours", "sixes", "dot_balls"]],
-    )
-    outs = (
-        d.filter(F.col("player_dismissed").isNotNull() & flags.is_batter_dismissal())
-        .groupBy("season", F.col("player_dismissed").alias("batter"))
-        .agg(F.count(F.lit(1)).cast("long").alias("dismissals"))
-    )
-    b = b.join(outs, ["season", "batter"], "left").fillna(0, ["dismissals"])
+        sum_long("outs").alias("dismissals"),
+    ).filter(F.col("__batted") > 0)
     b = b.withColumn("boundary_runs", 4 * F.col("fours") + 6 * F.col("sixes"))
     b = b.withColumns({
         "strike_rate": safe_rate("runs", "balls_faced", 100),
