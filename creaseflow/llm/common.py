@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from creaseflow.session import ensure_checkpoint_dir
 
-#: Rows up to which a table that has been counted is broadcast; beyond it the join shuffles.
+#: Rows up to which a counted table of narrow rows is broadcast; beyond it the join shuffles.
 BROADCAST_ROWS = 200_000
 
 WHITE_SPACE = "[\\x20\\x09-\\x0D]+"

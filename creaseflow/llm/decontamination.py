@@ -108,7 +108,7 @@ def _checked(docs: DataFrame, windows: DataFrame) -> DataFrame:
         F.coalesce("places", F.array().cast(places.schema["places"].dataType)),
         lambda p: F.slice("words", p["first"] + 1, F.size(p["window"])) == p["window"],
     )
-    compared = texts.join(hinted(places, places.count()), "key", "left").select(
+    compared = texts.join(places, "key", "left").select(
         "doc_id", "key", F.size("words").cast("long").alias("n_words"), found.alias("found")
     )
     hit = F.flatten(F.transform("found", lambda p: F.sequence(p["first"], p["first"] + F.size(p["window"]) - 1)))
