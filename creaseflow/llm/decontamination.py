@@ -24,7 +24,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creaseflow.llm.common import cut, hinted, text_key
+from creaseflow.llm.common import cut, hinted, let, text_key
 
 WINDOW_WORDS = 13
 #: Words per window whose places in the documents are looked up before the rarest is chosen.
@@ -103,14 +103,16 @@ def _candidates(docs: DataFrame, windows: DataFrame) -> DataFrame:
 def _checked(docs: DataFrame, windows: DataFrame) -> DataFrame:
     """Per document, its text's key, word counts and the windows that occur in it, after exact comparison."""
     places = cut(_candidates(docs, windows))
-    texts = docs.select("doc_id", text_key(docs["text"]), words_of(docs["text"]).alias("words"))
-    found = F.filter(
-        F.coalesce("places", F.array().cast(places.schema["places"].dataType)),
-        lambda p: F.slice("words", p["first"] + 1, F.size(p["window"])) == p["window"],
-    )
-    compared = texts.join(places, "key", "left").select(
-        "doc_id", "key", F.size("words").cast("long").alias("n_words"), found.alias("found")
-    )
+    texts = docs.select("doc_id", text_key(docs["text"]), docs["text"].alias("text"))
+    possible = F.coalesce("places", F.array().cast(places.schema["places"].dataType))
+
+    def compare(words: Column) -> Column:
+        found = F.filter(possible, lambda p: F.slice(words, p["first"] + 1, F.size(p["window"])) == p["window"])
+        return F.struct(F.size(words).cast("long").alias("n_words"), found.alias("found"))
+
+    # Words are cut after the join, so that plain texts are shuffled.
+    compared = texts.join(places, "key", "left").select("doc_id", "key", let(words_of(F.col("text")), compare).alias("x"))
+    compared = compared.select("doc_id", "key", "x.n_words", "x.found")
     hit = F.flatten(F.transform("found", lambda p: F.sequence(p["first"], p["first"] + F.size(p["window"]) - 1)))
     n_hit = F.size(F.array_distinct(hit)).cast("long")
     return compared.select(
