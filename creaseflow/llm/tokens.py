@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 END_ID = 2
 TOKENIZER_FILE = "byte_bpe_50k.json"
 #: Pieces a worker remembers before it starts afresh; bounds its memory, not its results.
-MAX_PIECES = 1_000_000
+MAX_PIECES = 300_000
 
 
 def tokenizer_path(path: str | None = None) -> str:
