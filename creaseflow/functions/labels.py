@@ -1,11 +1,8 @@
 """Label standardisation: exact-match alias maps and city fills.
 
-Alias maps and fill rules are small configuration tables.  After a size check
-(at most ``INLINE_MAP_LIMIT`` rows are read) a map is applied as a literal
-lookup inside the projection, which needs no join and stays in whole-stage
-codegen.  A larger map is joined instead: broadcast when it holds at most
-``rules.BROADCAST_ROW_LIMIT`` rows, otherwise a regular shuffle join, so a
-growing map can never blow up executor memory.
+Alias maps and fill rules are tables of their own and are joined like any other:
+Spark reads them anew for every query, so a changed rule holds at once, and
+broadcasts them while they are small.
 """
 
 from __future__ import annotations
@@ -13,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creaseflow import rules
-
 # Leading / trailing white space: ASCII white space, no-break space and every
 # other Unicode space separator.
 OUTER_SPACE = r"^[\s\p{Z}]+|[\s\p{Z}]+$"
@@ -26,90 +21,39 @@ def strip_outer_space(c: str | Column) -> Column:
     return F.regexp_replace(col, OUTER_SPACE, "")
 
 
-_SIZE_CHECKS: dict[tuple[str, int, int], bool] = {}
-
-
-def bounded_broadcast(small: DataFrame, limit: int = rules.BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``small`` only if it provably holds at most ``limit`` rows.
-
-    The check counts at most ``limit + 1`` rows and is remembered per plan
-    (by semantic hash) for the life of the application, so a lookup table used
-    by many operators is counted once.
-    """
-    key = (small.sparkSession.sparkContext.applicationId, small.semanticHash(), limit)
-    if key not in _SIZE_CHECKS:
-        _SIZE_CHECKS[key] = small.limit(limit + 1).count() <= limit
-    return F.broadcast(small) if _SIZE_CHECKS[key] else small
-
-
 def alias_table(aliases: DataFrame, field: str) -> DataFrame:
     """The (raw_value, standard_value) pairs of one alias field."""
     return aliases.filter(F.col("field") == field).select("raw_value", "standard_value")
 
 
-# Largest alias map that is inlined into the plan as a literal lookup map.
-INLINE_MAP_LIMIT = 10_000
-_INLINE_MAPS: dict[tuple[str, int], dict | None] = {}
-
-
-def inline_map(lookup: DataFrame, key: str, value: str, limit: int = INLINE_MAP_LIMIT) -> dict | None:
-    """The (key -> value) pairs of a small lookup table, or None when it holds more than ``limit`` rows.
-
-    At most ``limit + 1`` rows are read, and the answer is remembered per plan
-    (semantic hash) for the life of the application.
-    """
-    cache_key = (lookup.sparkSession.sparkContext.applicationId, lookup.select(key, value).semanticHash())
-    if cache_key not in _INLINE_MAPS:
-        rows = lookup.select(key, value).limit(limit + 1).collect()
-        _INLINE_MAPS[cache_key] = None if len(rows) > limit else {r[0]: r[1] for r in rows if r[0] is not None}
-    return _INLINE_MAPS[cache_key]
-
-
-def _map_column(pairs: dict) -> Column:
-    if not pairs:
-        return F.create_map().cast("map<string,string>")
-    return F.create_map(*[F.lit(x) for kv in sorted(pairs.items()) for x in kv])
-
-
-def lookup_or_keep(c: str | Column, pairs: dict) -> Column:
-    """``pairs[c]`` when ``c`` is a mapped value, else ``c`` itself (null stays null)."""
-    col = F.col(c) if isinstance(c, str) else c
-    return F.coalesce(F.try_element_at(_map_column(pairs), col), col)
+def _unique(lookup: DataFrame, key: str, value: str, named: str) -> DataFrame:
+    """One row per key (the smallest value if a key repeats), with columns ``named``_key and ``named``_value."""
+    rows = lookup.groupBy(F.col(key).alias(f"{named}_key"))
+    return rows.agg(F.min(value).alias(f"{named}_value"))
 
 
 def standardize(df: DataFrame, lookup: DataFrame, columns: dict[str, str]) -> DataFrame:
     """Add ``out = lookup[raw] if raw is mapped else raw`` for each ``raw -> out`` pair.
 
-    ``lookup`` has columns (raw_value, standard_value) and a unique raw_value;
-    matching is exact (case and spaces count) and a null raw value stays null.
-    A small map (checked, see ``inline_map``) is applied as an in-expression
-    lookup: no join, no shuffle, inside whole-stage codegen.  A larger map is
-    joined instead (broadcast only behind ``bounded_broadcast``'s size check).
+    ``lookup`` has columns (raw_value, standard_value); matching is exact (case
+    and spaces count) and a null raw value stays null.
     """
-    pairs = inline_map(lookup, "raw_value", "standard_value")
-    if pairs is not None:
-        return df.withColumns({out: lookup_or_keep(raw, pairs) for raw, out in columns.items()})
-    lookup = bounded_broadcast(lookup)
     for i, (raw, out) in enumerate(columns.items()):
-        r, s_ = f"__alias_raw_{i}", f"__alias_std_{i}"
-        m = lookup.select(F.col("raw_value").alias(r), F.col("standard_value").alias(s_))
+        named = f"__alias_{i}"
+        rules = _unique(lookup, "raw_value", "standard_value", named)
         df = (
-            df.join(m, df[raw] == m[r], "left")
-            .withColumn(out, F.coalesce(F.col(s_), F.col(raw)))
-            .drop(r, s_)
+            df.join(rules, df[raw] == rules[f"{named}_key"], "left")
+            .withColumn(out, F.coalesce(F.col(f"{named}_value"), F.col(raw)))
+            .drop(f"{named}_key", f"{named}_value")
         )
     return df
 
 
 def fill_city(df: DataFrame, fills: DataFrame, city: str, venue: str) -> DataFrame:
     """Where ``city`` is null, take the fill city of the (standard) ``venue``."""
-    pairs = inline_map(fills, "venue", "city")
-    if pairs is not None:
-        return df.withColumn(city, F.coalesce(F.col(city), F.try_element_at(_map_column(pairs), F.col(venue))))
-    fills = bounded_broadcast(fills)
-    f = fills.select(F.col("venue").alias("__fill_venue"), F.col("city").alias("__fill_city"))
+    rules = _unique(fills, "venue", "city", "__fill")
     return (
-        df.join(f, df[venue] == f["__fill_venue"], "left")
-        .withColumn(city, F.coalesce(F.col(city), F.col("__fill_city")))
-        .drop("__fill_venue", "__fill_city")
+        df.join(rules, df[venue] == rules["__fill_key"], "left")
+        .withColumn(city, F.coalesce(F.col(city), F.col("__fill_value")))
+        .drop("__fill_key", "__fill_value")
     )

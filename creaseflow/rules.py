@@ -84,6 +84,3 @@ NULLABLE_SUMMARY_COLUMNS = {
     "batting_summary": ["strike_rate", "batting_average", "boundary_percentage", "dot_ball_percentage"],
     "bowling_summary": ["economy_rate", "dot_ball_percentage"],
 }
-
-# Largest lookup table (rows) that may be broadcast to every task.
-BROADCAST_ROW_LIMIT = 1_000_000

@@ -1,18 +1,19 @@
 """Live feed processing: ball state, innings scoreboard and event-time windows.
 
-One stream reads the feed; each micro-batch is folded into three tables of a
+One stream reads the feed; each micro-batch is folded into the tables of a
 versioned store:
 
 * ``balls``   — one row per ball with its highest revision (``live_ball_state``)
 * ``innings`` — one scoreboard row per (match, inning) (``live_innings_score``)
 * ``windows`` — runs per match in five-minute event-time windows
+* ``receipts`` — id and arrival time of every message that has been counted
 
 Only the balls, matches and windows a micro-batch touches are recomputed; all
 other rows are carried over.  A correction or a late message simply updates
 its ball and every window and scoreboard row that depends on it, so results
-never depend on arrival order and late messages are never dropped.  The
-version commit records the micro-batch id, which makes a re-delivered batch a
-no-op, so stopping and restarting the stream neither loses nor double-counts
+never depend on arrival order and late messages are never dropped.  Messages
+with a receipt are left out of a batch, so a batch that is delivered again, or a
+whole feed read again under a new checkpoint, neither loses nor double-counts
 messages.
 """
 
@@ -26,7 +27,8 @@ from creaseflow import schemas
 from creaseflow.operators import feed
 from creaseflow.sources.versioned import VersionedStore
 
-BALLS, INNINGS, WINDOWS = "balls", "innings", "windows"
+BALLS, INNINGS, WINDOWS, RECEIPTS = "balls", "innings", "windows", "receipts"
+RECEIPT = ["msg_id", "received_at"]
 
 
 def _replace(current: DataFrame | None, fresh: DataFrame, key: DataFrame, on: list[str]) -> DataFrame:
@@ -35,10 +37,12 @@ def _replace(current: DataFrame | None, fresh: DataFrame, key: DataFrame, on: li
     return current.join(key, on, "left_anti").unionByName(fresh)
 
 
-def fold_batch(store: VersionedStore, batch: DataFrame, batch_id: int, window_minutes: int = 5) -> bool:
-    """Fold one batch of feed messages into the store; False if it was already folded."""
-    last = store.last_batch_id()
-    if last is not None and batch_id <= last:
+def fold_batch(store: VersionedStore, batch: DataFrame, window_minutes: int = 5) -> bool:
+    """Fold one batch of feed messages into the store; False if all of them were already counted."""
+    receipts = store.read(RECEIPTS)
+    if receipts is not None:
+        batch = batch.join(receipts, RECEIPT, "left_anti")
+    if batch.isEmpty():
         return False
     update = feed.ball_state(batch)
     current = store.read(BALLS)
@@ -57,7 +61,9 @@ def fold_batch(store: VersionedStore, batch: DataFrame, batch_id: int, window_mi
     windows = _replace(store.read(WINDOWS), feed.event_windows(scoped, window_minutes), touched, ["match_id"])
     store.stage_table(version, INNINGS, innings)
     store.stage_table(version, WINDOWS, windows)
-    store.commit(version, {"batch_id": batch_id})
+    counted = batch.select(*RECEIPT).distinct()
+    store.stage_table(version, RECEIPTS, counted if receipts is None else receipts.unionByName(counted))
+    store.commit(version)
     return True
 
 
@@ -70,10 +76,10 @@ def start_live_feed(spark: SparkSession, source: str, store_path: str, checkpoin
     stream = reader.parquet(source)
     store = VersionedStore(spark, store_path)
 
-    def fold(batch: DataFrame, batch_id: int) -> None:
+    def fold(batch: DataFrame, _: int) -> None:
         batch.persist()
         try:
-            fold_batch(store, batch, batch_id, window_minutes)
+            fold_batch(store, batch, window_minutes)
         finally:
             batch.unpersist()
 

@@ -4,9 +4,9 @@ Each micro-batch is cleaned exactly like the batch clean layer; within a batch
 the last row per match id in file order wins (arrival order of the files, then
 the row's position in its file).  The merge keeps every stored match the batch
 does not mention and takes the batch's row for every id it does, then commits
-the result as a new table version.  The commit records the micro-batch id, so a
-batch re-delivered after a failure is skipped: re-applying any batch leaves the
-table unchanged, and a restarted stream resumes after the last merged batch.
+the result as a new table version.  Merging a batch again changes nothing, so one
+re-delivered after a failure does no harm, and a stream that starts over with a
+new checkpoint brings the table up to date.
 """
 
 from __future__ import annotations
@@ -44,12 +44,8 @@ def latest_per_match(batch: DataFrame) -> DataFrame:
     return batch
 
 
-def merge_matches(store: VersionedStore, batch: DataFrame, batch_id: int,
-                  aliases: DataFrame, fills: DataFrame) -> bool:
-    """Merge one batch of raw match rows; returns False when the batch was already merged."""
-    last = store.last_batch_id()
-    if last is not None and batch_id <= last:
-        return False
+def merge_matches(store: VersionedStore, batch: DataFrame, aliases: DataFrame, fills: DataFrame) -> None:
+    """Merge one batch of raw match rows into the store."""
     cleaned = standardize_match_rows(latest_per_match(batch), aliases, fills)
     current = store.read(TABLE, schemas.MATCHES_CLEAN)
     if current is None:
@@ -58,8 +54,7 @@ def merge_matches(store: VersionedStore, batch: DataFrame, batch_id: int,
         kept = current.join(cleaned.select("match_id"), "match_id", "left_anti")
         merged = kept.unionByName(cleaned)
     # co-locate rows by match id so point lookups and later joins prune well
-    store.write({TABLE: merged.repartition("match_id")}, {"batch_id": batch_id})
-    return True
+    store.write({TABLE: merged.repartition("match_id")})
 
 
 def start_upsert(spark: SparkSession, source: str, aliases: DataFrame, fills: DataFrame, store_path: str,
@@ -71,8 +66,8 @@ def start_upsert(spark: SparkSession, source: str, aliases: DataFrame, fills: Da
     raw = with_file_order(reader.parquet(source))
     store = VersionedStore(spark, store_path)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_matches(store, batch, batch_id, aliases, fills)
+    def merge(batch: DataFrame, _: int) -> None:
+        merge_matches(store, batch, aliases, fills)
 
     w = raw.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time)

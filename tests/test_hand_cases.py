@@ -161,3 +161,16 @@ def test_competition_ranks_keep_ties(spark):
     assert ranks == {"A": 1, "B": 1, "C": 3, "D": 4}
     top = leaderboards.top_batter_each_season(bs.withColumn("balls_faced", F.lit(1))).collect()
     assert [r.batter for r in top] == ["A"]
+
+
+def test_changed_aliases_hold_at_once(spark, scratch):
+    # team names made up for the test
+    from creaseflow.functions import labels
+
+    teams, path = spark.createDataFrame([("Old",), ("Other",), (None,)], "raw string"), f"{scratch}/aliases"
+    for name in ("First", "Second"):
+        spark.createDataFrame([("Old", name), ("Old", name)], "raw_value string, standard_value string").write.mode(
+            "overwrite"
+        ).parquet(path)
+        got = labels.standardize(teams, spark.read.parquet(path), {"raw": "name"}).collect()
+        assert sorted(str(r.name) for r in got) == sorted([name, "None", "Other"])

@@ -46,11 +46,12 @@ def test_upsert_is_idempotent_and_replaces(spark, data_dir, scratch):
     fills = read_table(spark, root, "city_fills")
     store = upsert.VersionedStore(spark, f"{scratch}/store")
     changed = raw.withColumn("umpire1", F.lit("Changed Umpire"))
-    upsert.merge_matches(store, raw, 0, aliases, fills)
-    upsert.merge_matches(store, changed, 1, aliases, fills)
-    assert not upsert.merge_matches(store, raw, 1, aliases, fills)  # a re-delivered batch is skipped
-    upsert.merge_matches(store, raw, 2, aliases, fills)
-    upsert.merge_matches(store, raw, 3, aliases, fills)            # re-applying the same rows changes nothing
+    upsert.merge_matches(store, raw, aliases, fills)
+    upsert.merge_matches(store, changed, aliases, fills)
+    once = rows(upsert.read_matches(spark, f"{scratch}/store"))
+    upsert.merge_matches(store, changed, aliases, fills)  # a re-delivered batch changes nothing
+    assert rows(upsert.read_matches(spark, f"{scratch}/store")) == once
+    upsert.merge_matches(store, raw, aliases, fills)
     got = upsert.read_matches(spark, f"{scratch}/store")
     assert got.count() == got.select("match_id").distinct().count()
     assert rows(got) == rows(cleaning.clean_matches(raw, aliases, fills))
@@ -72,6 +73,27 @@ def test_upsert_stream_resumes(spark, data_dir, scratch):
     assert rows(got) == rows(cleaning.clean_matches(raw, aliases, fills))
 
 
+def test_upsert_goes_on_under_a_new_checkpoint(spark, data_dir, scratch):
+    root = f"{data_dir}/sf0.001"
+    raw = read_table(spark, root, "raw_matches")
+    aliases, fills = read_table(spark, root, "label_aliases"), read_table(spark, root, "city_fills")
+    land(raw.filter("id % 2 = 0"), f"{scratch}/first", "a", 2, "id")
+    land(raw.filter("id % 2 = 1"), f"{scratch}/second", "a", 1, "id")
+    for n in ("first", "second"):
+        upsert.start_upsert(spark, f"{scratch}/{n}", aliases, fills, f"{scratch}/store", f"{scratch}/ck-{n}").awaitTermination()
+    assert rows(upsert.read_matches(spark, f"{scratch}/store")) == rows(cleaning.clean_matches(raw, aliases, fills))
+
+
+def test_live_feed_goes_on_under_a_new_checkpoint(spark, data_dir, scratch):
+    msgs = read_table(spark, f"{data_dir}/sf0.001", "ball_feed")
+    landing, store = f"{scratch}/landing", f"{scratch}/store"
+    land(msgs.filter("msg_id % 3 > 0"), landing, "a", 1, "msg_id")
+    live.start_live_feed(spark, landing, store, f"{scratch}/ck-1").awaitTermination()
+    land(msgs.filter("msg_id % 3 = 0"), landing, "b", 1, "msg_id")
+    live.start_live_feed(spark, landing, store, f"{scratch}/ck-2").awaitTermination()  # reads the first files again
+    assert rows(live.read_live(spark, store, live.BALLS)) == rows(feed.ball_state(msgs))
+
+
 def test_live_feed_independent_of_arrival(spark, data_dir, scratch):
     root = f"{data_dir}/sf0.001"
     msgs = read_table(spark, root, "ball_feed")
