@@ -18,6 +18,8 @@ END_ID = 2
 TOKENIZER_FILE = "byte_bpe_50k.json"
 #: Pieces a worker remembers before it starts afresh; bounds its memory, not its results.
 MAX_PIECES = 300_000
+#: Texts that are split at a time.
+BATCH = 256
 
 
 def tokenizer_path(path: str | None = None) -> str:
@@ -59,6 +61,10 @@ class WordEncoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; null counts as empty."""
+        parts = (self._encode(texts[i : i + BATCH]) for i in range(0, len(texts), BATCH))
+        return [ids for part in parts for ids in part]
+
+    def _encode(self, texts: list[str | None]) -> list[bytes]:
         paused = gc.isenabled()
         gc.disable()  # millions of small objects and no cycles
         try:
