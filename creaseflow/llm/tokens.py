@@ -77,7 +77,7 @@ class WordEncoder:
             new = set()
             for words in split:
                 new.update(words[1:])
-            self._learn(list(new - self.pieces.keys()))
+            self._learn(list(new.difference(self.pieces)))
             out = self._whole([words[0] for words in split])
             known = self.pieces.__getitem__
             out = [first + b"".join(map(known, words[1:])) for first, words in zip(out, split, strict=True)]
@@ -92,7 +92,7 @@ class WordEncoder:
         """The number of ids of each pre-token."""
         if len(self.sizes) > MAX_PIECES:
             self.sizes = {}
-        new = list(set(pre_tokens) - self.sizes.keys())
+        new = list(set(pre_tokens).difference(self.sizes))
         if new:
             self.sizes.update(zip(new, (len(x) // 2 for x in self._whole(new)), strict=True))
         return list(map(self.sizes.__getitem__, pre_tokens))
