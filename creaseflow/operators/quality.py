@@ -616,6 +616,40 @@ def check_formulas(summaries: dict[str, DataFrame]) -> DataFrame:
     return union_all([inn, team, bat, bowl, match])
 
 
+def row_constraints(table: str) -> list[Rule]:
+    """CHECKs of one summary table that compare columns with each other; null operands pass."""
+    c = F.col
+    broken = {
+        "match_summary": [
+            Rule("check:opponents_differ", count_if(c("team1") == c("team2"))),
+            Rule("check:toss_winner_plays", count_if(~c("toss_winner").isin(c("team1"), c("team2")))),
+            Rule("check:winner_plays", count_if(~c("winning_team").isin(c("team1"), c("team2")))),
+            Rule("check:deliveries_add_up",
+                 count_if(c("match_recorded_deliveries") != c("match_legal_balls") + c("match_illegal_deliveries"))),
+            # the feeds hold run slips, which are kept and reported
+            Rule("check:runs_add_up",
+                 count_if(c("match_total_runs") != c("match_batsman_runs") + c("match_extra_runs")), "WARN"),
+        ],
+        "innings_summary": [
+            Rule("check:opponents_differ", count_if(c("batting_team") == c("bowling_team"))),
+            Rule("check:deliveries_add_up", count_if(c("recorded_deliveries") != c("legal_balls") + c("illegal_deliveries"))),
+            Rule("check:runs_add_up", count_if(c("total_runs") != c("batsman_runs") + c("extra_runs")), "WARN"),
+        ],
+        "team_season_summary": [
+            Rule("check:outcomes_add_up",
+                 count_if(c("matches_played") != c("wins") + c("losses") + c("ties") + c("no_results"))),
+            Rule("check:decided_add_up", count_if(c("decided_matches") != c("wins") + c("losses"))),
+        ],
+        "batting_summary": [
+            Rule("check:boundaries_add_up", count_if(c("boundary_runs") != 4 * c("fours") + 6 * c("sixes"))),
+        ],
+        "bowling_summary": [
+            Rule("check:dots_are_legal", count_if(c("dot_balls") > c("legal_balls"))),
+        ],
+    }
+    return broken.get(table, [])
+
+
 def check_table_constraints(summaries: dict[str, DataFrame]) -> DataFrame:
     """NOT NULL, CHECK, primary-key and foreign-key constraints of the published tables.
 
@@ -641,7 +675,7 @@ def check_table_constraints(summaries: dict[str, DataFrame]) -> DataFrame:
             rs.append(Rule("check:result", count_if(F.col("result").isNotNull() & ~F.col("result").isin(rules.RESULTS))))
             rs.append(Rule("check:super_over",
                            count_if(F.col("super_over").isNotNull() & ~F.col("super_over").isin(rules.SUPER_OVER_FLAGS))))
-        rep = run_rules(df, rs)
+        rep = run_rules(df, rs + row_constraints(name))
         parts.append(rep.select(F.lit(name).alias("table_name"),
                                 F.split("check_name", ":")[0].alias("constraint_type"),
                                 F.split("check_name", ":")[1].alias("constraint_name"),
@@ -835,7 +869,7 @@ class GateFailed(RuntimeError):
 
 def raise_on_fail(report: DataFrame, what: str) -> DataFrame:
     """Run the report once (it is small) and raise if any row is FAIL."""
-    rows = report.filter(F.col("status") == "FAIL").limit(20).collect()
+    rows = report.filter(F.col("status") == "FAIL").collect()
     if rows:
         names = ", ".join(f"{r['check_name']}={r['issue_count']}" for r in rows)
         raise GateFailed(f"{what} failed: {names}")

@@ -65,6 +65,13 @@ def register_views(spark: SparkSession, tables: dict[str, DataFrame]) -> None:
     views.toss_by_season(tables["match_summary"]).createOrReplaceTempView("v_toss_by_season")
 
 
+def constraint_report(summaries: dict[str, DataFrame]) -> DataFrame:
+    """The table constraints as rows of a gate (check_name, issue_count, status)."""
+    return quality.check_table_constraints(summaries).select(
+        F.concat_ws(":", "table_name", "constraint_type", "constraint_name").alias("check_name"),
+        F.col("violations").alias("issue_count"), "status")
+
+
 def publish_summaries(spark: SparkSession, tables: dict[str, DataFrame], target: str,
                       clean_matches: DataFrame, clean_deliveries: DataFrame,
                       record: dict | None = None) -> DataFrame:
@@ -75,9 +82,7 @@ def publish_summaries(spark: SparkSession, tables: dict[str, DataFrame], target:
     store = guard_target(spark, target)
     version = store.next_version()
     staged = store.stage_many(version, {name: tables[name] for name in SUMMARY_TABLES})
-    constraints = quality.check_table_constraints(staged).select(
-        F.concat_ws(":", "table_name", "constraint_type", "constraint_name").alias("check_name"),
-        F.col("violations").alias("issue_count"), "status")
+    constraints = constraint_report(staged)
     totals = quality.reconcile_totals(clean_matches, clean_deliveries, staged).select(
         "check_name", F.when(F.col("status") == "PASS", 0).otherwise(1).cast("long").alias("issue_count"), "status")
     quality.raise_on_fail(constraints.unionByName(totals), "publish checks")
@@ -122,13 +127,9 @@ def full_refresh(spark: SparkSession, root: str, target: str) -> DataFrame:
     clean = stage_clean_layer(layers, store, version)
     built = build_summaries(clean["matches_clean"], clean["deliveries_clean"])
     staged = store.stage_many(version, {name: built[name] for name in SUMMARY_TABLES})
-    # the summary gate covers every NOT NULL, CHECK and key constraint; the foreign key is added here
-    fk = staged["innings_summary"].join(staged["match_summary"].select("match_id"), "match_id", "left_anti") \
-        .agg(F.count(F.lit(1)).cast("long").alias("issue_count")).select(
-            F.lit("innings_summary.match_id -> match_summary").alias("check_name"), "issue_count")
     gate = quality.summary_gate(clean["matches_clean"], clean["deliveries_clean"], staged)
-    quality.raise_on_fail(gate.select("check_name", "issue_count", "status").unionByName(
-        fk.withColumn("status", quality.status(F.col("issue_count")))), "summary gate")
+    quality.raise_on_fail(
+        gate.select("check_name", "issue_count", "status").unionByName(constraint_report(staged)), "summary gate")
     store.commit(version, {"tables": CLEAN_TABLES + SUMMARY_TABLES})
     written = {name: store.read(name, schemas.CLEAN_SCHEMAS[name]) for name in CLEAN_TABLES}
     written.update({name: store.read(name, schemas.SUMMARY_SCHEMAS[name]) for name in SUMMARY_TABLES})

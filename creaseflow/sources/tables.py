@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructType
 
 from creaseflow import schemas
 
@@ -23,24 +23,27 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str, schema: StructType | None = None) -> DataFrame:
-    """Read ``<root>/<name>.parquet`` with its declared schema."""
+    """Read ``<root>/<name>.parquet`` with its declared schema; a declared column the files lack is an error."""
     schema = schema or schemas.RAW_SCHEMAS.get(name) or schemas.SUMMARY_SCHEMAS.get(name) \
         or schemas.CLEAN_SCHEMAS.get(name)
     reader = spark.read
     if schema is not None:
-        reader = reader.schema(schema)
+        missing = set(schema.names) - set(reader.parquet(table_path(root, name)).columns)
+        if missing:
+            raise ValueError(f"{table_path(root, name)} lacks the columns {sorted(missing)}")
+        reader = spark.read.schema(schema)
     return reader.parquet(table_path(root, name))
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a header CSV export with quoted commas and the usual missing-value tokens.
 
-    Every column is read as text first, the null tokens are turned into nulls,
+    Columns are found by their header names, in any order; a missing one is an
+    error.  Every column is read as text first, the null tokens are turned into nulls,
     and only then is each column cast to its declared type, so ``NA`` in a
     numeric column becomes null instead of failing the read.
     """
-    text = StructType([StructField(f.name, StringType(), True) for f in schema.fields])
-    df = spark.read.schema(text).option("header", True).option("escape", '"').csv(path)
+    df = spark.read.option("header", True).option("escape", '"').csv(path)
     cols = []
     for f in schema.fields:
         c = F.when(F.col(f.name).isin(CSV_NULL_TOKENS), F.lit(None)).otherwise(F.col(f.name))
