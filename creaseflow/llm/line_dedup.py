@@ -6,9 +6,11 @@ that share a band are compared by the exact Jaccard similarity of their shingles
 those at ``SIMILARITY`` or more are linked, and of each connected group the line
 in the document with the smallest id stays.
 
-A band's lines pass one by one.  Each is compared with the lines so far that were
-unlike all before them, and is linked to the first it resembles or joins them.  A
-large group of like lines thus costs one comparison a line, and none is cut short.
+A band's lines pass one by one.  Each is compared with every group of lines linked
+so far, member by member until one resembles it, and joins all groups it resembles.
+Only pairs that are connected already go uncompared, so a large group of like lines
+costs few comparisons and chains of edited copies stay whole.  Bands with the same
+lines are compared once, and large bands are split over several tasks.
 
 Defined results: null texts stay null; shorter lines are never removed; a
 document may lose all its lines and is then empty; a row that repeats both id and
@@ -32,6 +34,8 @@ SIMILARITY = 0.8
 SHINGLE = 10
 BANDS = 8
 ROWS = 4
+#: Lines of one band that are compared in one task; more are split into parts that meet in pairs.
+MAX_GROUP = 1024
 
 _LONG_LINE = f"(?:[^\\x20\\x09-\\x0D]+[\\x20\\x09-\\x0D]+){{{MIN_WORDS - 1}}}[^\\x20\\x09-\\x0D]"
 _BAND_NAMES = [f"band_{i}" for i in range(BANDS)]
@@ -79,34 +83,54 @@ def shingles(line: str) -> set[str]:
     return {line[i : i + SHINGLE] for i in range(max(len(line) - SHINGLE, 0) + 1)}
 
 
+def alike(a: set[str], b: set[str]) -> bool:
+    """Whether two sets of shingles have a Jaccard similarity of at least ``SIMILARITY``."""
+    if min(len(a), len(b)) < SIMILARITY * max(len(a), len(b)):
+        return False
+    common = len(a & b)
+    return common >= SIMILARITY * (len(a) + len(b) - common)
+
+
 def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Links between like lines of a band; the rows come in order of bands."""
-    band, leaders = None, []
+    """Links that connect all like lines of a meeting; the rows come in order of meetings."""
+    meeting, groups = None, []
     for batch in batches:
         found = []
-        for own, line, words in zip(batch["band"].tolist(), batch["line"].tolist(), batch["words"], strict=True):
-            if own != band:
-                band, leaders = own, []
+        for own, line, words in zip(batch["meeting"].tolist(), batch["line"].tolist(), batch["words"], strict=True):
+            if own != meeting:
+                meeting, groups = own, []
             mine = shingles(words)
-            for leader, theirs in leaders:
-                common = len(mine & theirs)
-                if common >= SIMILARITY * (len(mine) + len(theirs) - common):
-                    found.append((line, leader))
-                    break
-            else:
-                leaders.append((line, mine))
+            joined, apart = [(line, mine)], []
+            for group in groups:
+                like = next((other for other, theirs in group if alike(mine, theirs)), None)
+                if like is None:
+                    apart.append(group)
+                else:
+                    found.append((line, like))
+                    joined += group
+            groups = [joined, *apart]
         yield pd.DataFrame(found, columns=["line", "like"], dtype="int64")
 
 
 def _links(lines: DataFrame, distinct: DataFrame) -> DataFrame:
-    """``line``, ``like``: links between different lines that are similar enough."""
+    """``line``, ``like``: links between different lines that connect all that are similar enough."""
     members = distinct.select("line", F.explode(F.array(*(F.col(x) for x in _BAND_NAMES))).alias("band"))
-    shared = members.groupBy("band").agg(F.min("line").alias("first"), F.max("line").alias("last")).where("first < last")
-    met = cut(members.join(shared.select("band"), "band"))
+    content = [F.count("*").alias("size"), F.min("line").alias("first"), F.max("line").alias("last")]
+    shared = members.groupBy("band").agg(*content, F.bit_xor(F.xxhash64("line")).alias("all")).where("first < last")
+    # Close copies share several bands with the same lines; one of these is enough.
+    shared = shared.groupBy("size", "first", "last", "all").agg(F.min("band").alias("band"))
+    parts = F.ceil(F.col("size") / MAX_GROUP).cast("int").alias("parts")
+    met = cut(members.join(shared.select("band", parts), "band"))
     wanted = cut(met.select("line").distinct())
     texts = lines.select("line", "words").join(hinted(wanted, wanted.count()), "line").dropDuplicates(["line"])
-    ordered = met.join(texts, "line").select("band", "line", "words").repartition("band")
-    return ordered.sortWithinPartitions("band", "line").mapInPandas(_compare, "line long, like long")
+    # A large band is cut into parts, and each pair of parts meets in a task of its own.
+    dealt = (
+        met.withColumn("part", F.pmod(F.xxhash64("line"), F.col("parts")).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .select("line", F.xxhash64("band", F.least("part", "other"), F.greatest("part", "other")).alias("meeting"))
+    )
+    ordered = dealt.join(texts, "line").select("meeting", "line", "words").repartition("meeting")
+    return ordered.sortWithinPartitions("meeting", "line").mapInPandas(_compare, "line long, like long")
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:

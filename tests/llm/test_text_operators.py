@@ -238,3 +238,20 @@ def test_repeated_lines(spark, no_docs):
     assert got == {1: (rows[1][1], 0), 2: ("short line", 1), 3: (None, 0), 4: ("", 0), 5: ("", 1), None: ("", 1), 6: ("short line", 2)}
     assert line_dedup.remove_repeated_lines(no_docs).columns == [*no_docs.columns, "n_removed"]
     assert line_dedup.remove_repeated_lines(no_docs).count() == 0
+
+
+@pytest.mark.parametrize("max_group", [1024, 20])
+def test_chains_of_edited_lines_keep_one(spark, monkeypatch, max_group):
+    monkeypatch.setattr(line_dedup, "MAX_GROUP", max_group)
+    draw = np.random.default_rng(5)
+    lines = []
+    for group in range(4):  # every line changes one word of an earlier one of its group
+        copies = [[f"w{group}{x}" for x in draw.integers(1000, 9999, 40)]]
+        for _ in range(79):
+            copy = list(copies[draw.integers(0, len(copies))])
+            copy[draw.integers(0, 40)] = f"w{group}{draw.integers(1000, 9999)}"
+            copies.append(copy)
+        lines += [" ".join(x) for x in copies]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    kept = [r.doc_id for r in line_dedup.remove_repeated_lines(docs).where("n_removed = 0").collect()]
+    assert sorted(kept) == [0, 80, 160, 240]
