@@ -3,13 +3,15 @@
 The tokenizer splits a text before every space that stands between two other
 characters, so such pieces can be encoded alone.  ``WordEncoder`` keeps the ids
 of the pieces it has seen and hands only new ones to the tokenizers library;
-texts with runs of spaces are encoded whole.
+texts in which a space stands inside a run of white space, or at either end, are
+encoded whole, since tokens may reach across it.
 """
 
 from __future__ import annotations
 
 import gc
 import os
+import re
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -20,6 +22,8 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 MAX_PIECES = 300_000
 #: Texts that are split at a time.
 BATCH = 256
+#: A space between other white space (no-break spaces, line ends, ...): no piece begins there.
+INNER_SPACE = re.compile(r" (?<=\s )\s")
 
 
 def tokenizer_path(path: str | None = None) -> str:
@@ -71,7 +75,7 @@ class WordEncoder:
             if len(self.pieces) > MAX_PIECES:
                 self.pieces = {}
             split = [(t or "").split(" ") for t in texts]
-            odd = [i for i, words in enumerate(split) if "" in words]
+            odd = [i for i, words in enumerate(split) if "" in words or INNER_SPACE.search(texts[i])]
             for i in odd:
                 split[i] = [""]
             new = set()
