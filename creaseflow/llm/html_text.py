@@ -5,7 +5,9 @@ text sits in links.  The smallest density on the path from the body to the
 densest element is the threshold an element must reach, and of those that do, the
 one whose children's densities have the largest sum is the article.  Elements
 that are never article text by name or label (menus, footers, forms, adverts,
-comments, ...) are left out before any density is computed.
+comments, ...) are left out before any density is computed.  A label counts only
+as a whole class, id or role, and not on an element that holds an article or most
+of the page's text; readers' comments may be longer than the article they follow.
 
 Defined results: null, empty and text-free pages give an empty text; broken
 markup is read as far as it goes; repeated rows are read alike.
@@ -37,13 +39,35 @@ BLOCKS = frozenset(
 # Elements that an opening tag of the same kind closes.
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 DROPPED = frozenset("head nav footer aside form button select dialog menu".split())
-# Words in a class, id or role that mark what surrounds an article.
-LABELS = re.compile(
-    r"""(?:class|id|role)\s*=\s*["']?[^"'>]*?\b(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus"""
-    r"""|footer|menu|modal|nav\w*|newsletter|notice|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*"""
-    r"""|subscribe|toolbar|widget)\b""",
-    re.IGNORECASE,
+ARTICLES = frozenset(("article", "main"))
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+NAMES = re.compile(r"""(?<![^\s"'])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+# Whole names that mark what surrounds an article: such a word, alone or among words for places and boxes.
+_COMMENTS = "comments?|disqus"
+_AROUND = (
+    r"ads?|advert\w*|banner|breadcrumbs?|consent|cookies?|footer|menu|modal|nav\w*|newsletter|notice|popup|promo\w*|related"
+    r"|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget"
 )
+_PLACES = (
+    "site|page|main|primary|secondary|top|bottom|left|right|header|global|list|area|section|box|bar|block|buttons?|links?|icons?"
+    "|items?|posts?|articles?|stories|container|wrapper|wrap|inner|slot|unit|form|thread|media|[0-9]+"
+)
+LABEL = re.compile(
+    rf"(?:(?:{_PLACES})[-_]+)*(?:(?P<comments>{_COMMENTS})|{_AROUND})(?:[-_]+(?:{_COMMENTS}|{_AROUND}|{_PLACES}))*", re.IGNORECASE
+)
+
+
+def label(tag: str, attributes: str) -> str | None:
+    """``comments`` or ``around`` if a class, id or role says so; a heading's id only names its topic."""
+    found = None
+    for name, *values in NAMES.findall(attributes):
+        if name.lower() == "id" and tag in HEADINGS:
+            continue
+        for match in filter(None, map(LABEL.fullmatch, "".join(values).split())):
+            if match["comments"]:
+                return "comments"
+            found = "around"
+    return found
 
 
 class Page:
@@ -54,6 +78,7 @@ class Page:
         self.chars, self.tags, self.link_chars, self.link_tags = [0], [0], [0], [0]
         self.pieces: list[tuple[int, str | None]] = []  # text, or None where a block begins or ends
         self._left_out, self._in_link = [False], [False]
+        self._labels: dict[int, str] = {}
         open_now, at = [0], 0
         for match in TOKEN.finditer(source):
             self._text(open_now[-1], source[at : match.start()])
@@ -63,9 +88,35 @@ class Page:
         self._text(open_now[-1], source[at:])
         while open_now:
             self.end[open_now.pop()] = len(self.tag)
+        if self._labels:
+            self._leave_out_labelled()
+        for counts in (self.chars, self.tags, self.link_chars, self.link_tags):
+            self._add_up(counts)
+
+    def _add_up(self, counts: list[int]) -> list[int]:
+        """Add every element's count to those of the elements around it."""
         for i in range(len(self.tag) - 1, 0, -1):
-            for counts in (self.chars, self.tags, self.link_chars, self.link_tags):
-                counts[self.parent[i]] += counts[i]
+            counts[self.parent[i]] += counts[i]
+        return counts
+
+    def _leave_out_labelled(self) -> None:
+        """Leave out what labels mark, except where it holds the article."""
+        chars = self._add_up(self.chars.copy())
+        articles = self._add_up([int(t in ARTICLES and n > 0) for t, n in zip(self.tag, chars, strict=True)])
+        last = 0
+        for i, kind in self._labels.items():  # in order of their start tags
+            if i < last:
+                continue
+            if kind == "comments":
+                kept = articles[i] == articles[0] > 0 or chars[i] == chars[0]
+            else:
+                kept = articles[i] > 0 or 2 * chars[i] > chars[0]
+            if not kept:
+                last = self.end[i]
+                self._left_out[i:last] = [True] * (last - i)
+                for counts in (self.chars, self.tags, self.link_chars, self.link_tags):
+                    counts[i:last] = [0] * (last - i)
+        self.pieces = [(node, text) for node, text in self.pieces if text is None or not self._left_out[node]]
 
     def _text(self, node: int, text: str) -> None:
         if text and not self._left_out[node]:
@@ -92,7 +143,8 @@ class Page:
             self.pieces.append((up, None))
         in_article = any(self.tag[i] == "article" for i in open_now)
         out = self._left_out[up] or name in DROPPED or (name == "header" and not in_article)
-        out = out or (name not in ("article", "main") and bool(attributes) and bool(LABELS.search(attributes)))
+        if attributes and not out and name not in ARTICLES and (kind := label(name, attributes)):
+            self._labels[len(self.tag)] = kind
         link = self._in_link[up] or name == "a"
         for values, value in (
             (self.tag, name), (self.parent, up), (self.end, 0), (self.chars, 0), (self.link_chars, 0),
@@ -135,7 +187,7 @@ class Page:
         best = max((i for i, d in enumerate(density) if d >= threshold), key=sums.__getitem__)
         node = best
         while node > 0:  # the title and lead stand beside the densest part
-            if self.tag[node] in ("article", "main"):
+            if self.tag[node] in ARTICLES:
                 return node
             node = self.parent[node]
         return best
