@@ -4,7 +4,8 @@ Lines of at least ``MIN_WORDS`` words are compared by their character shingles.
 MinHash signatures put similar lines into common bands with high recall; lines
 that share a band are compared by the exact Jaccard similarity of their shingles;
 those at ``SIMILARITY`` or more are linked, and of each connected group the line
-in the document with the smallest id stays.
+in the document with the smallest id stays.  Shorter lines are grouped only with
+exact repeats.
 
 A band's lines pass one by one.  Each is compared with every group of lines linked
 so far, member by member until one resembles it, and joins all groups it resembles.
@@ -12,7 +13,7 @@ Only pairs that are connected already go uncompared, so a large group of like li
 costs few comparisons and chains of edited copies stay whole.  Bands with the same
 lines are compared once, and large bands are split over several tasks.
 
-Defined results: null texts stay null; shorter lines are never removed; a
+Defined results: null texts stay null; blank lines are never removed; a
 document may lose all its lines and is then empty; a row that repeats both id and
 text is treated like the row it repeats.
 """
@@ -38,15 +39,17 @@ ROWS = 4
 MAX_GROUP = 1024
 
 _LONG_LINE = f"(?:[^\\x20\\x09-\\x0D]+[\\x20\\x09-\\x0D]+){{{MIN_WORDS - 1}}}[^\\x20\\x09-\\x0D]"
+_NOT_BLANK = "[^\\x20\\x09-\\x0D]"
 _BAND_NAMES = [f"band_{i}" for i in range(BANDS)]
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``key`` (of the text), ``at``, ``line`` (hash), ``words`` (the line) for all long enough lines."""
+    """``doc_id``, ``key`` (of the text), ``at``, ``line`` (hash), ``words`` (the line) of all lines that are not blank."""
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_key(docs["text"]), docs["text"].alias("text"))
     placed = texts.select("doc_id", "key", F.posexplode(F.split("text", "\n")).alias("at", "words"))
-    placed = placed.where(F.col("words").rlike(_LONG_LINE)).withColumn("words", F.trim("words"))
-    return placed.select("doc_id", "key", "at", F.xxhash64("words").alias("line"), "words")
+    placed = placed.where(F.col("words").rlike(_NOT_BLANK)).withColumn("words", F.trim("words"))
+    long = F.col("words").rlike(_LONG_LINE).alias("long")
+    return placed.select("doc_id", "key", "at", F.xxhash64("words").alias("line"), long, "words")
 
 
 def signatures(lines: list[str]) -> np.ndarray:
@@ -114,7 +117,7 @@ def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _links(lines: DataFrame, distinct: DataFrame) -> DataFrame:
     """``line``, ``like``: links between different lines that connect all that are similar enough."""
-    members = distinct.select("line", F.explode(F.array(*(F.col(x) for x in _BAND_NAMES))).alias("band"))
+    members = distinct.where("long").select("line", F.explode(F.array(*(F.col(x) for x in _BAND_NAMES))).alias("band"))
     content = [F.count("*").alias("size"), F.min("line").alias("first"), F.max("line").alias("last")]
     shared = members.groupBy("band").agg(*content, F.bit_xor(F.xxhash64("line")).alias("all")).where("first < last")
     # Close copies share several bands with the same lines; one of these is enough.
@@ -136,9 +139,9 @@ def _links(lines: DataFrame, distinct: DataFrame) -> DataFrame:
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``key``, ``removed``: the numbers of the lines to remove from each document that has any."""
     lines = _lines(docs)
-    places = "doc_id long, key long, at int, line long"
+    places = "doc_id long, key long, at int, line long, long boolean"
     signed = cut(lines.mapInPandas(_signed, ", ".join([places, *(f"{x} long" for x in _BAND_NAMES)])))
-    distinct = cut(signed.groupBy("line").agg(F.count("*").alias("n"), *(F.min(x).alias(x) for x in _BAND_NAMES)))
+    distinct = cut(signed.groupBy("line").agg(F.count("*").alias("n"), *(F.min(x).alias(x) for x in ["long", *_BAND_NAMES])))
     joined = connected_components(_links(lines, distinct))
     groups = distinct.select("line", "n").join(joined, distinct["line"] == joined["node"], "left")
     groups = groups.where("n > 1 or node is not null").select("line", F.coalesce("component", "line").alias("component"))

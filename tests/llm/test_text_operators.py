@@ -232,10 +232,10 @@ def test_counts_follow_edits(odd_docs, no_docs, tokenizer):
 def test_repeated_lines(spark, no_docs):
     line = "this long line of many words stands in more than one of the documents"
     near = line[:-1] + "t"
-    rows = [(2, f"{line}\nshort line"), (1, f"own words that nobody else has written\n{near}"), (3, None), (4, ""), (5, line), (None, line), (6, f"{line}\n{line}\nshort line")]
+    rows = [(2, f"{line}\nshort line"), (1, f"own words that nobody else has written\n{near}"), (3, None), (4, ""), (5, line), (None, line), (6, f"{line}\n{line}\n\n  \nshort line\n\n  ")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     got = {r.doc_id: (r.text, r.n_removed) for r in line_dedup.remove_repeated_lines(docs).collect()}
-    assert got == {1: (rows[1][1], 0), 2: ("short line", 1), 3: (None, 0), 4: ("", 0), 5: ("", 1), None: ("", 1), 6: ("short line", 2)}
+    assert got == {1: (rows[1][1], 0), 2: ("short line", 1), 3: (None, 0), 4: ("", 0), 5: ("", 1), None: ("", 1), 6: ("\n  \n\n  ", 3)}
     assert line_dedup.remove_repeated_lines(no_docs).columns == [*no_docs.columns, "n_removed"]
     assert line_dedup.remove_repeated_lines(no_docs).count() == 0
 
