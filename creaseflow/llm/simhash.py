@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creaseflow.llm.common import cut
+from creaseflow.llm.common import cut, text_key
 from creaseflow.llm.components import Forest, connected_components
 
 SHINGLE_WORDS = 3
@@ -57,14 +57,15 @@ def _signed(value: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id``, ``bits``: each document's fingerprint as a signed long."""
+    """``doc_id``, ``key`` (of the text), ``bits``: each document's fingerprint as a signed long."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             bits = [_signed(fingerprint(t, shingle_words)) for t in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "bits": np.array(bits, dtype=np.int64)})
+            yield batch[["doc_id", "key"]].assign(bits=np.array(bits, dtype=np.int64))
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(run, "doc_id long, bits long")
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_key(docs["text"]), docs["text"].alias("text"))
+    return rows.mapInPandas(run, "doc_id long, key long, bits long")
 
 
 def _planes(values: np.ndarray) -> np.ndarray:
@@ -194,6 +195,19 @@ def _with_end(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame | None]:
     yield None
 
 
+def _placed(own: DataFrame, max_distance: int) -> DataFrame:
+    """``bits``, ``component`` (its smallest fingerprint), ``first``: the document that stands for a fingerprint.
+
+    That is the one with the smallest id, then text hash; documents without an id come last.
+    """
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")
+    first = cut(own.groupBy("bits").agg(F.min(place).alias("first")))
+    joined = connected_components(links(first.select("bits"), max_distance))
+    return first.join(joined, first["bits"] == joined["node"], "left").select(
+        "bits", "first", F.coalesce("component", "bits").alias("component")
+    )
+
+
 def near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
@@ -202,12 +216,8 @@ def near_duplicates(
     ``component_id`` is the smallest id reachable through links.
     """
     own = cut(fingerprints(docs, shingle_words))
-    first = cut(own.groupBy("bits").agg(F.min("doc_id").alias("first_id")))
-    joined = connected_components(links(first.select("bits"), max_distance))
-    placed = first.join(joined, first["bits"] == joined["node"], "left").select(
-        "bits", "first_id", F.coalesce("component", "bits").alias("component")
-    )
-    named = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    placed = _placed(own, max_distance)
+    named = placed.groupBy("component").agg(F.min("first.doc_id").alias("component_id"))
     by_bits = placed.join(named, "component").select("bits", "component_id")
     return own.join(by_bits, "bits").select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"
@@ -217,9 +227,15 @@ def near_duplicates(
 def keep_one_of_each(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """``docs`` with one document of every component: the one with the smallest id, its first row if that repeats."""
-    columns = docs.columns
-    found = near_duplicates(docs, shingle_words, max_distance)
-    kept = found.where("doc_id = component_id").select(F.col("component_id").alias("kept_id")).distinct()
-    same = docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
-    return same.select(*columns).dropDuplicates(["doc_id"])
+    """``docs`` with exactly one row of every component: the one with the smallest id, then text hash.
+
+    Ids may be missing or repeat; a document without an id stays if no other of its component has one.
+    """
+    placed = _placed(cut(fingerprints(docs, shingle_words)), max_distance)
+    kept = placed.groupBy("component").agg(F.min("first").alias("kept")).select("kept.doc_id", "kept.key")
+    rows = docs.select(
+        F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("doc"),
+        docs["doc_id"].cast("long").alias("own_id"), text_key(docs["text"]).alias("own_key"),
+    )
+    same = rows["own_id"].eqNullSafe(kept["doc_id"]) & (rows["own_key"] == kept["key"])
+    return rows.join(kept, same, "left_semi").dropDuplicates(["own_id", "own_key"]).select("doc.*")
