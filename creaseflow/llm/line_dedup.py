@@ -32,7 +32,8 @@ from creaseflow.llm.components import connected_components
 
 MIN_WORDS = 5
 SIMILARITY = 0.8
-SHINGLE = 10
+#: Characters of a shingle; short ones let lines of ordinary length differ by a word.
+SHINGLE = 5
 BANDS = 8
 ROWS = 4
 #: Lines of one band that are compared in one task; more are split into parts that meet in pairs.

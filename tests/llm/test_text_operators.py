@@ -255,3 +255,14 @@ def test_chains_of_edited_lines_keep_one(spark, monkeypatch, max_group):
     docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
     kept = [r.doc_id for r in line_dedup.remove_repeated_lines(docs).where("n_removed = 0").collect()]
     assert sorted(kept) == [0, 80, 160, 240]
+
+
+def test_lines_that_differ_by_one_word(spark):
+    lines = [
+        "the committee will publish its full report on the state of the canal before the end of next month",
+        "the committee will publish its full report on the state of the roads before the end of next month",
+        "the committee will never again meet in the old town hall, as its roof has been leaking since the spring",
+    ]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    got = {r.doc_id: r.n_removed for r in line_dedup.remove_repeated_lines(docs).collect()}
+    assert got == {0: 0, 1: 1, 2: 0}
