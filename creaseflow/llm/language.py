@@ -1,8 +1,9 @@
 """Language identification by n-gram filters with one bit per language.
 
 A Bloom filter per language holds the character n-grams common in it.  The
-filters lie side by side, bit-sliced: a slot is one 64-bit mask with a bit for
-every language, so one lookup returns all languages that contain an n-gram.  A
+filters lie side by side, bit-sliced: a slot has a bit for every language in as
+many 64-bit masks as they need, so one lookup a mask returns all languages that
+contain an n-gram.  A
 text's n-grams are counted per language bit, each count is corrected for the hits
 that the filter's fill makes by chance, and the highest count decides.
 
@@ -29,12 +30,13 @@ GRAM = 4
 SLOTS = 1 << 18
 #: An n-gram belongs to a language if at least this share of its sampled documents has it.
 MIN_SHARE = 0.01
-MAX_LANGUAGES = 64
+#: Languages of one mask.
+BITS = 64
 
 
 @dataclass(frozen=True)
 class LanguageFilters:
-    """Names by bit, two tables of masks, and each language's rate of chance hits."""
+    """Names by bit, two tables of masks (a row for every ``BITS`` languages), and each language's rate of chance hits."""
 
     names: tuple[str, ...]
     masks: np.ndarray
@@ -64,15 +66,12 @@ def _slots(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def fit(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> LanguageFilters:
     """Learn the filters from rows with ``doc_id``, ``text`` and a non-null ``lang``."""
     docs = docs.where("lang is not null and text is not null").select("doc_id", "text", "lang")
-    sizes = docs.groupBy("lang").agg(F.count("*").alias("docs")).orderBy("lang").limit(MAX_LANGUAGES + 1).collect()
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"a mask holds {MAX_LANGUAGES} languages")
+    sizes = docs.groupBy("lang").agg(F.count("*").alias("docs")).orderBy("lang").collect()
     names = tuple(r["lang"] for r in sizes)
     sampled = {r["lang"]: min(r["docs"], sample_docs) for r in sizes}
-    chosen = F.lit(False)
+    by_lang = lambda values: F.coalesce(*(F.when(F.col("lang") == n, F.lit(v)) for n, v in values.items()), F.lit(0.0))
     draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000))
-    for r in sizes:
-        chosen = chosen | ((F.col("lang") == r["lang"]) & (draw < 1_000_000 * sampled[r["lang"]] / r["docs"]))
+    chosen = draw < by_lang({r["lang"]: 1_000_000 * sampled[r["lang"]] / r["docs"] for r in sizes})
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -82,17 +81,15 @@ def fit(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> LanguageFilters:
                 yield pd.DataFrame({"lang": lang, "gram": found.view(np.int64), "docs": n})
 
     counts = docs.where(chosen).mapInPandas(count, "lang string, gram long, docs long")
-    least = F.lit(1.0)
-    for name, n in sampled.items():
-        least = F.when(F.col("lang") == name, F.lit(max(1.0, MIN_SHARE * n))).otherwise(least)
+    least = by_lang({name: max(1.0, MIN_SHARE * n) for name, n in sampled.items()})
     common = counts.groupBy("lang", "gram").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= least)
     learned = common.select("lang", "gram").toPandas()  # bounded by the sample
-    masks = np.zeros((2, SLOTS), dtype=np.uint64)
+    masks = np.zeros((2, -(-len(names) // BITS), SLOTS), dtype=np.uint64)
     for bit, name in enumerate(names):
         own = learned.loc[learned["lang"] == name, "gram"].to_numpy(dtype=np.int64).view(np.uint64)
         for table, slots in zip(masks, _slots(own), strict=True):
-            table[np.unique(slots)] |= np.uint64(1 << bit)
-    filled = [[((table >> np.uint64(bit)) & np.uint64(1)).mean() for table in masks] for bit in range(len(names))]
+            table[bit // BITS, np.unique(slots)] |= np.uint64(1 << bit % BITS)
+    filled = [[((table[bit // BITS] >> np.uint64(bit % BITS)) & np.uint64(1)).mean() for table in masks] for bit in range(len(names))]
     return LanguageFilters(names, masks, np.array([a * b for a, b in filled]))
 
 
@@ -100,11 +97,12 @@ def classify(texts: list[str], model: LanguageFilters) -> tuple[list[str], np.nd
     """The language of each text and the winner's share of all languages' corrected counts."""
     hashes, starts = grams(texts)
     first, second = _slots(hashes)
-    masks = model.masks[0][first] & model.masks[1][second]
-    total = np.diff(np.r_[starts, len(masks)])
+    total = np.diff(np.r_[starts, len(hashes)])
     counts = np.empty((len(model.names), len(texts)))
     for bit, chance in enumerate(model.chance):
-        hits = np.add.reduceat((masks >> np.uint64(bit) & np.uint64(1)).astype(np.int32), starts)
+        if bit % BITS == 0:
+            masks = model.masks[0, bit // BITS][first] & model.masks[1, bit // BITS][second]
+        hits = np.add.reduceat((masks >> np.uint64(bit % BITS) & np.uint64(1)).astype(np.int32), starts)
         counts[bit] = np.clip((hits - total * chance) / (1 - min(chance, 0.999)), 0, None)
     best, every = counts.argmax(axis=0), counts.sum(axis=0)
     scores = np.divide(counts.max(axis=0), every, out=np.zeros(len(texts)), where=every > 0)
