@@ -38,6 +38,8 @@ BANDS = 8
 ROWS = 4
 #: Lines of one band that are compared in one task; more are split into parts that meet in pairs.
 MAX_GROUP = 1024
+#: Line hashes up to which they are broadcast to find their texts; beyond it all texts are shuffled.
+BROADCAST_LINES = 2_000_000
 
 _LONG_LINE = f"(?:[^\\x20\\x09-\\x0D]+[\\x20\\x09-\\x0D]+){{{MIN_WORDS - 1}}}[^\\x20\\x09-\\x0D]"
 _NOT_BLANK = "[^\\x20\\x09-\\x0D]"
@@ -119,14 +121,16 @@ def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _links(lines: DataFrame, distinct: DataFrame) -> DataFrame:
     """``line``, ``like``: links between different lines that connect all that are similar enough."""
     members = distinct.where("long").select("line", F.explode(F.array(*(F.col(x) for x in _BAND_NAMES))).alias("band"))
-    content = [F.count("*").alias("size"), F.min("line").alias("first"), F.max("line").alias("last")]
-    shared = members.groupBy("band").agg(*content, F.bit_xor(F.xxhash64("line")).alias("all")).where("first < last")
+    shared = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
+    together = cut(members.join(shared, "band"))
     # Close copies share several bands with the same lines; one of these is enough.
-    shared = shared.groupBy("size", "first", "last", "all").agg(F.min("band").alias("band"))
+    content = [F.min("line").alias("first"), F.max("line").alias("last"), F.bit_xor(F.xxhash64("line")).alias("all")]
+    different = together.groupBy("band", "size").agg(*content).groupBy("size", "first", "last", "all").agg(F.min("band").alias("band"))
     parts = F.ceil(F.col("size") / MAX_GROUP).cast("int").alias("parts")
-    met = cut(members.join(shared.select("band", parts), "band"))
+    met = cut(together.join(different.select("band"), "band").select("band", "line", parts))
     wanted = cut(met.select("line").distinct())
-    texts = lines.select("line", "words").join(hinted(wanted, wanted.count()), "line").dropDuplicates(["line"])
+    found = F.broadcast(wanted) if wanted.count() <= BROADCAST_LINES else wanted
+    texts = lines.select("line", "words").join(found, "line").dropDuplicates(["line"])
     # A large band is cut into parts, and each pair of parts meets in a task of its own.
     dealt = (
         met.withColumn("part", F.pmod(F.xxhash64("line"), F.col("parts")).cast("int"))
