@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creaseflow.llm import (
+    collocations,
     decontamination,
     html_text,
     language,
@@ -20,6 +21,7 @@ from creaseflow.llm import (
     token_counts,
     token_files,
     toxicity,
+    vector_search,
 )
 from creaseflow.session import run_dir
 from creaseflow.sources.tables import table_path
@@ -96,3 +98,13 @@ def token_totals(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text without lines that stand elsewhere too, and how many were removed."""
     return line_dedup.remove_repeated_lines(_read(spark, folder, "documents").select("doc_id", "text"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 rows nearest to every twentieth vector, by inner product."""
+    return vector_search.nearest(_read(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.mine(_read(spark, folder, "documents"))
