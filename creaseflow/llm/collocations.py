@@ -6,6 +6,10 @@ further columns and an empty word beyond a piece's end.  Every shorter phrase is
 prefix of such windows, so one ROLLUP over the counted windows gives the counts of
 all phrases; no shorter windows are ever made.
 
+Most windows of a corpus occur once, so their shuffle decides the cost.  Each task
+counts the windows of its texts and sends them as lines of text, sorted and grouped
+by their first word, which takes about a fifth of the room of a row for each window.
+
 A phrase is scored by its weakest cut: how often it occurs, squared, against the
 product of the counts of its two parts.  Phrases that mostly occur inside a longer
 one are dropped.
@@ -16,32 +20,79 @@ group ``und``; a repeated document counts each time; empty tables give an empty
 
 from __future__ import annotations
 
-from string import ascii_lowercase, ascii_uppercase
+from collections.abc import Iterator
+from zlib import crc32
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creaseflow.llm.common import cut
 
-PIECE_ENDS = ".,;:!?\n\x0b\x0c\r"
+PIECE_END = r"[.,;:!?\x0A-\x0D]"
 MIN_COUNT = 10
 MAX_WORDS = 3
 #: A phrase is dropped if a longer one around it has at least this share of its occurrences, in percent.
 CONTAINED_PERCENT = 50
 TOP = 2_000
-
-
-def _windows(docs: DataFrame, size: int) -> DataFrame:
-    """``lang``, ``w1`` ... : for each word, it and the words after it in its piece, as many as ``size``."""
-    breaks = "\n" * len(PIECE_ENDS)
-    plain = F.translate("text", ascii_uppercase + "\t" + PIECE_ENDS, ascii_lowercase + " " + breaks)
-    lang = F.coalesce("lang", F.lit("und")).alias("lang")
-    pieces = docs.select(lang, F.explode(F.split(plain, "\n")).alias("piece"))
-    words = pieces.select("lang", F.array_remove(F.split("piece", " "), "").alias("words"))
-    lead = [F.slice("words", k + 1, F.size("words")) for k in range(size)]
-    names = [f"w{k + 1}" for k in range(size)]
-    led = words.where(F.size("words") > 0).select("lang", F.inline(F.arrays_zip(*lead)).alias(*names))
-    return led.select("lang", *(F.coalesce(n, F.lit("")).alias(n) for n in names))
+#: Bytes of text whose windows are counted together in a task.
+CHUNK = 16 << 20
+#: Windows of one first word are spread over this many groups, by their second word.
+SPREAD = 16
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in slices of about ``CHUNK`` bytes of text, whole texts each."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
+        chunk = np.cumsum(sizes, dtype=np.int64) // CHUNK
+        starts = np.flatnonzero(np.r_[True, chunk[1:] != chunk[:-1]]) if len(chunk) else []
+        for start, end in zip(starts, [*starts[1:], len(chunk)], strict=True):
+            yield batch.slice(start, end - start)
+
+
+def _windows(batch: pa.RecordBatch, size: int) -> tuple[pa.Array, np.ndarray, list[np.ndarray]]:
+    """All words, and for each word of the texts its language and the codes of its window."""
+    text = pc.ascii_lower(pc.fill_null(batch.column("text"), ""))
+    marked = pc.binary_join_element_wise(pc.replace_substring_regex(text, PIECE_END, " \n "), "\n", " ")
+    split = pc.split_pattern_regex(marked, "[ \t]+")
+    coded = split.flatten().dictionary_encode()
+    words, code = coded.dictionary, coded.indices.to_numpy().astype(np.int64)
+    lang = np.repeat(np.arange(len(batch)), split.value_lengths().to_numpy())
+    real = code != words.index("").as_py()
+    code, lang = code[real], lang[real]
+    end = words.index("\n").as_py()
+    columns, ended = [code], code == end
+    for k in range(1, size):
+        following = np.r_[code[k:], np.full(min(k, len(code)), end)]
+        ended = ended | (following == end)
+        columns.append(np.where(ended, end, following))
+    starts = code != end
+    return pc.if_else(pc.equal(words, "\n"), "", words), lang[starts], [c[starts] for c in columns]
+
+
+def _count(batch: pa.RecordBatch, size: int) -> pa.RecordBatch:
+    """One row for each language, first word and part: its windows as lines of the other words and their count."""
+    words, row, columns = _windows(batch, size)
+    langs = batch.column("lang").dictionary_encode()
+    lang = langs.indices.to_numpy()[row].astype(np.int64)
+    part = np.array([crc32(w) % SPREAD for w in words.cast(pa.binary()).to_pylist()], dtype=np.int64)
+    group = (lang * len(words) + columns[0]) * SPREAD + part[columns[1]]
+    key = group
+    for column in columns[1:]:
+        key = np.unique(key, return_inverse=True)[1] * len(words) + column
+    _, at, counts = np.unique(key, return_index=True, return_counts=True)
+    rest = [words.take(pa.array(c[at])) for c in columns[1:]]
+    lines = pc.binary_join_element_wise(*rest, pa.array(counts).cast(pa.string()), " ")
+    first = np.flatnonzero(np.r_[True, group[at][1:] != group[at][:-1]]) if len(at) else np.zeros(0, dtype=np.int64)
+    joined = pc.binary_join(pa.ListArray.from_arrays(np.r_[first, len(at)].astype(np.int32), lines), "\n")
+    at = at[first]
+    return pa.RecordBatch.from_arrays(
+        [langs.dictionary.take(pa.array(lang[at])), words.take(pa.array(columns[0][at])), pa.array(part[columns[1][at]]), joined],
+        names=["lang", "w1", "part", "windows"],
+    )
 
 
 def phrase_counts(docs: DataFrame, max_words: int = MAX_WORDS, min_count: int = MIN_COUNT) -> DataFrame:
@@ -49,9 +100,26 @@ def phrase_counts(docs: DataFrame, max_words: int = MAX_WORDS, min_count: int =
 
     The row with no words holds the number of all words of the language.
     """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in _chunks(batches):
+            yield _count(chunk, max_words)
+
     names = [f"w{k + 1}" for k in range(max_words)]
-    counted = _windows(docs, max_words).groupBy("lang", *names).agg(F.count("*").alias("n"))
-    summed = counted.rollup("lang", *names).agg(F.sum("n").alias("a"), F.grouping_id().alias("level"))
+    texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
+    sent = texts.mapInArrow(run, "lang string, w1 string, part long, windows string").repartition("lang", "w1", "part")
+    line = F.split("line", " ")
+    windows = sent.select("lang", "w1", "part", F.explode(F.split("windows", "\n")).alias("line")).select(
+        "lang", "w1", "part", *(line[k].alias(n) for k, n in enumerate(names[1:])), line[max_words - 1].cast("long").alias("n")
+    )
+    # All windows with the same first two words are in one partition, so these sums shuffle nothing.
+    counted = windows.groupBy("lang", "w1", "part", *names[1:]).agg(F.sum("n").alias("n"))
+    for k in reversed(range(1, max_words)):
+        # What is too rare to be a phrase counts for its prefixes only.
+        of_prefix = F.sum("n").over(Window.partitionBy("lang", "w1", "part", *names[1 : k + 1]))
+        counted = counted.withColumn(f"often{k}", (of_prefix if k < max_words - 1 else F.col("n")) >= min_count)
+    frequent = [F.when(F.col(f"often{k}"), F.col(names[k])).otherwise("").alias(names[k]) for k in range(1, max_words)]
+    summed = counted.select("lang", "w1", *frequent, "n").rollup("lang", *names).agg(F.sum("n").alias("a"), F.grouping_id().alias("level"))
     # At level 2**k - 1 the last k words are summed over; a prefix that ends in an empty word is no phrase.
     n_words = max_words - F.bit_count("level")
     last = F.element_at(F.array(F.lit("-"), *names), (F.col("n_words") + 1).cast("int"))
