@@ -7,8 +7,8 @@ prefix of such windows, so one ROLLUP over the counted windows gives the counts
 all phrases; no shorter windows are ever made.
 
 Most windows of a corpus occur once, so their shuffle decides the cost.  Each task
-counts the windows of its texts and sends them as lines of text, sorted and grouped
-by their first word, which takes about a fifth of the room of a row for each window.
+counts the windows of its texts and sends them as sorted lines of text, many to a row, which
+takes about a third of the room of a row for each window.
 
 A phrase is scored by its weakest cut: how often it occurs, squared, against the
 product of the counts of its two parts.  Phrases that mostly occur inside a longer
@@ -38,9 +38,9 @@ MAX_WORDS = 3
 CONTAINED_PERCENT = 50
 TOP = 2_000
 #: Bytes of text whose windows are counted together in a task.
-CHUNK = 16 << 20
-#: Windows of one first word are spread over this many groups, by their second word.
-SPREAD = 16
+CHUNK = 4 << 20
+#: Groups that windows are dealt into by their first word; those of one word go to ``SPREAD`` groups, by the second.
+PARTS, SPREAD = 4096, 16
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,25 +74,23 @@ def _windows(batch: pa.RecordBatch, size: int) -> tuple[pa.Array, np.ndarray, li
 
 
 def _count(batch: pa.RecordBatch, size: int) -> pa.RecordBatch:
-    """One row for each language, first word and part: its windows as lines of the other words and their count."""
+    """One row for each language and part: its windows as lines of their words and count."""
     words, row, columns = _windows(batch, size)
     langs = batch.column("lang").dictionary_encode()
     lang = langs.indices.to_numpy()[row].astype(np.int64)
-    part = np.array([crc32(w) % SPREAD for w in words.cast(pa.binary()).to_pylist()], dtype=np.int64)
-    group = (lang * len(words) + columns[0]) * SPREAD + part[columns[1]]
-    key = group
-    for column in columns[1:]:
-        key = np.unique(key, return_inverse=True)[1] * len(words) + column
+    hashed = np.array([crc32(w) for w in words.cast(pa.binary()).to_pylist()], dtype=np.int64)
+    part = (hashed[columns[0]] + hashed[columns[1]] % SPREAD) % PARTS
+    group = key = lang * PARTS + part
+    for column in columns:
+        key = key * len(words) + column
+        if column is not columns[-1]:
+            key = np.unique(key, return_inverse=True)[1]
     _, at, counts = np.unique(key, return_index=True, return_counts=True)
-    rest = [words.take(pa.array(c[at])) for c in columns[1:]]
-    lines = pc.binary_join_element_wise(*rest, pa.array(counts).cast(pa.string()), " ")
-    first = np.flatnonzero(np.r_[True, group[at][1:] != group[at][:-1]]) if len(at) else np.zeros(0, dtype=np.int64)
+    lines = pc.binary_join_element_wise(*(words.take(pa.array(c[at])) for c in columns), pa.array(counts).cast(pa.string()), " ")
+    first = np.flatnonzero(np.r_[True, np.diff(group[at]) != 0]) if len(at) else np.zeros(0, dtype=np.int64)
     joined = pc.binary_join(pa.ListArray.from_arrays(np.r_[first, len(at)].astype(np.int32), lines), "\n")
     at = at[first]
-    return pa.RecordBatch.from_arrays(
-        [langs.dictionary.take(pa.array(lang[at])), words.take(pa.array(columns[0][at])), pa.array(part[columns[1][at]]), joined],
-        names=["lang", "w1", "part", "windows"],
-    )
+    return pa.RecordBatch.from_arrays([langs.dictionary.take(pa.array(lang[at])), pa.array(part[at]), joined], names=["lang", "part", "windows"])
 
 
 def phrase_counts(docs: DataFrame, max_words: int = MAX_WORDS, min_count: int = MIN_COUNT) -> DataFrame:
@@ -107,16 +105,16 @@ def phrase_counts(docs: DataFrame, max_words: int = MAX_WORDS, min_count: int =
 
     names = [f"w{k + 1}" for k in range(max_words)]
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    sent = texts.mapInArrow(run, "lang string, w1 string, part long, windows string").repartition("lang", "w1", "part")
+    sent = texts.mapInArrow(run, "lang string, part long, windows string").repartition("lang", "part")
     line = F.split("line", " ")
-    windows = sent.select("lang", "w1", "part", F.explode(F.split("windows", "\n")).alias("line")).select(
-        "lang", "w1", "part", *(line[k].alias(n) for k, n in enumerate(names[1:])), line[max_words - 1].cast("long").alias("n")
+    windows = sent.select("lang", "part", F.explode(F.split("windows", "\n")).alias("line")).select(
+        "lang", "part", *(line[k].alias(n) for k, n in enumerate(names)), line[max_words].cast("long").alias("n")
     )
     # All windows with the same first two words are in one partition, so these sums shuffle nothing.
-    counted = windows.groupBy("lang", "w1", "part", *names[1:]).agg(F.sum("n").alias("n"))
+    counted = windows.groupBy("lang", "part", *names).agg(F.sum("n").alias("n"))
     for k in reversed(range(1, max_words)):
         # What is too rare to be a phrase counts for its prefixes only.
-        of_prefix = F.sum("n").over(Window.partitionBy("lang", "w1", "part", *names[1 : k + 1]))
+        of_prefix = F.sum("n").over(Window.partitionBy("lang", "part", *names[: k + 1]))
         counted = counted.withColumn(f"often{k}", (of_prefix if k < max_words - 1 else F.col("n")) >= min_count)
     frequent = [F.when(F.col(f"often{k}"), F.col(names[k])).otherwise("").alias(names[k]) for k in range(1, max_words)]
     summed = counted.select("lang", "w1", *frequent, "n").rollup("lang", *names).agg(F.sum("n").alias("a"), F.grouping_id().alias("level"))
