@@ -133,6 +133,12 @@ def _exact_score(a: Column, left: Column, right: Column) -> Column:
     return F.call_function("div", F.lit(1_000_000).cast("decimal(7,0)") * (a * a), left * right)
 
 
+def _first(phrases: DataFrame, keys: list, top: int) -> DataFrame:
+    """The ``top`` phrases of each group, with their ``rank``; used on parts of a language first, as one may hold most phrases."""
+    order = Window.partitionBy(*keys).orderBy(F.col("score").desc(), F.col("a").desc(), "phrase")
+    return phrases.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= top)
+
+
 def mine(
     docs: DataFrame, max_words: int = MAX_WORDS, min_count: int = MIN_COUNT,
     contained_percent: int = CONTAINED_PERCENT, top: int = TOP,
@@ -168,7 +174,6 @@ def mine(
         F.coalesce(100 * F.col("longer") < contained_percent * F.col("a"), F.lit(True))
     )
     named = kept.select("lang", F.array_join("phrase", " ").alias("phrase"), "a", "cut.*")
-    order = Window.partitionBy("lang").orderBy(F.col("score").desc(), F.col("a").desc(), "phrase")
-    best = named.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= top)
+    best = _first(_first(named, ["lang", F.pmod(F.xxhash64("phrase"), F.lit(PARTS))], top), ["lang"], top)
     totals = counts.where("n_words = 0").select("lang", F.col("a").alias("n"))
     return best.join(totals, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
