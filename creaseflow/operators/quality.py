@@ -616,6 +616,11 @@ def check_formulas(summaries: dict[str, DataFrame]) -> DataFrame:
     return union_all([inn, team, bat, bowl, match])
 
 
+def _from_source_runs(column: str) -> bool:
+    """Runs, margins and rates of runs are as good as the feed: a negative one is a slip of the source."""
+    return any(word in column for word in ("runs", "run_rate", "margin", "economy", "strike_rate", "average", "boundary_percentage"))
+
+
 def row_constraints(table: str) -> list[Rule]:
     """CHECKs of one summary table that compare columns with each other; null operands pass."""
     c = F.col
@@ -636,8 +641,9 @@ def row_constraints(table: str) -> list[Rule]:
             Rule("check:runs_add_up", count_if(c("total_runs") != c("batsman_runs") + c("extra_runs")), "WARN"),
         ],
         "team_season_summary": [
+            # a match with a result outside the four known ones is none of them
             Rule("check:outcomes_add_up",
-                 count_if(c("matches_played") != c("wins") + c("losses") + c("ties") + c("no_results"))),
+                 count_if(c("matches_played") != c("wins") + c("losses") + c("ties") + c("no_results")), "WARN"),
             Rule("check:decided_add_up", count_if(c("decided_matches") != c("wins") + c("losses"))),
         ],
         "batting_summary": [
@@ -657,7 +663,8 @@ def check_table_constraints(summaries: dict[str, DataFrame]) -> DataFrame:
     A CHECK passes on null, as in SQL.  Primary keys, foreign keys and CHECKs
     FAIL; a NOT NULL violation outside the key is a WARN, because such nulls
     (a malformed source date, a rate over an empty denominator) are kept on
-    purpose and reported rather than repaired.
+    purpose and reported rather than repaired.  So is a CHECK that only values of
+    the source can break (an unknown result, negative runs).
     """
     parts = []
     for name, df in summaries.items():
@@ -670,11 +677,10 @@ def check_table_constraints(summaries: dict[str, DataFrame]) -> DataFrame:
                 bad = F.col(f.name) < 0
                 if f.name.endswith("_percentage"):
                     bad = bad | (F.col(f.name) > 100)
-                rs.append(Rule(f"check:{f.name}", count_if(bad)))
+                rs.append(Rule(f"check:{f.name}", count_if(bad), "WARN" if _from_source_runs(f.name) else "FAIL"))
         if name == "match_summary":
-            rs.append(Rule("check:result", count_if(F.col("result").isNotNull() & ~F.col("result").isin(rules.RESULTS))))
-            rs.append(Rule("check:super_over",
-                           count_if(F.col("super_over").isNotNull() & ~F.col("super_over").isin(rules.SUPER_OVER_FLAGS))))
+            rs.append(Rule("check:result", count_if(~F.col("result").isin(rules.RESULTS)), "WARN"))
+            rs.append(Rule("check:super_over", count_if(~F.col("super_over").isin(rules.SUPER_OVER_FLAGS)), "WARN"))
         rep = run_rules(df, rs + row_constraints(name))
         parts.append(rep.select(F.lit(name).alias("table_name"),
                                 F.split("check_name", ":")[0].alias("constraint_type"),
@@ -739,19 +745,27 @@ def downgrade(report: DataFrame, checks: list[str], to: str = "WARN") -> DataFra
 SOURCE_DEFECTS = [
     "match_type", "result", "extras_type", "dismissal_kind", "is_wicket", "match_date_not_null",
     "runs_non_negative", "total_equals_parts", "wicket_has_player", "wicket_has_kind",
-    "player_implies_wicket", "no_dismissal_without_wicket",
+    "player_implies_wicket", "no_dismissal_without_wicket", "city_standard_not_null", "season_label_known",
 ]
 
 
-def clean_layer_gate(raw_deliveries: DataFrame, clean_matches: DataFrame, clean_deliveries: DataFrame,
-                     aliases: DataFrame, fills: DataFrame) -> DataFrame:
+def rows_kept(raw: DataFrame, clean: DataFrame, raw_key: list[str], name: str) -> DataFrame:
+    """How far the clean rows are from one for every key that the source sent."""
+    sent = raw.select(*raw_key).distinct().agg(F.count(F.lit(1)).alias("sent"))
+    row = side_by_side(sent, clean.agg(F.count(F.lit(1)).alias("kept")))
+    return from_row(row.select(F.abs(F.col("sent") - F.col("kept")).alias("lost")), [(name, "lost", "FAIL")])
+
+
+def clean_layer_gate(raw_matches: DataFrame, raw_deliveries: DataFrame, clean_matches: DataFrame,
+                     clean_deliveries: DataFrame, aliases: DataFrame, fills: DataFrame,
+                     seasons: list[str] | None = None) -> DataFrame:
     """The pre-save gate over the clean layer (category, check_name, issue_count, status).
 
-    FAIL (blocking): unique keys, participating teams present, winners and toss
-    winners among the participants (a null toss winner is tolerated here; the
-    full audit reports it), every delivery belonging to a match, alias maps and
-    city fills applied, legality flags consistent.  WARN: the source defects in
-    ``SOURCE_DEFECTS``.
+    FAIL (blocking): unique keys, one clean row for every match and ball sent,
+    participating teams present, winners and toss winners among the participants
+    (a null toss winner is tolerated here; the full audit reports it), every
+    delivery belonging to a match, alias maps and city fills applied, legality
+    flags consistent.  WARN: the source defects in ``SOURCE_DEFECTS``.
     """
     keys = check_keys({
         "matches_clean": (clean_matches, ["match_id"]),
@@ -763,6 +777,7 @@ def clean_layer_gate(raw_deliveries: DataFrame, clean_matches: DataFrame, clean_
         Rule("participating_teams_present",
              count_if(F.col("team1_standard").isNull()) + count_if(F.col("team2_standard").isNull())),
         Rule("match_date_not_null", count_if(F.col("match_date").isNull())),
+        Rule("season_label_known", _outside("season_standard", seasons or rules.SEASON_LABELS)),
     ] + [r for r in match_domain_rules() if r.name in ("match_type", "result")]
     delivery_rules = legality_rules() + delivery_domain_rules() + arithmetic_rules() + wicket_rules()
     delivery_rules = [r for r in delivery_rules if r.name != "wicket_flag_binary"]
@@ -771,6 +786,8 @@ def clean_layer_gate(raw_deliveries: DataFrame, clean_matches: DataFrame, clean_
     refs = run_rules(orphans, [Rule("every_delivery_has_a_match", F.count(F.lit(1)))])
     report = union_all([
         with_category(keys, "keys"),
+        with_category(rows_kept(raw_matches, clean_matches, ["id"], "every_match_kept_once"), "rows"),
+        with_category(rows_kept(raw_deliveries, clean_deliveries, DELIVERY_KEY, "every_delivery_kept_once"), "rows"),
         with_category(run_rules(clean_matches, match_rules), "matches"),
         with_category(run_rules(clean_deliveries, delivery_rules), "deliveries"),
         with_category(refs, "references"),
@@ -799,7 +816,7 @@ def summary_rules(name: str, df: DataFrame, nullable: dict[str, list[str]] | Non
             bad = F.col(f.name) < 0
             if f.name.endswith("_percentage"):
                 bad = bad | (F.col(f.name) > 100)
-            out.append(Rule(f"{name}.{f.name}.in_range", count_if(bad)))
+            out.append(Rule(f"{name}.{f.name}.in_range", count_if(bad), "WARN" if _from_source_runs(f.name) else "FAIL"))
     formulas = {
         "innings_summary": [("run_rate", safe_rate("total_runs", "legal_balls", 6))],
         "team_season_summary": [("win_percentage", safe_rate("wins", "decided_matches", 100)),
@@ -867,9 +884,16 @@ class GateFailed(RuntimeError):
     """Raised when a gate reports at least one FAIL."""
 
 
-def raise_on_fail(report: DataFrame, what: str) -> DataFrame:
-    """Run the report once (it is small) and raise if any row is FAIL."""
-    rows = report.filter(F.col("status") == "FAIL").collect()
+def raise_on_fail(report: DataFrame, what: str, max_defects: int | None = None) -> DataFrame:
+    """Raise if any row of the report is FAIL, or a WARN counts more than ``max_defects`` rows.
+
+    The report is written once to the checkpoint folder and returned from there.
+    """
+    report = report.checkpoint()
+    stops = F.col("status") == "FAIL"
+    if max_defects is not None:
+        stops = stops | ((F.col("status") == "WARN") & (F.col("issue_count") > max_defects))
+    rows = report.filter(stops).collect()
     if rows:
         names = ", ".join(f"{r['check_name']}={r['issue_count']}" for r in rows)
         raise GateFailed(f"{what} failed: {names}")

@@ -156,14 +156,14 @@ def team_season_summary(matches: DataFrame, innings: DataFrame) -> DataFrame:
     return _conform(t, schemas.TEAM_SEASON_SUMMARY)
 
 
-def batting_summary(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """One row per (season, batter): runs, balls faced, boundaries, dismissals, rates.
+def batting_totals(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """One row per season and player who batted or was dismissed: sums that add up over sets of matches.
 
     One pass over the deliveries: each ball yields a record for its batter and,
     when it dismisses someone (retired hurt excepted), a record for the
     dismissed player, who may be the non-striker.  Both are aggregated per
     (season, match, player) on the match partitioning, so the deliveries are
-    shuffled once; a player dismissed but never batting that season gets no row.
+    shuffled once.
     """
     d = deliveries_with_season(matches, deliveries).filter(F.col("season").isNotNull())
     legal = F.col("is_legal_delivery")
@@ -188,13 +188,16 @@ def batting_summary(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
         sum_long("r.faced").alias("balls_faced"), sum_long("r.fours").alias("fours"),
         sum_long("r.sixes").alias("sixes"), sum_long("r.dots").alias("dot_balls"), sum_long("r.out").alias("outs"),
     )
-    b = per_match.groupBy("season", "batter").agg(
+    return per_match.groupBy("season", "batter").agg(
         count_if(F.col("batted") > 0).alias("matches"),
-        sum_long("batted").alias("__batted"),
-        *[sum_long(c).alias(c) for c in ["runs", "balls_faced", "fours", "sixes", "dot_balls"]],
+        *[sum_long(c).alias(c) for c in ["batted", "runs", "balls_faced", "fours", "sixes", "dot_balls"]],
         sum_long("outs").alias("dismissals"),
-    ).filter(F.col("__batted") > 0)
-    b = b.withColumn("boundary_runs", 4 * F.col("fours") + 6 * F.col("sixes"))
+    )
+
+
+def batting_from_totals(totals: DataFrame) -> DataFrame:
+    """The batting summary of summed counts; a player dismissed but never batting that season gets no row."""
+    b = totals.filter(F.col("batted") > 0).withColumn("boundary_runs", 4 * F.col("fours") + 6 * F.col("sixes"))
     b = b.withColumns({
         "strike_rate": safe_rate("runs", "balls_faced", 100),
         "batting_average": safe_rate("runs", "dismissals"),
@@ -204,8 +207,16 @@ def batting_summary(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
     return _conform(b, schemas.BATTING_SUMMARY)
 
 
-def bowling_summary(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """One row per (season, bowler): legal balls, runs conceded, credited wickets, rates."""
+def batting_summary(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """One row per (season, batter): runs, balls faced, boundaries, dismissals, rates."""
+    return batting_from_totals(batting_totals(matches, deliveries))
+
+
+BOWLING_COUNTS = ["legal_balls", "runs_conceded", "wickets", "dot_balls", "wides", "no_balls"]
+
+
+def bowling_totals(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """One row per season and bowler: sums that add up over sets of matches."""
     d = deliveries_with_season(matches, deliveries)
     legal = F.col("is_legal_delivery")
     keyed = F.col("season").isNotNull() & F.col("bowler").isNotNull()
@@ -217,13 +228,21 @@ def bowling_summary(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
         count_if(flags.is_wide()).alias("wides"),
         count_if(flags.is_no_ball()).alias("no_balls"),
     )
-    cols = ["legal_balls", "runs_conceded", "wickets", "dot_balls", "wides", "no_balls"]
-    b = per_match.groupBy("season", "bowler").agg(
-        F.count(F.lit(1)).alias("matches"), *[sum_long(c).alias(c) for c in cols]
+    return per_match.groupBy("season", "bowler").agg(
+        F.count(F.lit(1)).alias("matches"), *[sum_long(c).alias(c) for c in BOWLING_COUNTS]
     )
-    b = b.withColumns({
+
+
+def bowling_from_totals(totals: DataFrame) -> DataFrame:
+    """The bowling summary of summed counts."""
+    b = totals.withColumns({
         "overs_bowled": F.col("legal_balls") / F.lit(6.0),
         "economy_rate": safe_rate("runs_conceded", "legal_balls", 6),
         "dot_ball_percentage": safe_rate("dot_balls", "legal_balls", 100),
     })
     return _conform(b, schemas.BOWLING_SUMMARY)
+
+
+def bowling_summary(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """One row per (season, bowler): legal balls, runs conceded, credited wickets, rates."""
+    return bowling_from_totals(bowling_totals(matches, deliveries))

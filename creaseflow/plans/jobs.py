@@ -533,7 +533,7 @@ def check_outcomes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_data_loss(spark: SparkSession, root: str) -> DataFrame:
-    layers = _stored_layers(spark, root)
+    layers = _layers(spark, root).checkpointed_clean()
     return quality.check_data_loss(layers.raw_matches, layers.raw_deliveries,
                                    layers.clean_matches, layers.clean_deliveries)
 
@@ -565,9 +565,9 @@ def check_baselines(spark: SparkSession, root: str, expected: dict[str, str] | N
 
 
 def clean_layer_gate(spark: SparkSession, root: str) -> DataFrame:
-    layers = _stored_layers(spark, root)
-    return quality.clean_layer_gate(layers.raw_deliveries, layers.clean_matches, layers.clean_deliveries,
-                                    layers.label_aliases, layers.city_fills)
+    layers = _layers(spark, root).checkpointed_clean()
+    return quality.clean_layer_gate(layers.raw_matches, layers.raw_deliveries, layers.clean_matches,
+                                    layers.clean_deliveries, layers.label_aliases, layers.city_fills)
 
 
 def clean_layer_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -578,7 +578,8 @@ def clean_layer_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def summary_gate(spark: SparkSession, root: str) -> DataFrame:
     layers = _stored_layers(spark, root)
-    return quality.summary_gate(layers.clean_matches, layers.clean_deliveries, layers.summaries())
+    gate = quality.summary_gate(layers.clean_matches, layers.clean_deliveries, layers.summaries())
+    return quality.raise_on_fail(gate, "summary gate")
 
 
 def validate_dashboard_sources(spark: SparkSession, root: str) -> DataFrame:
@@ -588,7 +589,7 @@ def validate_dashboard_sources(spark: SparkSession, root: str) -> DataFrame:
 
 def status_summary(spark: SparkSession, root: str) -> DataFrame:
     """PASS / WARN / FAIL counts of the row-level checks, one category per check."""
-    layers = _stored_layers(spark, root)
+    layers = _layers(spark, root).checkpointed_clean()
     lm, ld, rd = layers.clean_matches, layers.clean_deliveries, layers.raw_deliveries
     reports = {
         "check_participants": quality.check_participants(lm, ld),
@@ -617,8 +618,8 @@ def file_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     return fingerprints.file_fingerprints(spark, paths, baseline)
 
 
-def full_refresh(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    return pipeline.full_refresh(spark, root, target or run_dir(spark, "published"))
+def full_refresh(spark: SparkSession, root: str, target: str | None = None, max_defects: int | None = None) -> DataFrame:
+    return pipeline.full_refresh(spark, root, target or run_dir(spark, "published"), max_defects)
 
 
 def publish_summaries(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
@@ -635,9 +636,16 @@ def validate_published_tables(spark: SparkSession, root: str, target: str | None
     return pipeline.validate_published_tables(spark, layers, published.summaries())
 
 
-def run_named_query(spark: SparkSession, root: str, name: str | None = None, topic: str = "batting") -> DataFrame:
-    """Run one named query, or every query of a topic, as (query_name, row_json) rows."""
-    layers = _layers(spark, root)
+def run_named_query(spark: SparkSession, root: str, name: str | None = None, topic: str = "batting",
+                    target: str | None = None) -> DataFrame:
+    """Run one named query, or every query of a topic, as (query_name, row_json) rows.
+
+    The queries read the summaries published under ``target``; without one, they are published first.
+    """
+    if target is None:
+        target = run_dir(spark, "published")
+        full_refresh(spark, root, target)
+    layers = pipeline.published_layers(spark, root, target)
     frames = {name: named_queries.run_named_query(layers, name)} if name else \
         named_queries.run_topic(layers, topic)
     parts = [df.select(F.lit(n).alias("query_name"), F.to_json(F.struct(*df.columns)).alias("row_json"))

@@ -74,6 +74,14 @@ class Layers:
     def bowling_summary(self) -> DataFrame:
         return summaries.bowling_summary(self.clean_matches, self.clean_deliveries)
 
+    def checkpointed_clean(self) -> "Layers":
+        """The same layers with the clean layer checkpointed, for checks that never read a summary."""
+        ensure_checkpoint_dir(self.spark)
+        out = Layers(self.spark, self.root)
+        out.__dict__["clean_matches"] = self.clean_matches.checkpoint(eager=True)
+        out.__dict__["clean_deliveries"] = self.clean_deliveries.checkpoint(eager=True)
+        return out
+
     def checkpointed(self) -> "Layers":
         """The same layers with the clean layer and the summaries checkpointed.
 
@@ -82,13 +90,7 @@ class Layers:
         stored tables instead of re-deriving them from the raw feeds, and a lost
         executor recomputes from the checkpoint rather than from the raw data.
         """
-        ensure_checkpoint_dir(self.spark)
-        out = Layers(self.spark, self.root)
-        for name in ["raw_matches", "raw_deliveries", "ball_feed", "label_aliases", "city_fills"]:
-            if name in self.__dict__:
-                out.__dict__[name] = self.__dict__[name]
-        out.__dict__["clean_matches"] = self.clean_matches.checkpoint(eager=True)
-        out.__dict__["clean_deliveries"] = self.clean_deliveries.checkpoint(eager=True)
+        out = self.checkpointed_clean()
         out.__dict__["innings_summary"] = out.innings_summary.checkpoint(eager=True)
         for name in ["match_summary", "team_season_summary", "batting_summary", "bowling_summary"]:
             out.__dict__[name] = getattr(out, name).checkpoint(eager=True)

@@ -25,26 +25,32 @@ from creaseflow.operators import quality, summaries, views
 from creaseflow.operators.leaderboards import table_row_counts
 from creaseflow.plans.layers import Layers, PublishedLayers
 from creaseflow.plans.named_queries import QUERIES
+from creaseflow.session import ensure_checkpoint_dir
 from creaseflow.sources import fs
 from creaseflow.sources.versioned import VersionedStore
 
 SUMMARY_TABLES = list(schemas.SUMMARY_SCHEMAS)
 CLEAN_TABLES = list(schemas.CLEAN_SCHEMAS)
+REPORT_TABLE = "quality_report"
+#: Sums behind the batting summary, kept so that later loads can be added to them.
+TOTALS_TABLE = "batting_totals"
 
 
 class PublishRefused(RuntimeError):
     """The publish target holds objects this pipeline did not create."""
 
 
-def build_summaries(clean_matches: DataFrame, clean_deliveries: DataFrame) -> dict[str, DataFrame]:
-    innings = summaries.innings_summary(clean_matches, clean_deliveries)
-    return {
-        "match_summary": summaries.match_summary(clean_matches, innings),
-        "innings_summary": innings,
-        "team_season_summary": summaries.team_season_summary(clean_matches, innings),
-        "batting_summary": summaries.batting_summary(clean_matches, clean_deliveries),
-        "bowling_summary": summaries.bowling_summary(clean_matches, clean_deliveries),
-    }
+def stage_summaries(store: VersionedStore, version: str, matches: DataFrame, deliveries: DataFrame) -> dict[str, DataFrame]:
+    """Build the five summaries into a staged version; the innings come first, as matches and teams are summed from them."""
+    innings = store.stage_table(version, "innings_summary", summaries.innings_summary(matches, deliveries))
+    totals = store.stage_table(version, TOTALS_TABLE, summaries.batting_totals(matches, deliveries))
+    built = store.stage_many(version, {
+        "match_summary": summaries.match_summary(matches, innings),
+        "team_season_summary": summaries.team_season_summary(matches, innings),
+        "batting_summary": summaries.batting_from_totals(totals),
+        "bowling_summary": summaries.bowling_summary(matches, deliveries),
+    })
+    return {name: innings if name == "innings_summary" else built[name] for name in SUMMARY_TABLES}
 
 
 def guard_target(spark: SparkSession, target: str) -> VersionedStore:
@@ -79,6 +85,7 @@ def publish_summaries(spark: SparkSession, tables: dict[str, DataFrame], target:
 
     Returns one row per published table with its row count.
     """
+    ensure_checkpoint_dir(spark)
     store = guard_target(spark, target)
     version = store.next_version()
     staged = store.stage_many(version, {name: tables[name] for name in SUMMARY_TABLES})
@@ -87,54 +94,55 @@ def publish_summaries(spark: SparkSession, tables: dict[str, DataFrame], target:
         "check_name", F.when(F.col("status") == "PASS", 0).otherwise(1).cast("long").alias("issue_count"), "status")
     quality.raise_on_fail(constraints.unionByName(totals), "publish checks")
     store.commit(version, dict(record or {}, tables=SUMMARY_TABLES))
-    published = {name: store.read(name, schemas.SUMMARY_SCHEMAS[name]) for name in SUMMARY_TABLES}
-    register_views(spark, published)
-    return table_row_counts(published)
+    register_views(spark, staged)
+    return table_row_counts(staged)
 
 
 def published_layers(spark: SparkSession, root: str, target: str) -> PublishedLayers:
-    store = VersionedStore(spark, target)
-    version, _ = store.current()
-    if version == 0:
+    folder = VersionedStore(spark, target).folder()
+    if folder is None:
         raise FileNotFoundError(f"nothing published under {target}")
-    return PublishedLayers(spark, root, f"{target}/v{version:08d}")
-
+    return PublishedLayers(spark, root, folder)
 
-def stage_clean_layer(layers: Layers, store: VersionedStore, version: int) -> dict[str, DataFrame]:
-    """Write the clean layer into a staged (not yet visible) version, gate it, return it read back.
 
-    The gate runs over the written tables, so the clean layer is computed once;
-    a FAIL raises before anything is committed.
-    """
-    staged = store.stage_many(version, {"matches_clean": layers.clean_matches,
-                                        "deliveries_clean": layers.clean_deliveries})
-    gate = quality.clean_layer_gate(layers.raw_deliveries, staged["matches_clean"], staged["deliveries_clean"],
-                                    layers.label_aliases, layers.city_fills)
-    quality.raise_on_fail(gate, "clean layer gate")
-    return staged
-
-
-def full_refresh(spark: SparkSession, root: str, target: str) -> DataFrame:
+def full_refresh(spark: SparkSession, root: str, target: str, max_defects: int | None = None) -> DataFrame:
     """Clean, gate, summarise, validate and publish; returns row counts of every table written.
 
     Everything is staged in a new version folder first; only when every gate
     passes is the version committed.  If any gate fails, nothing is committed
     and the previously published version stays current.
+
+    Defects that come with the source rows (malformed dates, run slips, unknown
+    results, missing cities) don't stop the job: each is a WARN in the version's
+    ``quality_report`` with the number of rows it affects, unless that number
+    exceeds ``max_defects``.  Lost, invented or repeated rows, wrong mappings and
+    totals that don't reconcile always stop it.
     """
+    ensure_checkpoint_dir(spark)
     layers = Layers(spark, root)
     store = guard_target(spark, target)
     version = store.next_version()
-    clean = stage_clean_layer(layers, store, version)
-    built = build_summaries(clean["matches_clean"], clean["deliveries_clean"])
-    staged = store.stage_many(version, {name: built[name] for name in SUMMARY_TABLES})
-    gate = quality.summary_gate(clean["matches_clean"], clean["deliveries_clean"], staged)
-    quality.raise_on_fail(
-        gate.select("check_name", "issue_count", "status").unionByName(constraint_report(staged)), "summary gate")
-    store.commit(version, {"tables": CLEAN_TABLES + SUMMARY_TABLES})
-    written = {name: store.read(name, schemas.CLEAN_SCHEMAS[name]) for name in CLEAN_TABLES}
-    written.update({name: store.read(name, schemas.SUMMARY_SCHEMAS[name]) for name in SUMMARY_TABLES})
-    register_views(spark, {n: written[n] for n in SUMMARY_TABLES})
-    return table_row_counts(written)
+    # The gates run over the written tables, so every layer is computed once.
+    clean = store.stage_many(version, {"matches_clean": layers.clean_matches, "deliveries_clean": layers.clean_deliveries})
+    matches, deliveries = clean["matches_clean"], clean["deliveries_clean"]
+    gate = quality.clean_layer_gate(layers.raw_matches, layers.raw_deliveries, matches, deliveries,
+                                    layers.label_aliases, layers.city_fills)
+    cleaned = quality.raise_on_fail(gate, "clean layer gate", max_defects)
+
+    staged = stage_summaries(store, version, matches, deliveries)
+    gate = quality.summary_gate(matches, deliveries, staged).unionByName(
+        quality.with_category(constraint_report(staged), "constraints"))
+    summarised = quality.raise_on_fail(gate, "summary gate", max_defects)
+    store.stage_table(version, REPORT_TABLE, cleaned.unionByName(summarised).coalesce(1))
+    store.commit(version, {"tables": CLEAN_TABLES + SUMMARY_TABLES, "loads": [version]})
+    register_views(spark, staged)
+    return table_row_counts({**clean, **staged})
+
+
+def defects(spark: SparkSession, target: str) -> DataFrame:
+    """The source defects of the published version: (category, check_name, issue_count), most frequent first."""
+    report = VersionedStore(spark, target).read(REPORT_TABLE)
+    return report.filter("status = 'WARN'").select("category", "check_name", "issue_count").orderBy(F.desc("issue_count"), "check_name")
 
 
 def validate_published_tables(spark: SparkSession, layers: Layers, published: dict[str, DataFrame],
@@ -174,8 +182,10 @@ def validate_published_tables(spark: SparkSession, layers: Layers, published: di
                     F.lit(None).cast("long").alias("expected"), "actual")
             for name in QUERIES]
     out = out.unionByName(quality.union_all(runs))
-    return out.withColumn("status", F.when(F.col("expected").isNull(), "PASS")
-                          .when(F.col("expected") == F.col("actual"), "PASS").otherwise("FAIL"))
+    unknown = F.col("expected").isNull() & (F.col("category") != "named_queries")
+    return out.withColumn("status", F.when(unknown, "WARN")
+                          .when(F.col("expected") == F.col("actual"), "PASS")
+                          .when(F.col("category") == "named_queries", "PASS").otherwise("FAIL"))
 
 
 class PublishedLayersView(Layers):
@@ -244,15 +254,14 @@ def validate_dashboard_sources(spark: SparkSession, layers: Layers, tables: dict
     blanks = quality.check_blank_strings(tables).select(
         F.concat_ws(".", "table_name", "column_name").alias("check_name"), "issue_count", "status")
     counts = table_row_counts(tables)
+    expected = F.lit(None).cast("long")
+    if expected_rows:
+        expected = F.element_at(F.create_map(*[F.lit(x) for kv in expected_rows.items() for x in kv]), F.col("table_name"))
+    # rows too many or too few; with nothing expected the count itself is shown as a WARN
     anchors = counts.select(
         F.col("table_name").alias("check_name"),
-        F.col("row_count").alias("issue_count"),
-        F.lit("PASS").alias("status"))
-    if expected_rows:
-        exp = F.create_map(*[F.lit(x) for kv in expected_rows.items() for x in kv])
-        diff = F.abs(F.col("row_count") - F.element_at(exp, F.col("table_name")))
-        anchors = counts.select(F.col("table_name").alias("check_name"), F.coalesce(diff, F.lit(0)).cast("long")
-                                .alias("issue_count")).withColumn("status", quality.status(F.col("issue_count")))
+        F.coalesce(F.abs(F.col("row_count") - expected), F.col("row_count")).cast("long").alias("issue_count"),
+        F.when(expected.isNull(), "WARN").when(F.col("row_count") == expected, "PASS").otherwise("FAIL").alias("status"))
     return quality.union_all([
         quality.with_category(declared, "schemas"),
         quality.with_category(blanks, "blank_strings"),

@@ -161,17 +161,24 @@ def test_city_fills_and_conflicts(spark):
     assert [(r.venue, r.city_count, r.cities) for r in conflicts] == [("Ground A", 2, ["Alpha", "Gamma"])]
 
 
-def test_gate_raises_on_fail(spark):
+def test_gate_raises_on_fail(spark, scratch):
     import pytest
 
-    m, d = clean(spark, [dict(match_type="Exhibition", date="2012-02-30")])
-    gate = quality.clean_layer_gate(one_over(spark), m, d, aliases(spark), fills(spark))
+    spark.sparkContext.setCheckpointDir(scratch)
+    rows = [dict(match_type="Exhibition", date="2012-02-30")]
+    m, d = clean(spark, rows)
+    gate = quality.clean_layer_gate(matches(spark, rows), one_over(spark), m, d, aliases(spark), fills(spark))
     # source defects are reported but do not block
     statuses_ = {r.check_name: r.status for r in gate.collect()}
     assert statuses_["match_type"] == "WARN" and statuses_["match_date_not_null"] == "WARN"
-    quality.raise_on_fail(gate, "clean layer gate")
+    quality.raise_on_fail(gate, "clean layer gate", max_defects=1)
+    with pytest.raises(quality.GateFailed, match="match_type=1"):
+        quality.raise_on_fail(gate, "clean layer gate", max_defects=0)
+    lost = quality.clean_layer_gate(matches(spark, rows), one_over(spark), m, d.filter("ball <> 3"), aliases(spark), fills(spark))
+    with pytest.raises(quality.GateFailed, match="every_delivery_kept_once=1"):
+        quality.raise_on_fail(lost, "clean layer gate")
     m, d = clean(spark, [dict(winner="Greens")])
-    gate = quality.clean_layer_gate(one_over(spark), m, d, aliases(spark), fills(spark))
-    with pytest.raises(quality.GateFailed):
+    gate = quality.clean_layer_gate(matches(spark, rows), one_over(spark), m, d, aliases(spark), fills(spark))
+    with pytest.raises(quality.GateFailed, match="winner_is_participant=1"):
         quality.raise_on_fail(gate, "clean layer gate")
     assert set(schemas.CLEAN_SCHEMAS) == {"matches_clean", "deliveries_clean"}

@@ -53,7 +53,8 @@ def test_publish_refuses_foreign_target(spark, data_dir, scratch):
 
 def test_validate_published_tables(spark, data_dir):
     report = jobs.validate_published_tables(spark, f"{data_dir}/sf0.001")
-    assert report.filter(F.col("status") != "PASS").count() == 0
+    assert {r.category for r in report.filter(F.col("status") != "PASS").collect()} == {"row_counts", "anchors"}
+    assert report.filter(F.col("status") == "FAIL").count() == 0  # without expected values these are WARN
     assert report.filter(F.col("category") == "named_queries").count() >= 30
 
 
