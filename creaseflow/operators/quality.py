@@ -641,9 +641,11 @@ def row_constraints(table: str) -> list[Rule]:
             Rule("check:runs_add_up", count_if(c("total_runs") != c("batsman_runs") + c("extra_runs")), "WARN"),
         ],
         "team_season_summary": [
-            # a match with a result outside the four known ones is none of them
             Rule("check:outcomes_add_up",
-                 count_if(c("matches_played") != c("wins") + c("losses") + c("ties") + c("no_results")), "WARN"),
+                 count_if(c("matches_played") < c("wins") + c("losses") + c("ties") + c("no_results"))),
+            # a match with a result outside the four known ones is none of them
+            Rule("check:outcomes_known",
+                 count_if(c("matches_played") > c("wins") + c("losses") + c("ties") + c("no_results")), "WARN"),
             Rule("check:decided_add_up", count_if(c("decided_matches") != c("wins") + c("losses"))),
         ],
         "batting_summary": [

@@ -11,11 +11,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creaseflow.operators import dashboard, exploration, feed, profiling, quality, views
+from creaseflow.operators import (
+    alias_suggestions,
+    chase,
+    dashboard,
+    exploration,
+    feed,
+    profiling,
+    quality,
+    ratings,
+    scorecards,
+    views,
+)
 from creaseflow.operators import leaderboards as lb
 from creaseflow.plans import named_queries, pipeline
 from creaseflow.plans.layers import Layers
-from creaseflow.session import run_dir
+from creaseflow.session import ensure_checkpoint_dir, run_dir
 from creaseflow.sources import fingerprints
 from creaseflow.sources.tables import table_path
 from creaseflow.streaming import ingest, live, upsert
@@ -609,12 +620,50 @@ def status_summary(spark: SparkSession, root: str) -> DataFrame:
     return quality.status_summary(report)
 
 
+# ------------------------------------------------------------ match pages
+
+def innings_progression(spark: SparkSession, root: str) -> DataFrame:
+    """Score after each over of every innings."""
+    return scorecards.innings_progression(_layers(spark, root).clean_deliveries)
+
+
+def batting_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """The batting card of every innings."""
+    return scorecards.batting_scorecard(_layers(spark, root).clean_deliveries)
+
+
+def points_table(spark: SparkSession, root: str) -> DataFrame:
+    """League standings of every season."""
+    layers = _layers(spark, root)
+    return scorecards.points_table(layers.clean_matches, layers.innings_summary)
+
+
+# ----------------------------------------------------------------- models
+
+def opponent_adjusted_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Runs per ball of every batter and bowler, corrected for their opponents."""
+    ensure_checkpoint_dir(spark)
+    balls = _layers(spark, root).raw_deliveries.select(*quality.DELIVERY_KEY, "batter", "bowler", "batsman_runs", "extras_type")
+    return ratings.opponent_adjusted_ratings(balls.distinct())
+
+
+def chase_win_probability(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    """Chances of the chasing sides of the latest season before every ball; the model is stored at ``model_path``."""
+    layers = _layers(spark, root)
+    path = model_path or f"{run_dir(spark, 'chase')}/model"
+    return chase.latest_season_chances(layers.clean_matches, layers.clean_deliveries, path)
+
+
+def suggest_label_aliases(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of team or venue spellings that probably mean the same."""
+    return alias_suggestions.suggest_label_aliases(_layers(spark, root).raw_matches)
+
+
 # ---------------------------------------------------------------- pipeline
 
-def file_fingerprints(spark: SparkSession, root: str) -> DataFrame:
-    """Fingerprint the raw input files, then again, comparing the second pass with the first."""
+def file_fingerprints(spark: SparkSession, root: str, baseline: DataFrame | None = None) -> DataFrame:
+    """Fingerprint the raw input files and compare them with ``baseline`` (path, sha256), if there is one."""
     paths = [table_path(root, "raw_matches"), table_path(root, "raw_deliveries")]
-    baseline = fingerprints.fingerprint(spark, paths)
     return fingerprints.file_fingerprints(spark, paths, baseline)
 
 

@@ -10,12 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from creaseflow import schemas
 
-# Text tokens a CSV export uses for a missing value.
-CSV_NULL_TOKENS = ["", "NA", "N/A", "NaN", "nan", "NULL", "null", "None", "<NA>"]
+# What a CSV export writes for a missing value.
+CSV_NULLS = ["", "NA"]
 
 
 def table_path(root: str, name: str) -> str:
@@ -36,21 +36,43 @@ def read_table(spark: SparkSession, root: str, name: str, schema: StructType | N
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a header CSV export with quoted commas and the usual missing-value tokens.
+    """Read CSV files with a header line into typed columns, found by name in any order.
 
-    Columns are found by their header names, in any order; a missing one is an
-    error.  Every column is read as text first, the null tokens are turned into nulls,
-    and only then is each column cast to its declared type, so ``NA`` in a
-    numeric column becomes null instead of failing the read.
+    A header that lacks a declared column or has an unknown one is refused, and so is
+    a row with too many or too few fields or a text that is no value of its column's
+    type.  Quoted fields may hold commas, doubled quotes and line breaks; text comes
+    back as it is, but an empty field and ``NA`` are null.  A file with quoted line
+    breaks can't be split, so large feeds should come in many files; all files of one
+    call have the same header.
     """
-    df = spark.read.option("header", True).option("escape", '"').csv(path)
-    cols = []
+    options = {"header": True, "escape": '"', "multiLine": True, "mode": "FAILFAST", "enforceSchema": False}
+    header = spark.read.options(**options).csv(path).columns
+    missing, unknown = sorted(set(schema.names) - set(header)), sorted(set(header) - set(schema.names))
+    if missing or unknown or len(header) != len(schema):
+        raise ValueError(f"the header of {path} lacks {missing} and has unknown columns {unknown}")
+    texts = spark.read.options(**options).schema(StructType([StructField(name, StringType()) for name in header])).csv(path)
+    columns = []
     for f in schema.fields:
-        c = F.when(F.col(f.name).isin(CSV_NULL_TOKENS), F.lit(None)).otherwise(F.col(f.name))
+        text = F.when(~F.col(f.name).isin(CSV_NULLS), F.col(f.name))
         if not isinstance(f.dataType, StringType):
-            c = c.try_cast(f.dataType)
-        cols.append(c.alias(f.name))
-    return df.select(*cols)
+            wrong = F.raise_error(F.concat(F.lit(f"no {f.dataType.simpleString()} in column {f.name}: "), text))
+            value = text.try_cast(f.dataType)
+            text = F.when(text.isNotNull() & value.isNull(), wrong.cast(f.dataType)).otherwise(value)
+        columns.append(text.alias(f.name))
+    return texts.select(*columns)
+
+
+def load_csv_feeds(spark: SparkSession, matches: str, deliveries: str, root: str) -> None:
+    """Load the match and delivery feeds from CSV and store them as the raw tables under ``root``."""
+    for name, path in (("raw_matches", matches), ("raw_deliveries", deliveries)):
+        read_csv(spark, path, schemas.RAW_SCHEMAS[name]).write.parquet(table_path(root, name))
+
+
+def matches_with_balls(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Every raw match row with the number of its delivery rows and the sum of their runs."""
+    balls = deliveries.groupBy(F.col("match_id").alias("id")).agg(
+        F.count("*").alias("deliveries"), F.sum("total_runs").alias("delivery_runs"))
+    return matches.join(balls, "id", "left").select(*matches.columns, *(F.coalesce(c, F.lit(0)).alias(c) for c in ("deliveries", "delivery_runs")))
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from creaseflow.operators import quality
 from creaseflow.plans import jobs, pipeline
 from creaseflow.plans.layers import Layers
-from creaseflow.sources.fingerprints import file_fingerprints
+from creaseflow.sources.fingerprints import file_fingerprints, fingerprint
 from creaseflow.sources.versioned import VersionedStore
 
 
@@ -65,8 +65,12 @@ def test_fingerprints_match_hashlib(spark, data_dir):
         data = f.read()
     assert row.sha256 == hashlib.sha256(data).hexdigest() and row.size_bytes == len(data)
     assert row.status == "WARN"
-    again = jobs.file_fingerprints(spark, f"{data_dir}/sf0.001").collect()
-    assert {r.status for r in again} == {"PASS"}
+    streamed = fingerprint(spark, [path], whole_file=10)  # as a file too large for one value
+    assert streamed.collect() == fingerprint(spark, [path]).collect()
+    again = jobs.file_fingerprints(spark, f"{data_dir}/sf0.001", baseline=streamed).collect()
+    assert {r.path.rsplit("/", 1)[1]: r.status for r in again} == {"raw_matches.parquet": "PASS", "raw_deliveries.parquet": "WARN"}
+    changed = streamed.withColumn("sha256", F.lit("0"))
+    assert file_fingerprints(spark, [path], changed).first().status == "FAIL"
 
 
 def _plan(df):
