@@ -84,26 +84,38 @@ def standardize_match_rows(m: DataFrame, aliases: DataFrame, fills: DataFrame) -
     return m.select(*[F.col(f.name).cast(f.dataType) for f in schemas.MATCHES_CLEAN.fields])
 
 
-def clean_deliveries(raw: DataFrame, aliases: DataFrame) -> DataFrame:
+def clean_deliveries(raw: DataFrame, aliases: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per distinct raw delivery row, standard team names and legality.
 
     The input is hash-partitioned by ``match_id`` before the dedup, so the
     dedup, the innings rollup and the join to matches reuse that one shuffle.
+
+    With ``columns`` only these clean columns and the key are built, and only what
+    they need is read and shuffled.  Rows with equal keys are then taken for copies;
+    without it they are compared in full.
     """
-    return standardize_delivery_rows(repartition_by_match(raw).distinct(), aliases)
+    if columns is None:
+        return standardize_delivery_rows(repartition_by_match(raw).distinct(), aliases)
+    wanted = [f for f in schemas.DELIVERIES_CLEAN.names if f in {*schemas.TABLE_KEYS["deliveries_clean"], *columns}]
+    sources = dict.fromkeys(_source_column(c) for c in wanted)
+    return standardize_delivery_rows(repartition_by_match(raw.select(*sources)).distinct(), aliases, wanted)
+
+
+def _source_column(clean: str) -> str:
+    """The raw delivery column that a clean one is made from."""
+    return "extras_type" if clean in ("is_legal_delivery", "legal_ball") else clean.removesuffix("_raw").removesuffix("_standard")
 
 
-def standardize_delivery_rows(d: DataFrame, aliases: DataFrame) -> DataFrame:
+def standardize_delivery_rows(d: DataFrame, aliases: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Row-level cleaning of raw delivery rows (no dedup); shared by batch and streams."""
-    teams = labels.alias_table(aliases, "team")
-    d = labels.standardize(
-        d.withColumnsRenamed({"batting_team": "batting_team_raw", "bowling_team": "bowling_team_raw"}),
-        teams,
-        {"batting_team_raw": "batting_team_standard", "bowling_team_raw": "bowling_team_standard"},
-    )
-    legal = flags.is_legal()
-    d = d.withColumn("is_legal_delivery", legal).withColumn("legal_ball", flags.flag(legal))
-    return d.select(*[F.col(f.name).cast(f.dataType) for f in schemas.DELIVERIES_CLEAN.fields])
+    teams = {f"{side}_team_raw": f"{side}_team_standard" for side in ("batting", "bowling") if f"{side}_team" in d.columns}
+    d = d.withColumnsRenamed({"batting_team": "batting_team_raw", "bowling_team": "bowling_team_raw"})
+    d = labels.standardize(d, labels.alias_table(aliases, "team"), teams)
+    if "extras_type" in d.columns:
+        legal = flags.is_legal()
+        d = d.withColumn("is_legal_delivery", legal).withColumn("legal_ball", flags.flag(legal))
+    fields = [f for f in schemas.DELIVERIES_CLEAN.fields if columns is None or f.name in columns]
+    return d.select(*[F.col(f.name).cast(f.dataType) for f in fields])
 
 
 def bad_dates(clean: DataFrame) -> DataFrame:

@@ -18,6 +18,13 @@ from creaseflow.functions import flags
 from creaseflow.functions.rates import count_if, safe_rate, sum_long
 
 
+# Clean delivery columns that each summary reads.
+INNINGS_INPUT = ["batting_team_standard", "bowling_team_standard", "legal_ball", "is_legal_delivery", "total_runs",
+                 "batsman_runs", "extra_runs", "is_wicket", "dismissal_kind"]
+BATTING_INPUT = ["batter", "batsman_runs", "total_runs", "extras_type", "is_legal_delivery", "player_dismissed", "dismissal_kind"]
+BOWLING_INPUT = ["bowler", "total_runs", "extra_runs", "extras_type", "is_legal_delivery", "legal_ball", "dismissal_kind"]
+
+
 def _conform(df: DataFrame, schema) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 

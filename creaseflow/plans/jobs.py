@@ -624,7 +624,7 @@ def status_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def innings_progression(spark: SparkSession, root: str) -> DataFrame:
     """Score after each over of every innings."""
-    return scorecards.innings_progression(_layers(spark, root).clean_deliveries)
+    return scorecards.innings_progression(_layers(spark, root).balls(["batting_team_standard", "total_runs", "is_wicket"]))
 
 
 def batting_scorecard(spark: SparkSession, root: str) -> DataFrame:
@@ -651,7 +651,8 @@ def chase_win_probability(spark: SparkSession, root: str, model_path: str | None
     """Chances of the chasing sides of the latest season before every ball; the model is stored at ``model_path``."""
     layers = _layers(spark, root)
     path = model_path or f"{run_dir(spark, 'chase')}/model"
-    return chase.latest_season_chances(layers.clean_matches, layers.clean_deliveries, path)
+    balls = layers.balls(["batting_team_standard", "total_runs", "legal_ball", "is_wicket"])
+    return chase.latest_season_chances(layers.clean_matches, balls, path)
 
 
 def suggest_label_aliases(spark: SparkSession, root: str) -> DataFrame:

@@ -53,10 +53,16 @@ class Layers:
     def clean_deliveries(self) -> DataFrame:
         return cleaning.clean_deliveries(self.raw_deliveries, self.label_aliases)
 
+    def balls(self, columns: list[str]) -> DataFrame:
+        """Clean deliveries with these columns and the key; reads no others unless the clean layer is stored."""
+        if "clean_deliveries" in self.__dict__:
+            return self.clean_deliveries
+        return cleaning.clean_deliveries(self.raw_deliveries, self.label_aliases, columns)
+
     # summaries
     @cached_property
     def innings_summary(self) -> DataFrame:
-        return summaries.innings_summary(self.clean_matches, self.clean_deliveries)
+        return summaries.innings_summary(self.clean_matches, self.balls(summaries.INNINGS_INPUT))
 
     @cached_property
     def match_summary(self) -> DataFrame:
@@ -68,11 +74,11 @@ class Layers:
 
     @cached_property
     def batting_summary(self) -> DataFrame:
-        return summaries.batting_summary(self.clean_matches, self.clean_deliveries)
+        return summaries.batting_summary(self.clean_matches, self.balls(summaries.BATTING_INPUT))
 
     @cached_property
     def bowling_summary(self) -> DataFrame:
-        return summaries.bowling_summary(self.clean_matches, self.clean_deliveries)
+        return summaries.bowling_summary(self.clean_matches, self.balls(summaries.BOWLING_INPUT))
 
     def checkpointed_clean(self) -> "Layers":
         """The same layers with the clean layer checkpointed, for checks that never read a summary."""
