@@ -3,11 +3,12 @@
 Every element gets a density: its characters per tag, lowered where much of its
 text sits in links.  The smallest density on the path from the body to the
 densest element is the threshold an element must reach, and of those that do, the
-one whose children's densities have the largest sum is the article.  Elements
-that are never article text by name or label (menus, footers, forms, adverts,
-comments, ...) are left out before any density is computed.  A label counts only
-as a whole class, id or role, and not on an element that holds an article or most
-of the page's text; readers' comments may be longer than the article they follow.
+one whose children's densities have the largest sum is the article.  Headings
+and paragraphs that stand beside it in boxes of their own belong to it too.
+Elements that are never article text by name or label (menus, footers, forms, adverts,
+comments, ...) are left out before any density is computed.  A form or a label counts
+only where it does not hold an article or most of the page's text, and a label only as a
+whole class, id or role; readers' comments may be longer than the article they follow.
 
 Defined results: null, empty and text-free pages give an empty text; broken
 markup is read as far as it goes; repeated rows are read alike.
@@ -18,6 +19,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -25,10 +27,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Elements whose content is not markup; it ends at their own end tag.
-RAW = "script|style|noscript|template|iframe|textarea|title|svg|object"
+RAW = "script|style|iframe|textarea|title"
+ATTRIBUTES = r"""(?:"[^"]*"|'[^']*'|[^>"'])*"""
 TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?:{RAW})\b[^>]*>.*?(?:</(?:{RAW})\s*>|\Z)|<[!?][^>]*>"
-    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*)>""",
+    rf"<!--.*?(?:-->|\Z)|<(?P<raw>{RAW})(?=[\s/>]){ATTRIBUTES}>.*?(?:</(?P=raw)(?=[\s/>])[^>]*>|\Z)|<[!?][^>]*>"
+    rf"|<(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*)(?P<attributes>{ATTRIBUTES})>",
     re.DOTALL | re.IGNORECASE,
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -38,9 +41,13 @@ BLOCKS = frozenset(
 )
 # Elements that an opening tag of the same kind closes.
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
-DROPPED = frozenset("head nav footer aside form button select dialog menu".split())
+DROPPED = frozenset(
+    "head nav footer aside button select label legend datalist dialog menu noscript template svg object".split()
+)
 ARTICLES = frozenset(("article", "main"))
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Elements of running text, with what marks words in it.
+PROSE = HEADINGS | frozenset("p blockquote a abbr b cite code em i q s small span strong sub sup time u".split())
 NAMES = re.compile(r"""(?<![^\s"'])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 # Whole names that mark what surrounds an article: such a word, alone or among words for places and boxes.
 _COMMENTS = "comments?|disqus"
@@ -79,17 +86,19 @@ class Page:
         self.pieces: list[tuple[int, str | None]] = []  # text, or None where a block begins or ends
         self._left_out, self._in_link = [False], [False]
         self._labels: dict[int, str] = {}
+        self._open_names = Counter()  # how many elements of each name are open
         open_now, at = [0], 0
         for match in TOKEN.finditer(source):
             self._text(open_now[-1], source[at : match.start()])
             at = match.end()
-            if name := match[2]:
-                (self._close if match[1] else self._open)(open_now, name.lower(), match[3])
+            if name := match["name"]:
+                (self._close if match["end"] else self._open)(open_now, name.lower(), match["attributes"])
         self._text(open_now[-1], source[at:])
         while open_now:
             self.end[open_now.pop()] = len(self.tag)
         if self._labels:
             self._leave_out_labelled()
+        self._own_chars = self.chars.copy()
         for counts in (self.chars, self.tags, self.link_chars, self.link_tags):
             self._add_up(counts)
 
@@ -125,25 +134,31 @@ class Page:
             self.chars[node] += size
             self.link_chars[node] += size * self._in_link[node]
 
+    def _pop(self, open_now: list[int]) -> None:
+        """End the innermost open element here."""
+        node = open_now.pop()
+        self.end[node] = len(self.tag)
+        self._open_names[self.tag[node]] -= 1
+
     def _open(self, open_now: list[int], name: str, attributes: str) -> None:
         if name in ("html", "body"):
             return
         if name in BLOCKS or name == "br":
             closes = SIBLINGS.get(name, set())
             if closes and self.tag[open_now[-1]] in closes:
-                self.end[open_now.pop()] = len(self.tag)
+                self._pop(open_now)
             if name != "br" and self.tag[open_now[-1]] == "p":
-                self.end[open_now.pop()] = len(self.tag)
+                self._pop(open_now)
         up = open_now[-1]
-        if name in VOID:
+        if name in VOID or (name == "svg" and attributes.endswith("/")):
             self.tags[up] += not self._left_out[up]
             self.pieces.append((up, None if name in BLOCKS else " "))
             return
         if name in BLOCKS:
             self.pieces.append((up, None))
-        in_article = any(self.tag[i] == "article" for i in open_now)
+        in_article = self._open_names["article"] > 0
         out = self._left_out[up] or name in DROPPED or (name == "header" and not in_article)
-        if attributes and not out and name not in ARTICLES and (kind := label(name, attributes)):
+        if not out and name not in ARTICLES and (kind := label(name, attributes) or ("around" if name == "form" else None)):
             self._labels[len(self.tag)] = kind
         link = self._in_link[up] or name == "a"
         for values, value in (
@@ -152,14 +167,15 @@ class Page:
         ):
             values.append(value)
         open_now.append(len(self.tag) - 1)
+        self._open_names[name] += 1
 
     def _close(self, open_now: list[int], name: str, _: str) -> None:
         if name in BLOCKS:
             self.pieces.append((open_now[-1], None))
-        if any(self.tag[i] == name for i in open_now[1:]):
+        if self._open_names[name]:
             while self.tag[open_now[-1]] != name:
-                self.end[open_now.pop()] = len(self.tag)
-            self.end[open_now.pop()] = len(self.tag)
+                self._pop(open_now)
+            self._pop(open_now)
 
     def densities(self) -> list[float]:
         """Link-adjusted characters per tag of every element."""
@@ -192,14 +208,31 @@ class Page:
             node = self.parent[node]
         return best
 
+    def _beside(self, article: int) -> list[tuple[int, int]]:
+        """Ranges of elements with the article: itself and the prose around it, such as a headline in a box of its own."""
+        ranges = [(article, self.end[article])]
+        if self.tag[article] in ARTICLES:
+            return ranges
+        prose = self._add_up([n if t in PROSE else 0 for n, t in zip(self._own_chars, self.tag, strict=True)])
+        inner = article
+        while inner > 0:
+            outer = self.parent[inner]
+            i = outer + 1
+            while i < self.end[outer]:
+                if i != inner and 0 < self.chars[i] == prose[i] and 2 * self.link_chars[i] < self.chars[i]:
+                    ranges.append((i, self.end[i]))
+                i = self.end[i]
+            inner = outer
+        return ranges
+
     def text(self) -> str:
         """The article's blocks, joined by empty lines."""
-        first = self.article()
+        chosen = bytearray(len(self.tag))
+        for first, end in self._beside(self.article()):
+            chosen[first:end] = b"\1" * (end - first)
         blocks, block = [], []
-        for node, piece in [*self.pieces, (first, None)]:
-            if not first <= node < self.end[first]:
-                piece = None
-            if piece is not None:
+        for node, piece in [*self.pieces, (0, None)]:
+            if piece is not None and chosen[node]:
                 block.append(piece)
             elif block:
                 blocks.append(" ".join(html.unescape("".join(block)).split()))

@@ -38,7 +38,7 @@ BANDS = 8
 ROWS = 4
 #: Lines of one band that are compared in one task; more are split into parts that meet in pairs.
 MAX_GROUP = 1024
-#: Line hashes up to which they are broadcast to find their texts; beyond it all texts are shuffled.
+#: Line hashes up to which they are broadcast to find their lines; beyond it all lines are shuffled.
 BROADCAST_LINES = 2_000_000
 
 _LONG_LINE = f"(?:[^\\x20\\x09-\\x0D]+[\\x20\\x09-\\x0D]+){{{MIN_WORDS - 1}}}[^\\x20\\x09-\\x0D]"
@@ -144,15 +144,16 @@ def _links(lines: DataFrame, distinct: DataFrame) -> DataFrame:
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``key``, ``removed``: the numbers of the lines to remove from each document that has any."""
     lines = _lines(docs)
-    places = "doc_id long, key long, at int, line long, long boolean"
-    signed = cut(lines.mapInPandas(_signed, ", ".join([places, *(f"{x} long" for x in _BAND_NAMES)])))
+    signed = lines.select("line", "long", "words").mapInPandas(_signed, ", ".join(["line long, long boolean", *(f"{x} long" for x in _BAND_NAMES)]))
     distinct = cut(signed.groupBy("line").agg(F.count("*").alias("n"), *(F.min(x).alias(x) for x in ["long", *_BAND_NAMES])))
     joined = connected_components(_links(lines, distinct))
     groups = distinct.select("line", "n").join(joined, distinct["line"] == joined["node"], "left")
-    groups = groups.where("n > 1 or node is not null").select("line", F.coalesce("component", "line").alias("component"))
-    marked = cut(signed.select("doc_id", "key", "at", "line").join(groups, "line"))
+    groups = cut(groups.where("n > 1 or node is not null").select("line", F.coalesce("component", "line").alias("component")))
+    few = groups.count() <= BROADCAST_LINES
+    marked = cut(lines.select("doc_id", "key", "at", "line").join(F.broadcast(groups) if few else groups, "line"))
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key", "at")
     kept = marked.groupBy("component").agg(F.min(place).alias("kept"))
+    kept = F.broadcast(kept) if few else kept
     removed = marked.join(kept, "component").where(~place.eqNullSafe(F.col("kept")))
     return removed.groupBy("doc_id", "key").agg(F.collect_set("at").alias("removed"))
 

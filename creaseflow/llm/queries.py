@@ -76,8 +76,7 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learned from the labelled ones that are not held out."""
     docs = _read(spark, folder, "documents").select("doc_id", "text")
-    labels = _read(spark, folder, "labels").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    model = toxicity.fit(docs.where(~_held_out(5, 0)).join(labels, "doc_id"))
+    model = toxicity.fit(docs.where(~_held_out(5, 0)), _read(spark, folder, "labels").where(~_held_out(5, 0)))
     return toxicity.predict(docs, model).select(
         "doc_id", _held_out(5, 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence"
     )

@@ -4,7 +4,8 @@ The tokenizer splits a text before every space that stands between two other
 characters, so such pieces can be encoded alone.  ``WordEncoder`` keeps the ids
 of the pieces it has seen and hands only new ones to the tokenizers library;
 texts in which a space stands inside a run of white space, or at either end, are
-encoded whole, since tokens may reach across it.
+encoded whole, since tokens may reach across it.  So are texts that spell out a special
+token, which gets its own id as in any plain encoding.
 """
 
 from __future__ import annotations
@@ -12,14 +13,15 @@ from __future__ import annotations
 import gc
 import os
 import re
+from itertools import islice
 
 import numpy as np
 from tokenizers import Tokenizer
 
 END_ID = 2
 TOKENIZER_FILE = "byte_bpe_50k.json"
-#: Pieces a worker remembers before it starts afresh; bounds its memory, not its results.
-MAX_PIECES = 300_000
+#: Pieces a worker remembers before it forgets half of them; bounds its memory, not its results.
+MAX_PIECES = 600_000
 #: Texts that are split at a time.
 BATCH = 256
 #: A space between other white space (no-break spaces, line ends, ...): no piece begins there.
@@ -32,12 +34,12 @@ def tokenizer_path(path: str | None = None) -> str:
 
 
 class WordEncoder:
-    """Ids of texts as little-endian unsigned 16-bit bytes; strings of special tokens are ordinary text."""
+    """Ids of texts as little-endian unsigned 16-bit bytes, as one plain encoding gives them."""
 
     def __init__(self, path: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         size = self.tokenizer.get_vocab_size()
         if size > 1 << 16:
             raise ValueError(f"{path} has {size} ids; 16 bits hold {1 << 16}")
@@ -73,9 +75,10 @@ class WordEncoder:
         gc.disable()  # millions of small objects and no cycles
         try:
             if len(self.pieces) > MAX_PIECES:
-                self.pieces = {}
+                # The pieces seen first are the most frequent ones, so these stay.
+                self.pieces = dict(islice(self.pieces.items(), MAX_PIECES // 2))
             split = [(t or "").split(" ") for t in texts]
-            odd = [i for i, words in enumerate(split) if "" in words or INNER_SPACE.search(texts[i])]
+            odd = [i for i, words in enumerate(split) if "" in words or INNER_SPACE.search(texts[i]) or any(t in texts[i] for t in self.added)]
             for i in odd:
                 split[i] = [""]
             new = set()

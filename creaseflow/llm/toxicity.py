@@ -16,7 +16,8 @@ by a hash; ``predict`` reads every text in full.
 
 Defined results: a text that shares no n-gram with any example, such as a null or
 empty one, gets the share of toxic documents among all labelled ones; without
-any labelled document every score is 0.
+any labelled document every score is 0.  With too few examples to tell which n-grams
+matter, every text gets that share.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creaseflow.llm.common import cut
 from creaseflow.llm.language import grams
 
 SAMPLE_DOCS = 2000
@@ -101,19 +103,24 @@ def _ratio(a: np.ndarray, b: np.ndarray, n_a: int, n_b: int) -> np.ndarray:
     return 2 * (fit_of(a, n_a, a / n_a) + fit_of(b, n_b, b / n_b) - fit_of(a, n_a, common) - fit_of(b, n_b, common))
 
 
-def fit(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> Examples:
-    """Learn from rows with ``doc_id``, ``text`` and ``toxic`` (0 or 1; null rows are ignored)."""
-    labelled = labelled.where("toxic in (0, 1)").select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "toxic")
-    sizes = {r["toxic"]: r["docs"] for r in labelled.groupBy("toxic").agg(F.count("*").alias("docs")).collect()}
+def fit(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) -> Examples:
+    """Learn from the texts of ``docs`` (``doc_id``, ``text``) whose id has a label in ``labels`` (``doc_id``, ``toxic``).
+
+    ``toxic`` is 0 or 1; other labels are ignored, and of several for one id the higher
+    counts.  Only the texts of the sample are fetched.
+    """
+    known = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    known = cut(docs.select("doc_id").join(known, "doc_id").groupBy("doc_id", "toxic").agg(F.count("*").alias("docs")))
+    sizes = {r["toxic"]: r["docs"] for r in known.groupBy("toxic").agg(F.sum("docs").alias("docs")).collect()}
     total = sum(sizes.values())
     empty = np.zeros(0)
     if len(sizes) < 2:
         share = float(sizes.get(1, 0) / max(total, 1))
         return Examples(empty.astype(np.uint64), empty, np.zeros((0, 0)), np.zeros((0, 0)), empty, empty, empty, share)
-    draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)) / 1_000_000
-    chosen = labelled.where(
-        ((F.col("toxic") == 1) & (draw < sample_docs / sizes[1])) | ((F.col("toxic") == 0) & (draw < sample_docs / sizes[0]))
-    )
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
+    share = F.when(F.col("toxic") == 1, sample_docs / sizes[1]).otherwise(sample_docs / sizes[0])
+    sampled = known.where(draw < share).select("doc_id", "toxic")  # about twice sample_docs rows at any size
+    chosen = cut(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(sampled), "doc_id"))
     taken = {r["toxic"]: r["docs"] for r in chosen.groupBy("toxic").agg(F.count("*").alias("docs")).collect()}
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -131,6 +138,8 @@ def fit(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> Examples:
     counts["key"] = counts["gram"].to_numpy(dtype=np.int64).view(np.uint64)
     counts = counts.sort_values("key")
     features = counts["key"].to_numpy(dtype=np.uint64)
+    if not len(features):
+        return Examples(features, empty, np.zeros((0, 0)), np.zeros((0, 0)), empty, empty, empty, sizes[1] / total)
     rarity = np.log((n_toxic + n_other + 1) / (counts["toxic"] + counts["other"]).to_numpy(dtype=float))
     model = Examples(features, rarity, np.zeros((0, 0)), np.zeros((0, 0)), empty, empty, empty, sizes[1] / total)
 

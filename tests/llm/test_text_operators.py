@@ -199,7 +199,7 @@ def test_toxicity_on_held_out_documents(spark, data_dir, odd_docs):
     docs = spark.read.parquet(os.path.join(folder, "documents.parquet")).select("doc_id", "text")
     labels = spark.read.parquet(os.path.join(folder, "labels.parquet")).select("doc_id", "toxic")
     held = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 0
-    model = toxicity.fit(docs.join(labels, "doc_id").where(~held))
+    model = toxicity.fit(docs.where(~held), labels)
     found = toxicity.predict(docs.where(held), model).join(labels, "doc_id")
     assert found.agg(F.avg(((F.col("score") >= 0.5).cast("int") == F.col("toxic")).cast("int"))).first()[0] > 0.95
     assert all(0 <= r.score <= 1 for r in toxicity.predict(odd_docs, model).collect())
@@ -207,8 +207,13 @@ def test_toxicity_on_held_out_documents(spark, data_dir, odd_docs):
     at, weights = model.vector(hashes)
     cosines = weights @ model.weights[at]  # all examples, without blocks
     assert np.allclose(np.sort(cosines)[::-1][:25].clip(0), np.pad(model.nearest(hashes)[1], (0, 25))[:25], atol=1e-6)
-    unlabelled = docs.limit(0).withColumn("toxic", F.lit(0))
-    assert {r.score for r in toxicity.predict(odd_docs, toxicity.fit(unlabelled)).collect()} == {0.0}
+    assert {r.score for r in toxicity.predict(odd_docs, toxicity.fit(docs, labels.limit(0))).collect()} == {0.0}
+
+
+def test_few_labels_give_every_text_their_share(spark, odd_docs):
+    labels = spark.createDataFrame([(1, 1), (2, 0), (3, 0), (5, 1), (8, None), (99, 1)], "doc_id long, toxic int")
+    model = toxicity.fit(odd_docs, labels)  # document 1 stands there twice
+    assert [r.score for r in toxicity.predict(odd_docs, model).collect()] == [pytest.approx(3 / 5)] * odd_docs.count()
 
 
 def test_counts_follow_edits(odd_docs, no_docs, tokenizer):
