@@ -3,6 +3,9 @@
 ``STAGES`` lists (name, function); each function takes (spark, docs, folder) and
 returns what the next stage gets.  ``run`` applies them to a folder's documents
 and keeps every stage's result as Parquet in the shared folder.
+
+Null and empty texts have no words, so the quality rules drop them; documents without
+an id are treated like any other; further columns pass through unchanged.
 """
 
 from __future__ import annotations
@@ -23,10 +26,11 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one copy of every line that repeats across documents, exactly or nearly."""
     columns = docs.columns
-    cleaned = line_dedup.remove_repeated_lines(docs)
+    # The operator adds a last column, whose name a document column may have too.
+    cleaned = line_dedup.remove_repeated_lines(docs).toDF(*columns, "_".join(["removed", *columns])).select(*columns)
     if "n_chars" in columns:
         cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return cleaned.select(*columns)
+    return cleaned
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

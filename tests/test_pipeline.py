@@ -95,7 +95,7 @@ def test_raw_scan_prunes_columns(spark, data_dir):
 
 
 def test_summaries_read_only_the_columns_they_use(spark, data_dir):
-    leaves = jobs.top_15_run_scorers(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().optimizedPlan().collectLeaves()
+    leaves = jobs.top_15_run_scorers(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().sparkPlan().collectLeaves()
     read = [{leaves.apply(i).output().apply(k).name() for k in range(leaves.apply(i).output().size())} for i in range(leaves.size())]
     columns = next(c for c in read if "ball" in c)
     assert columns == {"match_id", "inning", "over", "ball", "batter", "batsman_runs", "total_runs", "extras_type",
