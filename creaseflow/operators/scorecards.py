@@ -57,6 +57,46 @@ def batting_scorecard(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def bowling_figures(deliveries: DataFrame) -> DataFrame:
+    """The bowling card of every innings; a maiden is an over of six legal balls or more without a run conceded."""
+    side = ["match_id", "inning", F.col("bowling_team_standard").alias("bowling_team"), "bowler"]
+    overs = deliveries.groupBy(*side, "over").agg(
+        sum_long("legal_ball").alias("legal"), sum_long(flags.runs_conceded()).alias("runs"),
+        count_if(flags.is_bowler_wicket()).alias("out"), count_if(flags.is_wide()).alias("wide"), count_if(flags.is_no_ball()).alias("no_ball"))
+    figures = overs.groupBy("match_id", "inning", "bowling_team", "bowler").agg(
+        sum_long("legal").alias("legal_balls"), count_if((F.col("legal") >= 6) & (F.col("runs") == 0)).alias("maidens"),
+        sum_long("runs").alias("runs_conceded"), sum_long("out").alias("wickets"), sum_long("wide").alias("wides"),
+        sum_long("no_ball").alias("no_balls"))
+    return figures.withColumn("economy_rate", safe_rate("runs_conceded", "legal_balls", 6))
+
+
+def partnership_summary(deliveries: DataFrame) -> DataFrame:
+    """Runs, extras included, and balls of every pair of batters in every innings, whoever of them was on strike."""
+    pairs = deliveries.where("batter is not null and non_striker is not null").groupBy(
+        "match_id", "inning", F.col("batting_team_standard").alias("batting_team"),
+        F.least("batter", "non_striker").alias("player_1"), F.greatest("batter", "non_striker").alias("player_2"))
+    return pairs.agg(sum_long("total_runs").alias("runs"), count_if(flags.is_faced()).alias("balls"))
+
+
+def phase_scoring(deliveries: DataFrame) -> DataFrame:
+    """Scoring of each team, batting and bowling, by phase of the regular innings."""
+    phase = F.when(F.col("over").between(0, 5), "powerplay").when(F.col("over").between(6, 14), "middle").when(F.col("over").between(15, 19), "death")
+    counts = {"runs": "total_runs", "balls": "legal_ball", "wickets": "is_wicket"}
+    sides = deliveries.where("inning in (1, 2)").groupBy("batting_team_standard", "bowling_team_standard", phase.alias("phase")).agg(
+        *(sum_long(c).alias(name) for name, c in counts.items())).where("phase is not null")
+    names = {"batting_team_standard": ["runs_scored", "balls_faced", "wickets_lost"],
+             "bowling_team_standard": ["runs_conceded", "balls_bowled", "wickets_taken"]}
+    zero = F.lit(0).cast("long")
+    views = [F.struct(F.col(team).alias("team"), *((F.col(c) if side == team else zero).alias(n)
+                                                   for side, own in names.items() for c, n in zip(counts, own, strict=True)))
+             for team in names]
+    totals = sides.select("phase", F.inline(F.array(*views))).groupBy("team", "phase").agg(
+        *(sum_long(n).alias(n) for own in names.values() for n in own))
+    return totals.select(
+        "team", "phase", "runs_scored", "balls_faced", "wickets_lost", safe_rate("runs_scored", "balls_faced", 6).alias("run_rate"),
+        "runs_conceded", "balls_bowled", "wickets_taken", safe_rate("runs_conceded", "balls_bowled", 6).alias("run_rate_conceded"))
+
+
 def points_table(matches: DataFrame, innings: DataFrame) -> DataFrame:
     """League standings of every season, with net run rates.
 

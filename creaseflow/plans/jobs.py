@@ -21,6 +21,7 @@ from creaseflow.operators import (
     quality,
     ratings,
     scorecards,
+    summaries,
     views,
 )
 from creaseflow.operators import leaderboards as lb
@@ -632,6 +633,23 @@ def batting_scorecard(spark: SparkSession, root: str) -> DataFrame:
     return scorecards.batting_scorecard(_layers(spark, root).clean_deliveries)
 
 
+def bowling_figures(spark: SparkSession, root: str) -> DataFrame:
+    """The bowling card of every innings."""
+    return scorecards.bowling_figures(_layers(spark, root).balls(["bowling_team_standard", *summaries.BOWLING_INPUT]))
+
+
+def partnership_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Runs and balls of every pair of batters."""
+    columns = ["batting_team_standard", "batter", "non_striker", "total_runs", "extras_type"]
+    return scorecards.partnership_summary(_layers(spark, root).balls(columns))
+
+
+def phase_scoring(spark: SparkSession, root: str) -> DataFrame:
+    """Scoring of each team in powerplay, middle and death overs."""
+    columns = ["batting_team_standard", "bowling_team_standard", "total_runs", "legal_ball", "is_wicket"]
+    return scorecards.phase_scoring(_layers(spark, root).balls(columns))
+
+
 def points_table(spark: SparkSession, root: str) -> DataFrame:
     """League standings of every season."""
     layers = _layers(spark, root)

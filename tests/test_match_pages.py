@@ -5,6 +5,7 @@ from collections import defaultdict
 import pytest
 
 from creaseflow.operators import cleaning, scorecards, summaries
+from creaseflow.plans import jobs
 from creaseflow.plans.layers import Layers
 from helpers import aliases, deliveries, fills, matches
 
@@ -53,6 +54,50 @@ def test_batting_scorecard(league):
     assert set(map(tuple, scorecards.batting_scorecard(layers.clean_deliveries).collect())) == wanted
 
 
+def conceded(b):
+    return b["total_runs"] - (b["extra_runs"] if b["extras_type"] in ("byes", "legbyes", "penalty") else 0)
+
+
+def test_bowling_figures(league, spark, data_dir):
+    _, balls, _ = league
+    spells, wanted = defaultdict(list), set()
+    for b in balls:
+        spells[b["match_id"], b["inning"], b["bowling_team_standard"], b["bowler"]].append(b)
+    for key, own in spells.items():
+        overs = [[b for b in own if b["over"] == over] for over in {b["over"] for b in own}]
+        legal, runs = sum(b["legal_ball"] for b in own), sum(map(conceded, own))
+        maidens = sum(sum(b["legal_ball"] for b in o) >= 6 and sum(map(conceded, o)) == 0 for o in overs)
+        wanted.add((*key, legal, maidens, runs, sum(b["dismissal_kind"] in CREDITED for b in own),
+                    *(sum(b["extras_type"] == kind for b in own) for kind in ("wides", "noballs")), 6 * runs / legal if legal else None))
+    assert set(map(tuple, jobs.bowling_figures(spark, f"{data_dir}/sf0.001").collect())) == wanted
+
+
+def test_partnerships(league, spark, data_dir):
+    _, balls, _ = league
+    wanted = defaultdict(lambda: [0, 0])
+    for b in balls:
+        if b["batter"] is not None:
+            pair = wanted[(b["match_id"], b["inning"], b["batting_team_standard"], *sorted((b["batter"], b["non_striker"])))]
+            pair[0] += b["total_runs"]
+            pair[1] += b["extras_type"] != "wides"
+    got = jobs.partnership_summary(spark, f"{data_dir}/sf0.001").collect()
+    assert {tuple(r) for r in got} == {(*key, *own) for key, own in wanted.items()}
+
+
+def test_phase_scoring(league, spark, data_dir):
+    _, balls, _ = league
+    wanted = defaultdict(lambda: [0] * 6)
+    for b in balls:
+        if b["inning"] <= 2 and b["over"] < 20:
+            phase = "powerplay" if b["over"] < 6 else "middle" if b["over"] < 15 else "death"
+            for side, first in (("batting", 0), ("bowling", 3)):
+                own = wanted[b[f"{side}_team_standard"], phase]
+                for i, c in enumerate(("total_runs", "legal_ball", "is_wicket")):
+                    own[first + i] += b[c]
+    rows = {(*key, *own[:3], 6 * own[0] / own[1] if own[1] else None, *own[3:], 6 * own[3] / own[4] if own[4] else None) for key, own in wanted.items()}
+    assert {tuple(r) for r in jobs.phase_scoring(spark, f"{data_dir}/sf0.001").collect()} == rows
+
+
 def plain_standings(balls, games):
     by_match, table = defaultdict(list), {}
     for (match, inning, team), own in innings_of(balls).items():
