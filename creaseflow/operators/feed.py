@@ -93,6 +93,34 @@ def feed_vs_record_diff(balls: DataFrame, raw_deliveries: DataFrame) -> DataFram
     return out.filter(F.col("issue").isNotNull())
 
 
+def merge_corrections(raw_deliveries: DataFrame, feed: DataFrame) -> DataFrame:
+    """The recorded deliveries brought up to date from the feed, with ``change`` telling what was mended.
+
+    Of a ball's messages those with its highest revision count; where these differ, the
+    greatest value of each column does.  A correction replaces the runs, any message
+    a missing batter, and balls that only the feed has are added.  Both tables are
+    shuffled once, by ball.
+    """
+    sent = [c for c in COMPARED if c in raw_deliveries.columns]
+    revisions = feed.select(*BALL_KEY, "revision", *sent).repartition(*BALL_KEY).groupBy(*BALL_KEY, "revision").agg(
+        *(F.max(c).alias(c) for c in sent))
+    latest = revisions.groupBy(*BALL_KEY).agg(F.max_by(F.struct("revision", *sent), "revision").alias("feed"))
+    record = raw_deliveries.repartition(*BALL_KEY).distinct()
+    values = [c for c in raw_deliveries.columns if c not in BALL_KEY]
+    both = record.select(*BALL_KEY, F.struct(*values).alias("record")).join(latest, BALL_KEY, "full_outer")
+
+    added, corrected = F.col("record").isNull(), flags.is_true(F.col("feed.revision") > 1)
+    merged = {c: F.when(added, F.col(f"feed.{c}") if c in sent else F.lit(None)).otherwise(F.col(f"record.{c}")) for c in values}
+    for c in ("batsman_runs", "extra_runs", "extras_type"):
+        merged[c] = F.when(added | corrected, F.col(f"feed.{c}")).otherwise(F.col(f"record.{c}"))
+    merged["total_runs"] = F.when(added | corrected, F.col("feed.batsman_runs") + F.col("feed.extra_runs")).otherwise(F.col("record.total_runs"))
+    merged["batter"] = F.coalesce("record.batter", "feed.batter")
+    differs = {c: ~merged[c].eqNullSafe(F.col(f"record.{c}")) for c in ("batsman_runs", "extra_runs", "total_runs", "extras_type", "batter")}
+    filled = differs.pop("batter")
+    change = F.when(added, "added").when(F.greatest(*differs.values()), "corrected").when(filled, "filled").otherwise("none")
+    return both.select(*BALL_KEY, *(value.alias(c) for c, value in merged.items()), change.alias("change"))
+
+
 def feed_arrival_quality(feed: DataFrame, late_seconds: int = 60) -> DataFrame:
     """Per match: messages, re-sends, corrected balls, late messages and the worst lag.
 

@@ -20,6 +20,8 @@ from creaseflow.operators import (
     profiling,
     quality,
     ratings,
+    records,
+    sampling,
     scorecards,
     summaries,
     views,
@@ -656,6 +658,45 @@ def points_table(spark: SparkSession, root: str) -> DataFrame:
     return scorecards.points_table(layers.clean_matches, layers.innings_summary)
 
 
+# ---------------------------------------------------------------- records
+
+def batter_bowler_matchups(spark: SparkSession, root: str) -> DataFrame:
+    """Career record of every batter against every bowler they have faced."""
+    balls = _layers(spark, root).raw_deliveries.select(*quality.DELIVERY_KEY, *records.MATCHUP_INPUT)
+    return records.batter_bowler_matchups(balls.distinct())
+
+
+def venue_scoring_profile(spark: SparkSession, root: str) -> DataFrame:
+    """First-innings totals, success of chases and choice at the toss, by ground."""
+    layers = _layers(spark, root)
+    return records.venue_scoring_profile(layers.clean_matches, layers.balls(["total_runs"]))
+
+
+def head_to_head(spark: SparkSession, root: str) -> DataFrame:
+    """Results, runs and wickets between each pair of teams."""
+    layers = _layers(spark, root)
+    balls = layers.balls(["batting_team_standard", "bowling_team_standard", "total_runs", "dismissal_kind"])
+    return records.head_to_head(layers.clean_matches, balls)
+
+
+def dismissal_breakdown_by_bowler(spark: SparkSession, root: str) -> DataFrame:
+    """How each bowler takes wickets, per season."""
+    layers = _layers(spark, root)
+    return records.dismissal_breakdown_by_bowler(layers.clean_matches, layers.balls(["bowler", "dismissal_kind"]))
+
+
+def player_team_summary(spark: SparkSession, root: str) -> DataFrame:
+    """What each player did for each team in each season: batting, bowling and fielding."""
+    layers = _layers(spark, root)
+    return records.player_team_summary(layers.clean_matches, layers.balls(records.PLAYER_INPUT))
+
+
+def runs_against_expectation(spark: SparkSession, root: str) -> DataFrame:
+    """Runs off each player's balls beside those that the state of the innings let one expect."""
+    balls = _layers(spark, root).balls(["batter", "bowler", "total_runs", "extras_type", "is_wicket"])
+    return records.runs_against_expectation(balls)
+
+
 # ----------------------------------------------------------------- models
 
 def opponent_adjusted_ratings(spark: SparkSession, root: str) -> DataFrame:
@@ -690,6 +731,23 @@ def full_refresh(spark: SparkSession, root: str, target: str | None = None, max_
     return pipeline.full_refresh(spark, root, target or run_dir(spark, "published"), max_defects)
 
 
+def export_dashboard_files(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Check the five summaries, write each as one CSV file under ``target`` and report what the files hold."""
+    return pipeline.export_dashboard_files(spark, _stored_layers(spark, root), target or run_dir(spark, "dashboard"))
+
+
+def sample_dataset(spark: SparkSession, root: str, share: float | str = "0.01", seed: int = 1, target: str | None = None) -> DataFrame:
+    """Write a sample of whole matches as a data folder of its own and count its rows."""
+    layers, target = _layers(spark, root), target or run_dir(spark, "sample")
+    ensure_checkpoint_dir(spark)
+    chosen = sampling.sample_matches(layers.raw_matches, share, seed).checkpoint()
+    for name, key in (("raw_matches", "id"), ("raw_deliveries", "match_id")):
+        rows = getattr(layers, name)
+        rows.join(chosen, rows[key] == chosen["match_id"], "left_semi").write.parquet(table_path(target, name))
+    sample = _layers(spark, target)
+    return sampling.sampled_rows(chosen, sample.raw_matches, sample.raw_deliveries)
+
+
 def publish_summaries(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     layers = _layers(spark, root)
     return pipeline.publish_summaries(spark, layers.summaries(), target or run_dir(spark, "published"),
@@ -767,5 +825,12 @@ def feed_vs_record_diff(spark: SparkSession, root: str) -> DataFrame:
     return feed.feed_vs_record_diff(feed.ball_state(layers.ball_feed), layers.raw_deliveries)
 
 
+def merge_feed_corrections(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Write the deliveries, brought up to date from the live feed, as a table of their own; the raw ones stay as they are."""
+    layers, path = _layers(spark, root), table_path(target or run_dir(spark, "mended"), "deliveries")
+    feed.merge_corrections(layers.raw_deliveries, layers.ball_feed).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def feed_arrival_quality(spark: SparkSession, root: str) -> DataFrame:
     return feed.feed_arrival_quality(_layers(spark, root).ball_feed)

@@ -26,7 +26,7 @@ from creaseflow.operators.leaderboards import table_row_counts
 from creaseflow.plans.layers import Layers, PublishedLayers
 from creaseflow.plans.named_queries import QUERIES
 from creaseflow.session import ensure_checkpoint_dir
-from creaseflow.sources import fs
+from creaseflow.sources import exports, fs
 from creaseflow.sources.versioned import VersionedStore
 
 SUMMARY_TABLES = list(schemas.SUMMARY_SCHEMAS)
@@ -98,6 +98,14 @@ def publish_summaries(spark: SparkSession, tables: dict[str, DataFrame], target:
     return table_row_counts(staged)
 
 
+def export_dashboard_files(spark: SparkSession, layers: Layers, folder: str) -> DataFrame:
+    """Check the summaries, then write them as CSV files; defects of the source rows don't stop it."""
+    tables = layers.summaries()
+    gate = quality.summary_gate(layers.clean_matches, layers.clean_deliveries, tables)
+    quality.raise_on_fail(gate, "summary gate")
+    return exports.export_csv(spark, tables, folder)
+
+
 def published_layers(spark: SparkSession, root: str, target: str) -> PublishedLayers:
     folder = VersionedStore(spark, target).folder()
     if folder is None:
