@@ -21,6 +21,7 @@ text is treated like the row it repeats.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -34,6 +35,9 @@ MIN_WORDS = 5
 SIMILARITY = 0.8
 #: Characters of a shingle; short ones let lines of ordinary length differ by a word.
 SHINGLE = 5
+#: Bits of a line's sketch, and shingles that only one of two like lines has, at most, for each of the shorter line's.
+SKETCH_BITS = 2048
+MOST_DIFFERENT = 1 / SIMILARITY - 1 + 1e-9
 BANDS = 8
 ROWS = 4
 #: Lines of one band that are compared in one task; more are split into parts that meet in pairs.
@@ -55,18 +59,27 @@ def _lines(docs: DataFrame) -> DataFrame:
     return placed.select("doc_id", "key", "at", F.xxhash64("words").alias("line"), long, "words")
 
 
-def signatures(lines: list[str]) -> np.ndarray:
-    """A row of ``BANDS`` band values for each line."""
+def _points(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The code points of all lines, each at least a shingle long, and where each line ends."""
     padded = [x.ljust(SHINGLE) for x in lines]
     points = np.frombuffer("".join(padded).encode("utf-32-le", "surrogatepass"), dtype="<u4")
-    points = np.r_[points, np.zeros(SHINGLE, dtype=np.uint32)].astype(np.uint64)
-    ends = np.cumsum([len(x) for x in padded])
-    # Every line's first shingle, and the first that runs beyond its end.
-    bounds = np.stack([np.r_[0, ends[:-1]], ends - SHINGLE + 1], axis=1).ravel()
+    return np.r_[points, np.zeros(SHINGLE, dtype=np.uint32)].astype(np.uint64), np.cumsum([len(x) for x in padded], dtype=np.int64)
+
+
+def _rolled(points: np.ndarray) -> np.ndarray:
+    """A 32-bit hash of the shingle that begins at each point."""
     hashes = np.zeros(len(points) - SHINGLE + 1, dtype=np.uint64)
     for i in range(SHINGLE):
         hashes = hashes * np.uint64(0x100000001B3) + points[i : len(points) - SHINGLE + 1 + i]
-    hashes = (hashes * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)).astype(np.uint32)
+    return hashes * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)
+
+
+def signatures(lines: list[str]) -> np.ndarray:
+    """A row of ``BANDS`` band values for each line."""
+    points, ends = _points(lines)
+    # Every line's first shingle, and the first that runs beyond its end.
+    bounds = np.stack([np.r_[0, ends[:-1]], ends - SHINGLE + 1], axis=1).ravel()
+    hashes = _rolled(points).astype(np.uint32)
     draws = np.random.default_rng(7).integers(1, 1 << 31, size=(BANDS * ROWS, 2), dtype=np.uint32)
     bands = np.zeros((len(lines), BANDS), dtype=np.uint64)
     for i, (factor, shift) in enumerate(draws):
@@ -97,37 +110,74 @@ def alike(a: set[str], b: set[str]) -> bool:
     return common >= SIMILARITY * (len(a) + len(b) - common)
 
 
+def sketches(lines: list[str]) -> list[int]:
+    """For each line the set of its shingles' ``SKETCH_BITS``-bit hashes, as one whole number."""
+    points, ends = _points(lines)
+    hashes = _rolled(points) % np.uint64(SKETCH_BITS)
+    sizes = np.diff(ends, prepend=0)
+    own = np.repeat(np.arange(len(lines)), sizes - SHINGLE + 1)
+    skipped = np.arange(len(lines)) * (SHINGLE - 1)  # windows that run beyond a line's end are no shingles
+    marked = np.zeros((len(lines), SKETCH_BITS), dtype=bool)
+    marked[own, hashes[np.arange(len(own)) + skipped[own]]] = True
+    return [int.from_bytes(row, "little") for row in np.packbits(marked, axis=1)]
+
+
+class Line:
+    """A line with what tells cheaply that others differ too much, and its shingles once they are needed."""
+
+    def __init__(self, key: int, words: str, sketch: int) -> None:
+        self.key, self.words, self.sketch = key, words, sketch
+        self.most = max(len(words) - SHINGLE, 0) + 1
+
+    @cached_property
+    def shingles(self) -> set[str]:
+        return shingles(self.words)
+
+    def like(self, other: Line) -> bool:
+        """As ``alike`` of both lines' shingles.
+
+        Every bit in which the sketches differ stands for a shingle of its own that only
+        one line has, so too many of them rule the pair out without a look at the texts.
+        """
+        if (self.sketch ^ other.sketch).bit_count() > MOST_DIFFERENT * min(self.most, other.most):
+            return False
+        return alike(self.shingles, other.shingles)
+
+
 def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Links that connect all like lines of a meeting; the rows come in order of meetings."""
     meeting, groups = None, []
     for batch in batches:
         found = []
-        for own, line, words in zip(batch["meeting"].tolist(), batch["line"].tolist(), batch["words"], strict=True):
-            if own != meeting:
-                meeting, groups = own, []
-            mine = shingles(words)
-            joined, apart = [(line, mine)], []
-            for group in groups:
-                like = next((other for other, theirs in group if alike(mine, theirs)), None)
-                if like is None:
-                    apart.append(group)
-                else:
-                    found.append((line, like))
-                    joined += group
-            groups = [joined, *apart]
+        for start in range(0, len(batch), 1000):
+            part = batch.iloc[start : start + 1000]
+            texts = part["words"].tolist()
+            for own, key, words, sketch in zip(part["meeting"].tolist(), part["line"].tolist(), texts, sketches(texts), strict=True):
+                if own != meeting:
+                    meeting, groups = own, []
+                line = Line(key, words, sketch)
+                joined, apart = [line], []
+                for group in groups:
+                    like = next((other for other in group if line.like(other)), None)
+                    if like is None:
+                        apart.append(group)
+                    else:
+                        found.append((key, like.key))
+                        joined += group
+                groups = [joined, *apart]
         yield pd.DataFrame(found, columns=["line", "like"], dtype="int64")
 
 
 def _links(lines: DataFrame, distinct: DataFrame) -> DataFrame:
     """``line``, ``like``: links between different lines that connect all that are similar enough."""
     members = distinct.where("long").select("line", F.explode(F.array(*(F.col(x) for x in _BAND_NAMES))).alias("band"))
-    shared = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
-    together = cut(members.join(shared, "band"))
-    # Close copies share several bands with the same lines; one of these is enough.
+    members = members.repartition("band")  # one shuffle serves the groups and the join
     content = [F.min("line").alias("first"), F.max("line").alias("last"), F.bit_xor(F.xxhash64("line")).alias("all")]
-    different = together.groupBy("band", "size").agg(*content).groupBy("size", "first", "last", "all").agg(F.min("band").alias("band"))
+    shared = members.groupBy("band").agg(F.count("*").alias("size"), *content).where("size > 1")
+    # Close copies share several bands with the same lines; one of these is enough.
+    different = shared.groupBy("size", "first", "last", "all").agg(F.min("band").alias("band"))
     parts = F.ceil(F.col("size") / MAX_GROUP).cast("int").alias("parts")
-    met = cut(together.join(different.select("band"), "band").select("band", "line", parts))
+    met = cut(members.join(different, "band").select("band", "line", parts))
     wanted = cut(met.select("line").distinct())
     found = F.broadcast(wanted) if wanted.count() <= BROADCAST_LINES else wanted
     texts = lines.select("line", "words").join(found, "line").dropDuplicates(["line"])
