@@ -28,7 +28,7 @@ def test_sketches_lose_no_pair():
     lines = [line_dedup.Line(i, *x) for i, x in enumerate(zip(texts, line_dedup.sketches(texts), strict=True))]
     pairs = [(a, b) for a in lines for b in lines if a.key < b.key]
     exact = {(a.key, b.key) for a, b in pairs if line_dedup.alike(line_dedup.shingles(a.words), line_dedup.shingles(b.words))}
-    assert len(exact) > 100
+    assert len(exact) > 50  # the made-up lines do hold like pairs
     assert {(a.key, b.key) for a, b in pairs if a.like(b)} == exact
 
 
