@@ -9,6 +9,8 @@ HyperLogLog++ sketches, which stay cheap at any scale.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,32 +19,17 @@ from creaseflow.functions.rates import count_if, safe_rate, sum_long
 from creaseflow.operators.leaderboards import top_k
 
 
-def _unpivot_one_row(row: DataFrame, names: list[str], prefix_map: dict[str, str]) -> DataFrame:
-    """Turn a one-row frame holding ``<prefix><i>`` columns into one row per name.
-
-    ``prefix_map`` maps each output column to its input prefix.
-    """
-    structs = [
-        F.struct(F.lit(n).alias("column_name"),
-                 *[F.col(f"{p}{i}").alias(out) for out, p in prefix_map.items()])
-        for i, n in enumerate(names)
-    ]
-    return row.select(F.inline(F.array(*structs)))
-
-
 def schema_summary(df: DataFrame, table_name: str) -> DataFrame:
-    names = df.columns
-    aggs = []
-    for i, c in enumerate(names):
-        aggs += [F.count(F.col(c)).alias(f"nn{i}"), F.countDistinct(F.col(c)).alias(f"ud{i}")]
-    row = df.agg(*aggs)
-    out = _unpivot_one_row(row, names, {"non_null_rows": "nn", "unique_non_null": "ud"})
-    types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
-    type_col = F.element_at(F.create_map(*[F.lit(x) for kv in types.items() for x in kv]), F.col("column_name"))
-    return out.select(
-        F.lit(table_name).alias("table_name"), "column_name", type_col.alias("data_type"),
-        F.col("non_null_rows").cast("long"), F.col("unique_non_null").cast("long"),
-    )
+    """Type, populated rows and exact distinct values of every column; each column is read and grouped by itself."""
+    parts = []
+    for f in df.schema.fields:
+        values = df.groupBy(F.col(f.name).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+        parts.append(values.agg(
+            F.coalesce(sum_long(F.when(F.col("value").isNotNull(), F.col("n"))), F.lit(0)).alias("non_null_rows"),
+            F.count("value").alias("unique_non_null"),
+        ).select(F.lit(table_name).alias("table_name"), F.lit(f.name).alias("column_name"),
+                 F.lit(f.dataType.simpleString()).alias("data_type"), "non_null_rows", "unique_non_null"))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def approx_column_profile(df: DataFrame, table_name: str, rsd: float = 0.01) -> DataFrame:

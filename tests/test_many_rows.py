@@ -30,6 +30,14 @@ def plan(df):
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_columns_are_profiled_one_by_one(spark):
+    rows = matches(spark, [dict(id=1, result_margin=0.0), dict(id=1, result_margin=-0.0), dict(id=2, city=None, result_margin=None)])
+    found = profiling.schema_summary(rows, "raw_matches")
+    assert "Expand" not in plan(found)
+    counts = {r["column_name"]: (r["non_null_rows"], r["unique_non_null"]) for r in found.collect()}
+    assert (counts["id"], counts["city"], counts["result_margin"], counts["method"]) == ((3, 2), (2, 1), (2, 1), (0, 0))
+
+
 def test_ingest_remembers_a_hash_of_each_row(spark, league):
     stream = ingest.clean_delivery_stream(spark, f"{league}/raw_deliveries*.parquet", aliases(spark))
     state = next(x for x in stream._jdf.queryExecution().analyzed().toString().splitlines() if "Deduplicate" in x)
