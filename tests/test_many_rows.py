@@ -38,6 +38,15 @@ def test_columns_are_profiled_one_by_one(spark):
     assert (counts["id"], counts["city"], counts["result_margin"], counts["method"]) == ((3, 2), (2, 1), (2, 1), (0, 0))
 
 
+@pytest.mark.parametrize("venue, split", [("Ground A", True), ("Ground\nA", False)])
+def test_csv_files_are_split_unless_quotes_hold_line_breaks(spark, scratch, monkeypatch, venue, split):
+    rows = matches(spark, [dict(id=i, venue=venue) for i in range(20_000)]).coalesce(1)
+    rows.write.csv(f"{scratch}/feed", header=True, escape='"', quoteAll=True)
+    found = read_csv(spark, f"{scratch}/feed", schemas.RAW_MATCHES)
+    assert (found.rdd.getNumPartitions() > 1) == split
+    assert found.where(found["venue"] == venue).count() == 20_000
+
+
 def test_ingest_remembers_a_hash_of_each_row(spark, league):
     stream = ingest.clean_delivery_stream(spark, f"{league}/raw_deliveries*.parquet", aliases(spark))
     state = next(x for x in stream._jdf.queryExecution().analyzed().toString().splitlines() if "Deduplicate" in x)
