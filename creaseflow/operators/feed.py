@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from creaseflow.functions import flags
 from creaseflow.functions.rates import count_if, sum_long
+from creaseflow.operators.cleaning import row_hash
 
 BALL_KEY = ["match_id", "inning", "over", "ball"]
 BALL_VALUES = ["revision", "event_time", "batting_team", "bowling_team", "batter", "bowler",
@@ -75,10 +76,15 @@ def event_windows(balls: DataFrame, minutes: int = 5) -> DataFrame:
 
 
 def feed_vs_record_diff(balls: DataFrame, raw_deliveries: DataFrame) -> DataFrame:
-    """Balls missing on either side or differing in any compared column."""
+    """Balls of the feed's matches that are missing on either side or differ in any compared column.
+
+    Each table is shuffled once, by ball, the recorded one without the matches that the
+    feed does not have; their ids, one for each match, are sent to every task.
+    """
     feed = balls.select(*BALL_KEY, *[F.col(c).alias(f"f_{c}") for c in COMPARED], F.lit(True).alias("__in_feed"))
-    matches = balls.select("match_id").distinct()
-    record = raw_deliveries.distinct().join(matches, "match_id", "left_semi").select(
+    matches = F.broadcast(balls.select("match_id").distinct())
+    rows = raw_deliveries.join(matches, "match_id", "left_semi").select(*BALL_KEY, *COMPARED, row_hash(raw_deliveries).alias("__row"))
+    record = rows.repartition(*BALL_KEY).distinct().select(
         *BALL_KEY, *[F.col(c).alias(f"r_{c}") for c in COMPARED], F.lit(True).alias("__in_record"))
     j = feed.join(record, BALL_KEY, "full_outer")
     diffs = F.array_compact(F.array(*[

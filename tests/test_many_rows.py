@@ -47,6 +47,14 @@ def test_csv_files_are_split_unless_quotes_hold_line_breaks(spark, scratch, monk
     assert found.where(found["venue"] == venue).count() == 20_000
 
 
+def test_feed_is_compared_with_its_own_matches_only(spark, league):
+    layers = Layers(spark, league)
+    record = layers.raw_deliveries
+    text = feed.feed_vs_record_diff(feed.ball_state(layers.ball_feed), record)._jdf.queryExecution().optimizedPlan().toString()
+    below = text[text.index("RepartitionByExpression [match_id"):]
+    assert "LeftSemi" in below  # the other matches are left out before the shuffle
+
+
 def test_ingest_remembers_a_hash_of_each_row(spark, league):
     stream = ingest.clean_delivery_stream(spark, f"{league}/raw_deliveries*.parquet", aliases(spark))
     state = next(x for x in stream._jdf.queryExecution().analyzed().toString().splitlines() if "Deduplicate" in x)
