@@ -30,6 +30,16 @@ def plan(df):
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
+@pytest.mark.parametrize("query", [
+    "innings_summary",
+])
+def test_more_rows_go_to_more_parts(spark, league, monkeypatch, query):
+    monkeypatch.setattr(cleaning, "FEW_ROWS", 10)
+    monkeypatch.setattr(cleaning, "PART_ROWS", 2)
+    assert "RepartitionByExpression [match_id" in (text := plan(getattr(jobs, query)(spark, league)))
+    assert all(line.rstrip().endswith(", 20") for line in text.splitlines() if "RepartitionByExpression [match_id" in line)
+
+
 def test_columns_are_profiled_one_by_one(spark):
     rows = matches(spark, [dict(id=1, result_margin=0.0), dict(id=1, result_margin=-0.0), dict(id=2, city=None, result_margin=None)])
     found = profiling.schema_summary(rows, "raw_matches")
