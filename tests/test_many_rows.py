@@ -31,7 +31,9 @@ def plan(df):
 
 
 @pytest.mark.parametrize("query", [
-    "innings_summary", "raw_batting_totals", "player_leaderboard", "innings_progression", "points_table", "context_filter", "dismissal_breakdown_by_bowler", "check_null_policy", "reconciliation_totals", "approx_innings_quantiles", "team_season_performance",
+    "raw_batting_totals", "player_leaderboard", "innings_progression", "points_table", "innings_summary", "context_filter",
+    "reconciliation_totals", "dismissal_breakdown_by_bowler", "check_null_policy", "approx_innings_quantiles",
+    "team_season_performance", "team_season_summary",
 ])
 def test_more_rows_go_to_more_parts(spark, league, monkeypatch, query):
     monkeypatch.setattr(cleaning, "FEW_ROWS", 10)
