@@ -2,7 +2,8 @@
 
 Each micro-batch is cleaned exactly like the batch clean layer; within a batch
 the last row per match id in file order wins (arrival order of the files, then
-the row's position in its file).  The merge keeps every stored match the batch
+the row's position in its file).  All files that have landed make one batch unless
+``max_files_per_trigger`` says otherwise, as every merge writes the whole table.  The merge keeps every stored match the batch
 does not mention and takes the batch's row for every id it does, then commits
 the result as a new table version.  Merging a batch again changes nothing, so one
 re-delivered after a failure does no harm, and a stream that starts over with a
@@ -58,7 +59,7 @@ def merge_matches(store: VersionedStore, batch: DataFrame, aliases: DataFrame, f
 
 
 def start_upsert(spark: SparkSession, source: str, aliases: DataFrame, fills: DataFrame, store_path: str,
-                 checkpoint: str, available_now: bool = True, max_files_per_trigger: int | None = 1,
+                 checkpoint: str, available_now: bool = True, max_files_per_trigger: int | None = None,
                  processing_time: str = "30 seconds") -> StreamingQuery:
     reader = spark.readStream.schema(schemas.RAW_MATCHES).option("recursiveFileLookup", "true")
     if max_files_per_trigger:

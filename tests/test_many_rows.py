@@ -71,3 +71,12 @@ def test_ingest_remembers_a_hash_of_each_row(spark, league):
     stream = ingest.clean_delivery_stream(spark, f"{league}/raw_deliveries*.parquet", aliases(spark))
     state = next(x for x in stream._jdf.queryExecution().analyzed().toString().splitlines() if "Deduplicate" in x)
     assert "__row" in state and "batter" not in state
+
+
+def test_landed_match_files_are_merged_at_once(spark, scratch):
+    for i in range(3):
+        matches(spark, [dict(id=i), dict(id=9, season=f"201{i}")]).coalesce(1).write.parquet(f"{scratch}/landing/{i}")
+    upsert.start_upsert(spark, f"{scratch}/landing/*", aliases(spark), fills(spark), f"{scratch}/store", f"{scratch}/ck").awaitTermination()
+    assert VersionedStore(spark, f"{scratch}/store").committed_versions() == [1]
+    stored = {r["match_id"]: r["season_raw"] for r in upsert.read_matches(spark, f"{scratch}/store").collect()}
+    assert stored == {0: "2012", 1: "2012", 2: "2012", 9: "2012"}
