@@ -42,6 +42,12 @@ def test_more_rows_go_to_more_parts(spark, league, monkeypatch, query):
     assert all(line.rstrip().endswith(", 20") for line in text.splitlines() if "RepartitionByExpression [match_id" in line)
 
 
+def test_layers_are_stored_as_columns(spark, league):
+    layers = Layers(spark, league).stored()
+    for table in (layers.clean_matches, layers.clean_deliveries, *layers.summaries().values()):
+        assert table.inputFiles()
+
+
 def test_columns_are_profiled_one_by_one(spark):
     rows = matches(spark, [dict(id=1, result_margin=0.0), dict(id=1, result_margin=-0.0), dict(id=2, city=None, result_margin=None)])
     found = profiling.schema_summary(rows, "raw_matches")
