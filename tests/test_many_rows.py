@@ -42,6 +42,18 @@ def test_more_rows_go_to_more_parts(spark, league, monkeypatch, query):
     assert all(line.rstrip().endswith(", 20") for line in text.splitlines() if "RepartitionByExpression [match_id" in line)
 
 
+def test_balls_compared_in_full_keep_few_columns(spark):
+    rows = deliveries(spark, [dict(fielder="F"), dict(fielder="F"), dict(player_dismissed="F"), dict()])
+    found = cleaning.clean_deliveries(rows, aliases(spark), ["total_runs"], whole=True)
+    assert found.columns == ["match_id", "inning", "over", "ball", "total_runs"]
+    assert found.count() == 3
+
+
+def test_run_check_shuffles_no_names(spark, league):
+    shuffled = [line for line in plan(jobs.check_run_arithmetic(spark, league)).splitlines() if "Aggregate [match_id" in line]
+    assert shuffled and not any("non_striker" in line for line in shuffled)
+
+
 def test_layers_are_stored_as_columns(spark, league):
     layers = Layers(spark, league).stored()
     for table in (layers.clean_matches, layers.clean_deliveries, *layers.summaries().values()):
