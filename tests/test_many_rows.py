@@ -60,6 +60,13 @@ def test_layers_are_stored_as_columns(spark, league):
         assert table.inputFiles()
 
 
+def test_publishing_cleans_the_balls_once(spark, league, monkeypatch):
+    calls, clean = [], cleaning.clean_deliveries
+    monkeypatch.setattr(cleaning, "clean_deliveries", lambda *a, **b: calls.append(a) or clean(*a, **b))
+    assert jobs.publish_summaries(spark, league).count() == 5
+    assert len(calls) == 1
+
+
 def test_columns_are_profiled_one_by_one(spark):
     rows = matches(spark, [dict(id=1, result_margin=0.0), dict(id=1, result_margin=-0.0), dict(id=2, city=None, result_margin=None)])
     found = profiling.schema_summary(rows, "raw_matches")
