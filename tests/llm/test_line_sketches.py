@@ -47,3 +47,44 @@ def test_a_bands_links_connect_all_like_lines():
             if line_dedup.alike(a, sets[j]):
                 wanted.join(i, j)
     assert [found.find(i) for i in range(len(texts))] == [wanted.find(i) for i in range(len(texts))]
+
+
+def shingle_texts(line):
+    return {line[i : i + 5] for i in range(max(len(line) - 5, 0) + 1)}
+
+
+def test_hashed_shingles_are_compared_like_texts():
+    texts = made_up_lines()
+    hashed, plain = [line_dedup.shingles(x) for x in texts], [shingle_texts(x) for x in texts]
+    for i, a in enumerate(plain):
+        for j, b in enumerate(plain[:i]):
+            assert line_dedup.alike(hashed[i], hashed[j]) == (5 * len(a & b) >= 4 * len(a | b))
+
+
+def test_parities_lose_no_pair_and_keep_strangers_apart():
+    texts = made_up_lines()
+    odd = [(max(len(x) - 5, 0) + 1, int.from_bytes(bits, "little"), 8 * len(bits)) for x, bits in zip(texts, line_dedup.parities(texts), strict=True)]
+    plain = [shingle_texts(x) for x in texts]
+    passed = []
+    for i, a in enumerate(plain):
+        for j, b in enumerate(plain[:i]):
+            passed.append(line_dedup.may_be_alike(odd[i], odd[j]))
+            assert passed[-1] or 5 * len(a & b) < 4 * len(a | b)
+    assert sum(passed) < len(passed) / 20
+
+
+def test_texts_are_sent_only_for_lines_that_may_be_alike():
+    """Of a band's lines only those that resemble another go on to the comparison of texts."""
+    texts = [x for x in made_up_lines() if len(x) > 800]
+    met = next(line_dedup._with_parities(iter([pd.DataFrame({"line": range(len(texts)), "words": texts})])))
+    alone = met.iloc[[0]].assign(meeting=3)
+    twice = pd.concat([met.assign(meeting=1), met.assign(meeting=2), alone])
+    gathered = pd.concat(line_dedup._gather(iter([twice[:20], twice[20:]])))
+    plain, groups = [shingle_texts(x) for x in texts], Forest()
+    for i, a in enumerate(plain):
+        for j, b in enumerate(plain[:i]):
+            if 5 * len(a & b) >= 4 * len(a | b):
+                groups.join(i, j)
+    assert set(groups.parent) <= set(gathered["line"])
+    sizes = gathered.drop_duplicates().groupby("meeting").size()
+    assert len(sizes) > 5 and sizes.max() < 10  # the same groups of both meetings have one number
