@@ -110,6 +110,15 @@ def test_domains_keys_references(spark):
     assert keys["raw_matches"].duplicate_key_rows == 1 and keys["raw_matches"].status == "FAIL"
 
 
+def test_copies_of_a_row_repeat_its_key(spark):
+    rows = deliveries(spark, [dict(), dict(), dict(batter="Q"), dict(ball=2), dict(ball=None), dict(ball=None)])
+    found = quality.check_keys({
+        "as_sent": (rows, quality.DELIVERY_KEY),
+        "copies_counted": (quality.sent_deliveries(rows), quality.DELIVERY_KEY, "copies"),
+    })
+    assert {(r.null_key_rows, r.duplicate_key_rows, r.status) for r in found.collect()} == {(2, 2, "FAIL")}
+
+
 def test_data_loss_and_schema(spark):
     raw_m = matches(spark, [dict(id=1), dict(id=1)])
     raw_d = one_over(spark)

@@ -1,5 +1,7 @@
 """How the work is divided when there are many matches; all rows are made up for the tests."""
 
+import re
+
 import pytest
 
 from creaseflow import schemas
@@ -54,6 +56,12 @@ def test_run_check_shuffles_no_names(spark, league):
     assert shuffled and not any("non_striker" in line for line in shuffled)
 
 
+def test_audit_shuffles_balls_by_match_only(spark, league):
+    text = jobs.clean_layer_audit(spark, league)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(match_id" in text
+    assert not re.search(r"hashpartitioning\(match_id#\w+, inning", text)
+
+
 def test_layers_are_stored_as_columns(spark, league):
     layers = Layers(spark, league).stored()
     for table in (layers.clean_matches, layers.clean_deliveries, *layers.summaries().values()):
